@@ -1,0 +1,333 @@
+"""The accident pipeline's jobs: sources -> messages -> raw -> curated -> SQL table and search.
+
+Every job takes ``(spark, tables_dir)``: the folder holding the input tables. Jobs that write
+output do so under a fresh run folder below the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``); the returned DataFrame reads what was written, or the job's result.
+
+Stage overview::
+
+    source lines --prepare--> cleaned CSV --publish--> topic --ingest (stream)--> raw Parquet (year=)
+      raw --curate--> curated Parquet (an=, dep=) --register--> SQL table
+                                                  --export-->   bulk search documents
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadlens.functions import hour_of_day, is_json_object, parse_int, parse_number
+from roadlens.operators import features, impute, ml, search
+from roadlens.operators.stats import pairwise_correlation
+from roadlens.runtime import ensure_checkpoint_dir, new_run_dir
+from roadlens.schema import CANONICAL_COLUMNS, CATEGORICAL_CODES, CURATED_COLUMNS, SOURCE_LINES_SCHEMA
+from roadlens.sources import catalog, csv_files, curated as curated_io, source_files, topics
+from roadlens.sources.raw import clean_null_tokens, read_raw_clean
+from roadlens.sources.tables import read_table
+from roadlens.streaming import ingest, landing, reports as stream_reports
+from roadlens.plans.reports import curated as read_curated_table, labels as read_labels
+
+CLEANED_COLUMNS = (*CANONICAL_COLUMNS, "file_name", "line_no")
+
+
+def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "source_lines", SOURCE_LINES_SCHEMA)
+
+
+def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.read_topic(spark, tables_dir, file_filter="accident_messages.parquet")
+
+
+def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.read_topic_stream(spark, tables_dir, file_filter="accident_messages.parquet")
+
+
+# ---- source files -------------------------------------------------------------------------------
+
+def cleaned_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed source lines aligned by header name to the 16 canonical columns."""
+    return source_files.align_by_name(source_files.parsed_lines(source_lines(spark, tables_dir)))
+
+
+def write_prepared(cleaned: DataFrame, quarantined: DataFrame, out: str) -> None:
+    """Write the cleaned table as Latin-1 `;` CSV and the quarantined lines beside it."""
+    csv_files.write_csv(cleaned, f"{out}/cleaned")
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def prepare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combine the yearly source files into the cleaned table; malformed lines set aside."""
+    parsed = source_files.parsed_lines(source_lines(spark, tables_dir)).persist()
+    cleaned = source_files.align_by_name(parsed)
+    write_prepared(cleaned, source_files.malformed_lines(parsed), new_run_dir(spark, "prepare_sources"))
+    return cleaned
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_files.malformed_lines(source_files.parsed_lines(source_lines(spark, tables_dir)))
+
+
+def detect_file_dialects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_files.file_dialects(source_lines(spark, tables_dir))
+
+
+def union_by_name_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_files.union_columns(source_lines(spark, tables_dir))
+
+
+def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_files.align_by_position(source_files.parsed_lines(source_lines(spark, tables_dir)))
+
+
+def drop_row_at(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
+    """Remove the row at ``position`` (default: the middle row) and write the remaining table."""
+    rows = cleaned_sources(spark, tables_dir).persist()
+    if position is None:
+        position = rows.count() // 2
+    removed, remaining = source_files.drop_row_at(rows, position)
+    remaining.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'drop_row_at')}/remaining")
+    return removed
+
+
+def cleaned_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned table as CSV and read it back as text."""
+    out = f"{new_run_dir(spark, 'cleaned_csv')}/cleaned"
+    csv_files.write_csv(cleaned_sources(spark, tables_dir), out)
+    return csv_files.read_csv_text(spark, out, CLEANED_COLUMNS, typed={"line_no": SOURCE_LINES_SCHEMA["line_no"].dataType})
+
+
+# ---- messages and ingest --------------------------------------------------------------------------
+
+def publish_accident_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every cleaned row as a keyless JSON message on the topic; read the topic back."""
+    topic_dir = f"{new_run_dir(spark, 'publish')}/topic"
+    msgs = topics.to_messages(cleaned_sources(spark, tables_dir), carry=("file_name", "line_no"))
+    topics.publish(msgs, path=topic_dir)
+    return spark.read.parquet(topic_dir).select("file_name", "line_no", "value")
+
+
+def ingest_from_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned source rows through the message topic into raw rows partitioned by year."""
+    run = new_run_dir(spark, "ingest_files")
+    msgs = topics.to_messages(cleaned_sources(spark, tables_dir))
+    topics.publish(msgs, path=f"{run}/topic")
+    paths = ingest.IngestPaths(f"{run}/landing")
+    ingest.run_ingest(topics.read_topic_stream(spark, f"{run}/topic"), paths)
+    return ingest.read_landed(spark, paths.raw).select(*CANONICAL_COLUMNS, "year")
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.decoded(messages(spark, tables_dir))
+
+
+def message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: arrivals, null, malformed and decodable values, repeats, time span."""
+    msgs = messages(spark, tables_dir).withColumn("_ok", is_json_object("value"))
+    per_part = msgs.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(F.col("value").isNotNull() & ~F.col("_ok")).alias("malformed"),
+        F.count_if(F.col("_ok")).alias("decoded"),
+        F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
+    # A repeat is any occurrence of a value after its first in (partition, offset) order: count
+    # occurrences per (value, partition), then subtract the first in the value's lowest partition.
+    occ = (msgs.where("_ok").groupBy("value", "msg_partition").agg(F.count(F.lit(1)).alias("n")))
+    first = occ.groupBy("value").agg(F.min("msg_partition").alias("_first_part"))
+    rep = (occ.join(first, "value")
+           .withColumn("r", F.col("n") - F.when(F.col("msg_partition") == F.col("_first_part"), 1).otherwise(0))
+           .groupBy("msg_partition").agg(F.sum("r").alias("repeats")))
+    out = per_part.join(rep, "msg_partition", "left")
+    return out.select("msg_partition", "messages", "null_values", "malformed", "decoded",
+                      F.coalesce(F.col("repeats"), F.lit(0)).cast("bigint").alias("repeats"),
+                      "first_ts", "last_ts")
+
+
+def land_raw(landed: DataFrame, uri: str, max_records_per_file: int = 1_000_000) -> None:
+    """Replace the raw folder at ``uri`` with landed rows partitioned by each row's own year."""
+    (landed.hint("rebalance", "year").write.mode("overwrite")
+     .option("maxRecordsPerFile", max_records_per_file).partitionBy("year").parquet(uri))
+
+
+def land_raw_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch-land decodable messages by year; report rows per year partition from the output."""
+    out = f"{new_run_dir(spark, 'land_raw')}/raw"
+    land_raw(landing.land_messages(messages(spark, tables_dir)), out)
+    landed = ingest.read_landed(spark, out)
+    return landed.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def ingest_accident_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into raw Parquet by year (quarantining undecodable messages)."""
+    paths = ingest.IngestPaths(new_run_dir(spark, "ingest_stream"))
+    ingest.run_ingest(message_stream(spark, tables_dir), paths)
+    return ingest.read_landed(spark, paths.raw).select(*CANONICAL_COLUMNS, "year")
+
+
+def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = ingest.IngestPaths(new_run_dir(spark, "ingest_stream"))
+    ingest.run_ingest(message_stream(spark, tables_dir), paths)
+    return ingest.read_quarantine(spark, paths.quarantine)
+
+
+def stream_department_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_counts")
+    q = stream_reports.start_running_counts(message_stream(spark, tables_dir), f"{run}/counts",
+                                            f"{run}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/counts").select("dep", "year", "n")
+
+
+def stream_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_late")
+    q = stream_reports.start_late_tracker(message_stream(spark, tables_dir), f"{run}/late", f"{run}/_checkpoint")
+    q.awaitTermination()
+    return stream_reports.read_late_report(spark, f"{run}/late")
+
+
+def stream_latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    run = new_run_dir(spark, "stream_latest")
+    q = stream_reports.start_latest_by_id(message_stream(spark, tables_dir), f"{run}/latest",
+                                          f"{run}/_checkpoint")
+    q.awaitTermination()
+    return stream_reports.read_latest_by_id(spark, f"{run}/latest")
+
+
+# ---- curation -------------------------------------------------------------------------------------
+
+def expand_year(an: F.Column, century: int | None) -> F.Column:
+    """Two-digit source years (1 to 99) as ``century + an``; other years unchanged."""
+    if century is None:
+        return an
+    return F.when((an >= 1) & (an < 100), an + F.lit(century)).otherwise(an)
+
+
+def curate(raw: DataFrame, century: int | None = 2000) -> DataFrame:
+    """Raw text rows -> typed curated rows (row count unchanged).
+
+    Null tokens become nulls; ``an`` (two-digit years expanded), ``mois`` and ``jour`` become ints
+    and coordinates doubles; then the six imputation steps, the hour of day, and one-hot vectors of
+    the five small codes (fitted on these rows).
+    """
+    typed = raw.select(
+        F.col("Num_Acc"),
+        F.coalesce(expand_year(parse_int("an"), century), F.lit(0)).alias("an"),
+        parse_int("mois").alias("mois"), parse_int("jour").alias("jour"),
+        F.col("hrmn"), *[F.col(c) for c in CATEGORICAL_CODES],
+        F.col("com"), F.col("adr"), F.col("gps"),
+        parse_number("lat").alias("lat"), parse_number("long").alias("long"),
+        F.col("dep"), F.col("year"))
+    filled = impute.impute_all(typed).withColumn("hour", hour_of_day("hrmn"))
+    filled = filled.withColumn("hrmn", F.lpad(F.regexp_replace("hrmn", "[^0-9]", ""), 4, "0"))
+    model = features.fit_one_hot(filled, CATEGORICAL_CODES)
+    return features.apply_one_hot(model, filled, CATEGORICAL_CODES).select(*CURATED_COLUMNS)
+
+
+def curate_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate the raw table and write it partitioned by year and department; read it back."""
+    out = f"{new_run_dir(spark, 'curate')}/curated"
+    curated_io.write_curated(curate(read_raw_clean(spark, tables_dir)), out)
+    return curated_io.read_curated(spark, out)
+
+
+def publish_curated(spark: SparkSession, curated: DataFrame, schema_name: str = "accidents_db",
+                    table: str = "accidents") -> str:
+    """Write curated rows partitioned by (an, dep) and register them as an external SQL table."""
+    run = new_run_dir(spark, "register")
+    curated_io.write_curated(curated, f"{run}/curated")
+    return catalog.register_external_table(spark, schema_name, table, f"{run}/curated",
+                                           schema_location=f"{run}/warehouse/{schema_name}.db")
+
+
+def register_curated_table(spark: SparkSession, tables_dir: str, schema_name: str = "accidents_db",
+                           table: str = "accidents") -> DataFrame:
+    qualified = publish_curated(spark, read_curated_table(spark, tables_dir), schema_name, table)
+    return spark.sql(f"SELECT an, dep, count(*) AS n FROM {qualified} GROUP BY an, dep")
+
+
+def curated_row_count(spark: SparkSession, tables_dir: str, schema_name: str = "accidents_db",
+                      table: str = "accidents") -> DataFrame:
+    qualified = publish_curated(spark, read_curated_table(spark, tables_dir), schema_name, table)
+    return spark.sql(f"SELECT count(*) AS n FROM {qualified}")
+
+
+def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bulk-index files of the curated documents; return the documents read from them."""
+    out = f"{new_run_dir(spark, 'search_export')}/bulk"
+    search.write_bulk_files(read_curated_table(spark, tables_dir), out)
+    return search.read_bulk_documents(spark, out)
+
+
+def full_accident_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain in one session; returns the per-stage row counts of this run."""
+    run = new_run_dir(spark, "full_refresh")
+    parsed = source_files.parsed_lines(source_lines(spark, tables_dir))
+    cleaned = source_files.align_by_name(parsed)
+    write_prepared(cleaned, source_files.malformed_lines(parsed), f"{run}/prepared")
+    cleaned_back = csv_files.read_csv_text(spark, f"{run}/prepared/cleaned", CLEANED_COLUMNS)
+    topics.publish(topics.to_messages(cleaned_back), path=f"{run}/topic")
+    paths = ingest.IngestPaths(f"{run}/landing")
+    ingest.run_ingest(topics.read_topic_stream(spark, f"{run}/topic"), paths)
+    raw = ingest.read_landed(spark, paths.raw)
+    curated_rows = curate(clean_null_tokens(raw))
+    qualified = publish_curated(spark, curated_rows, "accidents_refresh", "accidents")
+    docs = f"{run}/search"
+    stats = search.write_bulk_files(spark.table(qualified), docs)
+    counts = [
+        ("cleaned_rows", spark.read.parquet(f"{run}/topic").count()),
+        ("raw_rows", ingest.read_landed(spark, paths.raw).count()),
+        ("curated_rows", spark.table(qualified).count()),
+        ("documents", int(stats["written"])),
+    ]
+    return spark.createDataFrame(counts, "stage string, n_rows long")
+
+
+# ---- features and models --------------------------------------------------------------------------
+
+def string_index_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = read_curated_table(spark, tables_dir)
+    model = features.fit_index(cur, CATEGORICAL_CODES, "_idx")
+    return features.apply_index(model, cur, CATEGORICAL_CODES, "_idx").select(
+        "Num_Acc", *[f"{c}_idx" for c in CATEGORICAL_CODES])
+
+
+def encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = read_curated_table(spark, tables_dir).select("Num_Acc", *CATEGORICAL_CODES)
+    encoded, model = features.encode_categoricals(cur, CATEGORICAL_CODES, "_vec")
+    model.write().overwrite().save(f"{new_run_dir(spark, 'encoders')}/model")
+    return encoded.select("Num_Acc", *CATEGORICAL_CODES, *[f"{c}_vec" for c in CATEGORICAL_CODES])
+
+
+def ml_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_vectors(read_curated_table(spark, tables_dir))
+
+
+def classify_lighting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pred, _ = ml.classify_lighting(read_curated_table(spark, tables_dir))
+    return pred
+
+
+def classify_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pred, _ = ml.classify_severity(read_curated_table(spark, tables_dir), read_labels(spark, tables_dir))
+    return pred
+
+
+def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pred, _ = ml.classify_severity(read_curated_table(spark, tables_dir), read_labels(spark, tables_dir))
+    return ml.classification_metrics(pred)
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = ml.severity_rows(read_curated_table(spark, tables_dir), read_labels(spark, tables_dir))
+    model = ml.fit_severity(rows.where(~ml.is_test_row()))
+    return ml.feature_importance(spark, model)
+
+
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = ml.severity_rows(read_curated_table(spark, tables_dir), read_labels(spark, tables_dir))
+    return pairwise_correlation(rows, ("lat", "long", "hour", "mois", "jour", "grav"))
+
+
+def tune_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores = ml.tune_severity(read_curated_table(spark, tables_dir), read_labels(spark, tables_dir))
+    return spark.createDataFrame(scores, "num_trees int, max_depth int, score double, chosen boolean")
