@@ -45,8 +45,9 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str] = CATEGORICAL_CODES) -> Pi
     idx = [f"{c}__idx" for c in columns]
     stages = [
         frequency_indexer(columns, "__idx"),
-        OneHotEncoder(inputCols=idx, outputCols=[f"{c}__vec" for c in columns],
-                      dropLast=True, handleInvalid="keep"),
+        # The indexer already gives missing values index k, the last of k + 1 categories; dropping
+        # the last slot makes that all zeros and leaves one slot per real label.
+        OneHotEncoder(inputCols=idx, outputCols=[f"{c}__vec" for c in columns], dropLast=True),
     ]
     return Pipeline(stages=stages).fit(df)
 

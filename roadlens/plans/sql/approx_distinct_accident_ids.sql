@@ -1,0 +1 @@
+SELECT CAST(count(DISTINCT Num_Acc) AS DOUBLE) AS distinct_ids, count(*) AS rows FROM raw_accidents

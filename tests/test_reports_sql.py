@@ -5,14 +5,17 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import reference_sql, reference_sql_names
-from roadlens.plans import reports
+from roadlens.plans import pipeline, reports
 
 from compare import assert_same_rows
 
-REPORTS = [n for n in reference_sql_names() if hasattr(reports, n)]
+# Exact-text statements; approximate reports are checked against their error bounds elsewhere.
+APPROXIMATE = {"approx_distinct_accident_ids"}
+JOBS = {n: getattr(reports, n, None) or getattr(pipeline, n, None) for n in reference_sql_names()}
+JOBS = {n: f for n, f in JOBS.items() if f is not None and n not in APPROXIMATE}
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_sql(spark, sf_medium, name):
-    df = getattr(reports, name)(spark, sf_medium)
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, sf_medium, name):
+    df = JOBS[name](spark, sf_medium)
     assert_same_rows(df, sf_medium, reference_sql(name))
