@@ -144,7 +144,8 @@ def message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw(landed: DataFrame, uri: str, max_records_per_file: int = 1_000_000) -> None:
     """Replace the raw folder at ``uri`` with landed rows partitioned by each row's own year."""
-    (landed.hint("rebalance", "year").write.mode("overwrite")
+    n = landed.sparkSession.sparkContext.defaultParallelism
+    (landed.hint("rebalance", n, "year").write.mode("overwrite")
      .option("maxRecordsPerFile", max_records_per_file).partitionBy("year").parquet(uri))
 
 

@@ -17,9 +17,12 @@ def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
 
     A ``rebalance`` on the partition keys lets AQE split a hot department over several tasks and
     merge small ones, instead of one task per (year, department) that a plain repartition gives.
+    Starting from the session's parallelism keeps every core writing when the data is small and
+    the folder has many (year, department) directories.
     """
+    n = df.sparkSession.sparkContext.defaultParallelism
     (df.select(*CURATED_COLUMNS)
-       .hint("rebalance", *by)
+       .hint("rebalance", n, *by)
        .write.mode("overwrite")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*by)
