@@ -72,27 +72,40 @@ def is_json_object(value) -> Column:
     return F.coalesce(F.json_object_keys(_col(value)).isNotNull(), F.lit(False))
 
 
-def _number_token(value: Column, key: str) -> Column:
-    pattern = r'[{,]\s*"' + re.escape(key) + r'"\s*:\s*(' + _JSON_NUMBER + r")\s*[,}]"
-    return F.regexp_extract(value, pattern, 1)
+# A key followed by a numeric value; group 1 is the key, group 2 the number as written.
+_NUMERIC_MEMBER = r'[{,]\s*"([^"\\]*)"\s*:\s*(' + _JSON_NUMBER + r")\s*(?=[,}])"
 
 
-def json_fields_as_text(value, keys=CANONICAL_COLUMNS) -> list[Column]:
+def numeric_members(value) -> tuple[Column, Column]:
+    """Keys with numeric values and those numbers' text, in order, found in two regex passes."""
+    value = _col(value)
+    return (F.regexp_extract_all(value, F.lit(_NUMERIC_MEMBER), 1),
+            F.regexp_extract_all(value, F.lit(_NUMERIC_MEMBER), 2))
+
+
+def number_text(keys: Column, numbers: Column, key: str) -> Column:
+    """The text of ``key``'s numeric value, or null when its value is not a number."""
+    pos = F.array_position(keys, F.lit(key)).cast("int")
+    return F.when(pos > 0, F.element_at(numbers, pos))
+
+
+def json_fields_as_text(value, keys=CANONICAL_COLUMNS, number_suffix: str | None = None) -> list[Column]:
     """Each key of a JSON object as text: strings decoded, numbers exactly as written, null for null.
 
     Spark's JSON reader re-renders numbers (`48.8501200` becomes `48.85012`), so the text of a
-    numeric token is taken from the message itself.
+    numeric value is taken from the message itself. With ``number_suffix``, one trailing copy of
+    it is removed from numbers only (`930.0` -> `930` for `.0`).
     """
     value = _col(value)
     schema = ", ".join(f"`{k}` string" for k in keys)
     parsed = F.from_json(value, schema)
+    num_keys, num_vals = numeric_members(value)
     out = []
     for k in keys:
-        decoded = parsed.getField(k)
-        raw = _number_token(value, k)
-        out.append(
-            F.when(decoded.rlike(r"^-?[0-9]") & (raw != ""), raw).otherwise(decoded).alias(k)
-        )
+        raw = number_text(num_keys, num_vals, k)
+        if number_suffix:
+            raw = F.regexp_replace(raw, re.escape(number_suffix) + "$", "")
+        out.append(F.coalesce(raw, parsed.getField(k)).alias(k))
     return out
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadlens.functions import hour_of_day, is_json_object, parse_int, parse_number
 from roadlens.operators import features, impute, ml, search
 from roadlens.operators.stats import pairwise_correlation
-from roadlens.runtime import ensure_checkpoint_dir, new_run_dir
+from roadlens.runtime import ensure_checkpoint_dir, new_run_dir, spread
 from roadlens.schema import CANONICAL_COLUMNS, CATEGORICAL_CODES, CURATED_COLUMNS, SOURCE_LINES_SCHEMA
 from roadlens.sources import catalog, csv_files, curated as curated_io, source_files, topics
 from roadlens.sources.raw import clean_null_tokens, read_raw_clean
@@ -35,7 +35,7 @@ def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.read_topic(spark, tables_dir, file_filter="accident_messages.parquet")
+    return spread(topics.read_topic(spark, tables_dir, file_filter="accident_messages.parquet"))
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def curate(raw: DataFrame, century: int | None = 2000) -> DataFrame:
 def curate_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate the raw table and write it partitioned by year and department; read it back."""
     out = f"{new_run_dir(spark, 'curate')}/curated"
-    curated_io.write_curated(curate(read_raw_clean(spark, tables_dir)), out)
+    curated_io.write_curated(curate(spread(read_raw_clean(spark, tables_dir))), out)
     return curated_io.read_curated(spark, out)
 
 

@@ -45,6 +45,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/roadlens/{job}/run-{uuid.uuid4().hex}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than the cluster has cores.
+
+    Meant before CPU-heavy row-wise parsing of small inputs; a large input already has more
+    splits than cores and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unmarked.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import header_separator, split_csv, split_csv_raw, unquote_csv
-from roadlens.runtime import bounded_broadcast
+from roadlens.runtime import bounded_broadcast, spread
 from roadlens.schema import CANONICAL_COLUMNS
 
 # Lines per block when numbering rows: bounds the rows one task sorts to find a position.
@@ -33,22 +33,22 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines with their file's dialect and their fields.
 
-    Columns: file_name, line_no, line, separator, header, fields (unquoted), n_fields, n_expected,
+    Columns: file_name, line_no, line, separator, header, fields (still quoted), n_fields, n_expected,
     well_formed (field count equals the header's).
     """
     headers = bounded_broadcast(file_headers(lines))
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = spread(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
     joined = data.join(headers, "file_name")
-    raw = split_csv_raw("line", F.col("separator"))
+    # Fields stay quoted here; only the fields a job selects are unquoted, one by one.
     return (joined
-            .withColumn("fields", F.transform(raw, unquote_csv))
+            .withColumn("fields", split_csv_raw("line", F.col("separator")))
             .withColumn("n_fields", F.size("fields").cast("int"))
             .withColumnRenamed("n_columns", "n_expected")
             .withColumn("well_formed", F.col("n_fields") == F.col("n_expected")))
 
 
 def _field_or_null(fields, pos) -> F.Column:
-    v = F.try_element_at(fields, pos.cast("int"))
+    v = unquote_csv(F.try_element_at(fields, pos.cast("int")))
     return F.when(pos > 0, F.nullif(v, F.lit("")))
 
 
@@ -65,7 +65,7 @@ def align_by_name(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS)
 def align_by_position(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
     """Files with more columns than ``columns``: the first fields renamed by position, the rest dropped."""
     good = parsed.where(F.col("well_formed") & (F.col("n_expected") > len(columns)))
-    cols = [F.nullif(F.col("fields")[i], F.lit("")).alias(c) for i, c in enumerate(columns)]
+    cols = [F.nullif(unquote_csv(F.col("fields")[i]), F.lit("")).alias(c) for i, c in enumerate(columns)]
     return good.select(*cols, "file_name", "line_no")
 
 

@@ -21,9 +21,7 @@ from roadlens.functions import (
     normalize_code,
     normalize_time,
     normalize_year,
-    strip_float_suffix,
 )
-from roadlens.functions.text_formats import _number_token
 from roadlens.schema import CANONICAL_COLUMNS
 
 
@@ -33,23 +31,9 @@ def decoded(messages: DataFrame, keep=("msg_partition", "msg_offset")) -> DataFr
     return ok.select(*keep, *json_fields_as_text("value"))
 
 
-def _landing_text(value: F.Column, key: str) -> F.Column:
-    parsed = F.from_json(value, f"`{key}` string").getField(key)
-    raw = _number_token(value, key)
-    return F.when(parsed.rlike(r"^-?[0-9]") & (raw != ""), strip_float_suffix(raw)).otherwise(parsed)
-
-
 def landing_fields(value: str | F.Column = "value") -> list[F.Column]:
     """The 16 fields of a message as landing text (numbers lose one trailing `.0`)."""
-    v = F.col(value) if isinstance(value, str) else value
-    schema = ", ".join(f"`{k}` string" for k in CANONICAL_COLUMNS)
-    parsed = F.from_json(v, schema)
-    out = []
-    for k in CANONICAL_COLUMNS:
-        p = parsed.getField(k)
-        raw = _number_token(v, k)
-        out.append(F.when(p.rlike(r"^-?[0-9]") & (raw != ""), strip_float_suffix(raw)).otherwise(p).alias(k))
-    return out
+    return json_fields_as_text(value, CANONICAL_COLUMNS, number_suffix=".0")
 
 
 def normalize_landing(fields: DataFrame) -> DataFrame:
@@ -77,7 +61,6 @@ def undecodable(messages: DataFrame) -> DataFrame:
             .select("msg_partition", "msg_offset", "value"))
 
 
-def message_year(value: str | F.Column = "value") -> F.Column:
-    """The accident year of a message: ``an`` as a number truncated toward zero, else 0."""
-    v = F.col(value) if isinstance(value, str) else value
-    return normalize_year(_landing_text(v, "an")).cast("int")
+def message_year(an_text: str | F.Column = "an") -> F.Column:
+    """The accident year from a message's landing text of ``an``: truncated toward zero, else 0."""
+    return normalize_year(an_text).cast("int")
