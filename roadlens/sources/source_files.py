@@ -47,26 +47,33 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
             .withColumn("well_formed", F.col("n_fields") == F.col("n_expected")))
 
 
-def _field_or_null(fields, pos) -> F.Column:
-    v = unquote_csv(F.try_element_at(fields, pos.cast("int")))
-    return F.when(pos > 0, F.nullif(v, F.lit("")))
+def _value_or_null(raw: F.Column) -> F.Column:
+    # An empty field, quoted or not, is null; only quoted fields pay for unquoting.
+    return F.when(~raw.isin("", '""'), unquote_csv(raw))
+
+
+def _raw_field(fields, pos) -> F.Column:
+    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
 
 
 def align_by_name(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
     """Well-formed lines as the canonical columns, found by header name (case-sensitive).
 
     A column absent from a file is null; an empty field is null; other text is kept exactly.
+    Fields are picked first and unquoted in a second projection, which keeps each generated
+    expression small enough for the JIT to compile.
     """
     good = parsed.where("well_formed")
-    cols = [_field_or_null(F.col("fields"), F.array_position("header", c)).alias(c) for c in columns]
-    return good.select(*cols, "file_name", "line_no")
+    picked = good.select(*[_raw_field(F.col("fields"), F.array_position("header", c)).alias(c) for c in columns],
+                         "file_name", "line_no")
+    return picked.select(*[_value_or_null(F.col(c)).alias(c) for c in columns], "file_name", "line_no")
 
 
 def align_by_position(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
     """Files with more columns than ``columns``: the first fields renamed by position, the rest dropped."""
     good = parsed.where(F.col("well_formed") & (F.col("n_expected") > len(columns)))
-    cols = [F.nullif(unquote_csv(F.col("fields")[i]), F.lit("")).alias(c) for i, c in enumerate(columns)]
-    return good.select(*cols, "file_name", "line_no")
+    picked = good.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(columns)], "file_name", "line_no")
+    return picked.select(*[_value_or_null(F.col(c)).alias(c) for c in columns], "file_name", "line_no")
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
