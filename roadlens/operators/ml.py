@@ -69,7 +69,7 @@ def severity_rows(curated: DataFrame, severity: DataFrame) -> DataFrame:
     return curated.join(labels, "Num_Acc", "inner")
 
 
-def fit_severity(train: DataFrame, trees: int = 50, depth: int = 10) -> PipelineModel:
+def fit_severity(train: DataFrame, trees: int = 20, depth: int = 8) -> PipelineModel:
     """Random forest on lat, long, hour (numeric) and atm, dep (indexed on training rows)."""
     data = train.select("Num_Acc", *[_numeric(c) for c in ("lat", "long", "hour")],
                         "atm", "dep", F.col("grav").cast("double").alias("label"))
@@ -177,7 +177,7 @@ def classify_lighting(curated: DataFrame) -> tuple[DataFrame, PipelineModel]:
                                   handleInvalid="keep")
     bins = _max_bins(train, LIGHTING_CATEGORICAL)
     features = _feature_pipeline(LIGHTING_NUMERIC, LIGHTING_CATEGORICAL,
-                                 _forest(trees=50, depth=10, max_bins=bins))
+                                 _forest(trees=20, depth=8, max_bins=bins))
     label_model = label_indexer.fit(train)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_lum", labels=label_model.labels)
     model = Pipeline(stages=[label_model, *features.getStages(), to_label]).fit(train)
