@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from roadlens.functions import NULL_TOKENS
+from roadlens.operators.quantiles import exact_quantiles
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -47,9 +48,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = ("lat", "long", "ho
                      probabilities: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per numeric column.
 
-    NaN is treated as missing. Quartiles use ``percentile``, which interpolates between closest
-    ranks like pandas (1, 2, 3, 4 give 1.75, 2.5, 3.25).
+    NaN is treated as missing. Quartiles are exact and interpolate between closest ranks like
+    pandas (1, 2, 3, 4 give 1.75, 2.5, 3.25); they come from ``exact_quantiles``, which never
+    gathers a column's values in one task.
     """
+    quant = exact_quantiles(df, columns, probabilities)
+    q_wide = quant.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(f"_q{j}")
+          for j, p in enumerate(probabilities)])
     aggs = []
     for i, c in enumerate(columns):
         dt = df.schema[c].dataType
@@ -59,7 +65,6 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = ("lat", "long", "ho
         aggs += [
             F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-            F.percentile(v, F.array(*[F.lit(float(p)) for p in probabilities])).alias(f"q{i}"),
         ]
     one = df.agg(*aggs)
     structs = []
@@ -71,12 +76,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = ("lat", "long", "ho
             F.when(has, F.col(f"m{i}")).alias("mean"),
             F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
             F.when(has, F.col(f"lo{i}")).alias("min"),
-            F.when(has, F.col(f"q{i}")[0]).alias("q25"),
-            F.when(has, F.col(f"q{i}")[1]).alias("q50"),
-            F.when(has, F.col(f"q{i}")[2]).alias("q75"),
             F.when(has, F.col(f"hi{i}")).alias("max"),
         ))
-    return _rows_from_struct_array(one, structs)
+    rows = _rows_from_struct_array(one, structs)
+    # Both sides hold one row per described column.
+    with_q = rows.join(q_wide, "column_name", "left")
+    names = ["q25", "q50", "q75"] if len(probabilities) == 3 else [f"q{j}" for j in range(len(probabilities))]
+    return with_q.select("column_name", "count", "mean", "std", "min",
+                         *[F.col(f"_q{j}").alias(n) for j, n in enumerate(names)], "max")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str] = (

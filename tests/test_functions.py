@@ -105,3 +105,16 @@ def test_describe_numeric_quartiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (float("nan"),), (None,)], "x double")
     r = profile.describe_numeric(df, ["x"]).first()
     assert (r["count"], r.q25, r.q50, r.q75, r["min"], r["max"]) == (4, 1.75, 2.5, 3.25, 1.0, 4.0)
+
+
+def test_exact_quantiles_bounded_path_matches_numpy(spark):
+    import numpy as np
+
+    from roadlens.operators.quantiles import exact_quantiles
+
+    # Many repeated values and a small accuracy force the bounded candidate search.
+    vals = [float((i * 7919) % 13) for i in range(3000)] + [0.5 * i for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = {r.p: r.q for r in exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], accuracy=40).collect()}
+    for p, q in got.items():
+        assert abs(q - float(np.quantile(vals, p))) < 1e-9
