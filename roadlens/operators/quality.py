@@ -26,23 +26,21 @@ def group_counts(df: DataFrame, keys=("dep", "gps")) -> DataFrame:
 def department_modes(raw: DataFrame, by: str = "dep", value: str = "gps") -> DataFrame:
     """Per department (null its own row): the mode of ``value`` with its count, and the row total."""
     counts = raw.groupBy(by, value).agg(_count())
-    modes = mode_from_counts(counts, [by], value).withColumnRenamed("n", "mode_count")
-    totals = counts.groupBy(by).agg(F.sum("n").alias("n_rows")).withColumnRenamed(by, "_k")
-    joined = modes.join(totals, modes[by].eqNullSafe(totals["_k"]), "inner")
-    return joined.select(by, F.col(value).alias(f"mode_{value}"), "mode_count", "n_rows")
+    # Mode and total in one aggregate over the small count table (one scan of the rows).
+    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col(value).isNull().alias("is_null"),
+                          F.col(value).alias("v"))).alias("_best")
+    per = counts.groupBy(by).agg(best, F.sum("n").alias("n_rows"))
+    return per.select(by, F.col("_best.v").alias(f"mode_{value}"),
+                      (-F.col("_best.neg_n")).alias("mode_count"), "n_rows")
 
 
 def global_modes(raw: DataFrame, columns=("gps", "dep")) -> DataFrame:
-    """The most frequent value (null a candidate) of each column over all rows."""
-    parts = []
-    for c in columns:
-        counts = raw.groupBy(c).agg(_count())
-        top = mode_from_counts(counts, [], c)
-        parts.append(top.select(F.lit(c).alias("column_name"), F.col(c).alias("value"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The most frequent value (null a candidate) of each column over all rows, in one scan."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ])).alias("_c")
+    counts = raw.select(cells).select("_c.*").groupBy("column_name", "value").agg(_count())
+    return mode_from_counts(counts, ["column_name"], "value")
 
 
 def department_coordinate_means(raw: DataFrame, by: str = "dep") -> DataFrame:
