@@ -3,20 +3,17 @@
 * ``start_running_counts``: a streaming aggregation whose state lives in the checkpoint, so a
   restart resumes the counts without counting a message twice.
 * ``start_late_tracker``: per topic partition, in offset order, the messages about a year older
-  than one already seen; the running maximum year per partition is kept as arbitrary state.
+  than one already seen; running maxima are built per block of offsets, and per-partition
+  totals are carried from batch to batch in small snapshots.
 * ``start_latest_by_id``: upserts each micro-batch into an id-keyed table, bucketed by id hash, so a
   batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.functions import is_json_object
 from roadlens.streaming.landing import landing_fields, message_year
@@ -47,59 +44,85 @@ def start_running_counts(stream: DataFrame, output: str, checkpoint: str,
 
 # ---- late arrivals ----------------------------------------------------------------------------
 
-LATE_OUTPUT = "msg_partition int, decoded long, late long, max_lag int"
-LATE_STATE = "max_year int, decoded long, late long, max_lag int"
-
-
-def _track_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (partition,) = key
-    max_year, decoded, late, max_lag = state.get if state.exists else (None, 0, 0, 0)
-    frames = [b[["msg_offset", "year"]] for b in batches]
-    rows = pd.concat(frames).sort_values("msg_offset", kind="stable")
-    years = rows["year"].fillna(0).astype("int64")
-    # Largest year among earlier messages of the partition (previous batches included).
-    prev = years.cummax().shift(1)
-    if max_year is not None:
-        prev = prev.fillna(max_year).clip(lower=max_year)
-    is_late = (years >= 1) & prev.notna() & (prev > years)
-    lags = (prev - years)[is_late]
-    decoded += int(len(rows))
-    late += int(is_late.sum())
-    if len(lags):
-        max_lag = max(int(max_lag), int(lags.max()))
-    top = int(years.max()) if len(years) else None
-    max_year = top if max_year is None else (max(max_year, top) if top is not None else max_year)
-    state.update((max_year, decoded, late, max_lag))
-    yield pd.DataFrame({"msg_partition": [partition], "decoded": [decoded], "late": [late],
-                        "max_lag": [max_lag]})
+LATE_STATE = "msg_partition int, max_year int, decoded long, late long, max_lag int"
+
+# Offsets per block when ordering a partition's messages: bounds the rows one window task sorts.
+LATE_BLOCK = 100_000
+
+
+def late_arrivals(rows: DataFrame, prior: DataFrame, block: int = LATE_BLOCK) -> DataFrame:
+    """Fold one batch of (msg_partition, msg_offset, year) into per-partition late-arrival totals.
+
+    ``prior`` holds each partition's totals before the batch (``LATE_STATE``). A message with a
+    year of at least 1 is late when an earlier message of its partition has a larger year. The
+    running maximum is built in three bounded steps: the maximum per (partition, block of
+    offsets); a running maximum over that small block table; a running maximum within each block.
+    No task ever holds more than one block of one partition.
+    """
+    rows = rows.withColumn("year", F.coalesce(F.col("year"), F.lit(0)))
+    blocked = rows.withColumn("_blk", F.floor(F.col("msg_offset") / F.lit(block)))
+    per_block = blocked.groupBy("msg_partition", "_blk").agg(F.max("year").alias("_bmax"))
+    before = Window.partitionBy("msg_partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior_max = prior.select("msg_partition", F.col("max_year").alias("_pmax"))
+    starts = (per_block.withColumn("_prev_blocks", F.max("_bmax").over(before))
+              .join(prior_max, "msg_partition", "left")
+              .select("msg_partition", "_blk", F.greatest("_prev_blocks", "_pmax").alias("_start")))
+    within = Window.partitionBy("msg_partition", "_blk").orderBy("msg_offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    flagged = (blocked.join(starts, ["msg_partition", "_blk"])
+               .withColumn("_prev", F.greatest(F.max("year").over(within), F.col("_start"))))
+    is_late = (F.col("year") >= 1) & (F.col("_prev") > F.col("year"))
+    batch = flagged.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("_d"), F.count_if(is_late).alias("_l"),
+        F.max(F.when(is_late, F.col("_prev") - F.col("year"))).alias("_g"),
+        F.max("year").alias("_m"))
+    both = prior.join(batch, "msg_partition", "full")
+    return both.select(
+        "msg_partition",
+        F.greatest("max_year", "_m").cast("int").alias("max_year"),
+        (F.coalesce("decoded", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("long").alias("decoded"),
+        (F.coalesce("late", F.lit(0)) + F.coalesce("_l", F.lit(0))).cast("long").alias("late"),
+        F.coalesce(F.greatest("max_lag", "_g"), F.lit(0)).cast("int").alias("max_lag"))
+
+
+def _latest_snapshot(spark: SparkSession, output: str, before_batch: int) -> DataFrame:
+    try:
+        snaps = spark.read.schema(LATE_STATE + ", batch_id long").parquet(output)
+    except Exception as err:  # no batch committed yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], LATE_STATE)
+    snaps = snaps.where(F.col("batch_id") < before_batch)
+    last = snaps.agg(F.max("batch_id").alias("_last"))
+    return snaps.join(F.broadcast(last), snaps["batch_id"] == last["_last"]).select(
+        "msg_partition", "max_year", "decoded", "late", "max_lag")
 
 
 def start_late_tracker(stream: DataFrame, output: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Per partition: decoded messages, late ones, and the largest lag in years.
 
-    Offsets order a partition's messages, so the state is one running maximum per partition; each
-    batch appends the partitions' updated totals, the latest of which is the current answer.
+    Each micro-batch folds into the totals left by the batch before it and writes the new totals
+    as snapshot ``batch_id=N``; replaying a batch after a failure rewrites the same snapshot.
+    Offsets order a partition's messages, and later batches hold later offsets.
     """
     rows = decoded_with_year(stream).select("msg_partition", "msg_offset", "year")
-    tracked = rows.groupBy("msg_partition").applyInPandasWithState(
-        _track_late, LATE_OUTPUT, LATE_STATE, "update", GroupStateTimeout.NoTimeout)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = _latest_snapshot(spark, output, batch_id)
+        state = late_arrivals(batch, prior).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(output))
 
-    w = tracked.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
+    w = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def read_late_report(spark: SparkSession, output: str) -> DataFrame:
-    """The latest totals per partition from the tracker's output."""
-    snap = spark.read.parquet(output)
-    best = F.max(F.struct("batch_id", "decoded", "late", "max_lag")).alias("_b")
-    return snap.groupBy("msg_partition").agg(best).select(
-        "msg_partition", F.col("_b.decoded").alias("decoded"), F.col("_b.late").alias("late"),
-        F.col("_b.max_lag").alias("max_lag"))
+    """The current totals per partition: the latest snapshot the tracker wrote."""
+    return _latest_snapshot(spark, output, 2 ** 62).select("msg_partition", "decoded", "late", "max_lag")
 
 
 # ---- latest record per id -----------------------------------------------------------------------

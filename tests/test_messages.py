@@ -168,3 +168,20 @@ def test_message_audit(spark, sf_medium, topic):
     got = {r.msg_partition: [r.messages, r.null_values, r.malformed, r.decoded, r.repeats]
            for r in pipeline.message_audit(spark, sf_medium).collect()}
     assert got == want
+
+
+def test_late_arrivals_across_blocks_and_batches(spark):
+    from roadlens.streaming.reports import LATE_STATE, late_arrivals
+
+    # Years per offset of one partition, split over two batches and blocks of three offsets.
+    years = [2010, 2012, 2011, 0, 2015, 2009, 2016, 2014, 2016, 2013]
+    rows = [(0, i, y) for i, y in enumerate(years)]
+    schema = "msg_partition int, msg_offset long, year int"
+    first = late_arrivals(spark.createDataFrame(rows[:6], schema), spark.createDataFrame([], LATE_STATE), block=3)
+    second = late_arrivals(spark.createDataFrame(rows[6:], schema), first, block=3).first()
+    seen, late, lag = None, 0, 0
+    for y in years:
+        if y >= 1 and seen is not None and seen > y:
+            late, lag = late + 1, max(lag, seen - y)
+        seen = y if seen is None else max(seen, y)
+    assert (second.decoded, second.late, second.max_lag) == (len(years), late, lag)
