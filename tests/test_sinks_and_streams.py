@@ -112,3 +112,15 @@ def test_curation_invariants(spark, sf_small):
     dup = raw.groupBy("Num_Acc").count().where("count > 1").select("Num_Acc")
     changed = joined.join(dup, "Num_Acc", "left_anti").where(F.col("raw_lat") != F.col("lat")).count()
     assert changed == 0
+
+
+def test_registration_follows_a_new_folder(spark, sf_small, scratch_dir):
+    cur = reports.curated(spark, sf_small)
+    first, second = os.path.join(scratch_dir, "one"), os.path.join(scratch_dir, "two")
+    curated_io.write_curated(cur, first)
+    curated_io.write_curated(cur.limit(10), second)
+    wh = os.path.join(scratch_dir, "wh2")
+    catalog.register_external_table(spark, "roadlens_move", "acc", first, schema_location=wh)
+    name = catalog.register_external_table(spark, "roadlens_move", "acc", second, schema_location=wh)
+    assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 10
+    assert os.path.isdir(first)
