@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import StringType
 
 from roadlens.functions import NULL_TOKENS
-from roadlens.operators.quantiles import exact_quantiles
+from roadlens.operators.quantiles import summarize
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -49,41 +49,23 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = ("lat", "long", "ho
     """count, mean, sample std, min, quartiles (linear interpolation) and max per numeric column.
 
     NaN is treated as missing. Quartiles are exact and interpolate between closest ranks like
-    pandas (1, 2, 3, 4 give 1.75, 2.5, 3.25); they come from ``exact_quantiles``, which never
-    gathers a column's values in one task.
+    pandas (1, 2, 3, 4 give 1.75, 2.5, 3.25); they come from ``summarize``, which never gathers
+    a column's values in one task. Two passes over the values in all.
     """
-    quant = exact_quantiles(df, columns, probabilities)
-    q_wide = quant.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(f"_q{j}")
-          for j, p in enumerate(probabilities)])
-    aggs = []
-    for i, c in enumerate(columns):
-        dt = df.schema[c].dataType
-        v = F.col(c).cast("double")
-        if isinstance(dt, (DoubleType, FloatType)):
-            v = F.when(~F.isnan(F.col(c)), v)
-        aggs += [
-            F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-        ]
-    one = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(columns):
-        has = F.col(f"c{i}") > 0
-        structs.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"c{i}").alias("count"),
-            F.when(has, F.col(f"m{i}")).alias("mean"),
-            F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
-            F.when(has, F.col(f"lo{i}")).alias("min"),
-            F.when(has, F.col(f"hi{i}")).alias("max"),
-        ))
-    rows = _rows_from_struct_array(one, structs)
+    def moments(x):
+        return [F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                F.min(x).alias("min"), F.max(x).alias("max")]
+
+    stats = summarize(df, columns, probabilities, extra=moments)
+    spark = df.sparkSession
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
+    qnames = ["q25", "q50", "q75"] if len(probabilities) == 3 else [f"q{j}" for j in range(len(probabilities))]
     # Both sides hold one row per described column.
-    with_q = rows.join(q_wide, "column_name", "left")
-    names = ["q25", "q50", "q75"] if len(probabilities) == 3 else [f"q{j}" for j in range(len(probabilities))]
-    return with_q.select("column_name", "count", "mean", "std", "min",
-                         *[F.col(f"_q{j}").alias(n) for j, n in enumerate(names)], "max")
+    out = names.join(stats, "column_name", "left").orderBy("_pos")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return out.select(
+        "column_name", n.alias("count"), "mean", F.when(n >= 2, F.col("std")).alias("std"), "min",
+        *[F.col(f"q{j}").alias(q) for j, q in enumerate(qnames)], "max")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str] = (

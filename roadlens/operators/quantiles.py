@@ -1,13 +1,15 @@
 """Exact quantiles with linear interpolation, computed without gathering a column in one place.
 
 Exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, which for a
-continuous column over a very large table does not fit one task. Instead:
+continuous column over a very large table does not fit one task. Instead, two passes:
 
-1. one aggregate gives each column's count and approximate quantiles just below and just above
-   every target rank (``percentile_approx`` guarantees a rank error of at most ``n / accuracy``);
-2. a second pass counts, exactly, the values below the lower bound and keeps only the values
-   between the bounds (about ``6 n / accuracy`` of them per target), which are then numbered in
-   order to find the values at the exact ranks.
+1. one aggregate per column gives its count (and any other summary asked for) and approximate
+   quantiles just below and just above every target rank (``percentile_approx`` guarantees a
+   rank error of at most ``n / accuracy``; a column of at most ``accuracy`` values is searched
+   whole);
+2. one aggregate per (column, target, value) keeps only the values between the bounds, with every
+   value below the lower bound folded into a single group, so the group count stays near
+   ``6 n / accuracy``; running totals over those groups give each value's ranks.
 
 Ranks follow the closest-ranks interpolation rule: for probability ``p`` over ``n`` values the
 position is ``h = p (n - 1)`` (0-based) and the quantile is ``v[k] + (h - k) (v[k+1] - v[k])``
@@ -16,12 +18,13 @@ with ``k = floor(h)``; so 1, 2, 3, 4 give 1.75, 2.5 and 3.25.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+_BELOW = float("-inf")
 
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,47 +36,57 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .where(F.col("x").isNotNull() & ~F.isnan("x")))
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row per (column_name, p) with the exact interpolated quantile ``q`` (null without values)."""
+def _covers(rank: str) -> Column:
+    # A group of equal values holds the 0-based ranks [_start, _end).
+    return (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
+
+
+def summarize(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+              extra: Callable[[Column], list[Column]] | None = None,
+              accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row per column that has values: ``column_name``, ``n``, the ``extra`` aggregates of
+    the values, and ``q0, q1, ...``, the exact quantiles at ``probabilities``."""
     values = long_values(df, columns)
     margin = 3.0 / accuracy
     fractions = []
     for p in probabilities:
         fractions += [max(0.0, p - margin), min(1.0, p + margin)]
-    approx = values.groupBy("column_name").agg(
+    first = values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
+        *(extra(F.col("x")) if extra else []),
         F.percentile_approx("x", F.array(*[F.lit(f) for f in fractions]), accuracy).alias("_b"))
-    # One row per (column, p): the bracketing values and the 0-based ranks to find.
-    targets = approx.select("column_name", "n", F.explode(F.array(*[
-        F.struct(F.lit(float(p)).alias("p"), F.col("_b")[2 * i].alias("lo"), F.col("_b")[2 * i + 1].alias("hi"))
-        for i, p in enumerate(probabilities)
-    ])).alias("_t")).select("column_name", "n", "_t.*")
-    # A column with at most ``accuracy`` values is searched whole (its candidates are few anyway);
-    # beyond that the bounds hold at least three ranks of slack on each side.
     small = F.col("n") <= F.lit(accuracy)
-    targets = (targets
-               .withColumn("lo", F.when(small, F.lit(float("-inf"))).otherwise(F.col("lo")))
-               .withColumn("hi", F.when(small, F.lit(float("inf"))).otherwise(F.col("hi")))
-               .withColumn("h", F.col("p") * (F.col("n") - 1))
+    targets = first.select("column_name", "n", F.explode(F.array(*[
+        F.struct(F.lit(j).alias("j"), F.lit(float(p)).alias("p"),
+                 F.when(small, F.lit(_BELOW)).otherwise(F.col("_b")[2 * j]).alias("lo"),
+                 F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[2 * j + 1]).alias("hi"))
+        for j, p in enumerate(probabilities)
+    ])).alias("_t")).select("column_name", "n", "_t.*")
+    targets = (targets.withColumn("h", F.col("p") * (F.col("n") - 1))
                .withColumn("k", F.floor("h").cast("long"))
                .withColumn("k1", F.least(F.col("k") + 1, F.col("n") - 1)))
-    # The target table has one row per column and probability: a proven small size.
-    paired = values.join(F.broadcast(targets.select("column_name", "p", "lo", "hi")), "column_name")
-    below = paired.groupBy("column_name", "p").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
-    # Candidates are counted per distinct value, so a repeated value is one row, and numbered by
-    # running totals within each (column, p): a window over a bounded number of distinct values.
-    cands = (paired.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-             .groupBy("column_name", "p", "x").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("column_name", "p").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cands = cands.withColumn("_end", F.sum("c").over(w)).withColumn("_start", F.col("_end") - F.col("c"))
-    t = targets.join(below, ["column_name", "p"], "left").withColumn("below", F.coalesce("below", F.lit(0)))
-    spans = cands.join(t.select("column_name", "p", "below", "k", "k1"), ["column_name", "p"])
-    first = F.col("below") + F.col("_start")
-    last = F.col("below") + F.col("_end") - 1
-    at = spans.groupBy("column_name", "p").agg(
-        F.max(F.when((first <= F.col("k")) & (F.col("k") <= last), F.col("x"))).alias("vk"),
-        F.max(F.when((first <= F.col("k1")) & (F.col("k1") <= last), F.col("x"))).alias("vk1"))
-    out = t.join(at, ["column_name", "p"], "left")
+    # One row per column and probability: a proven small size to broadcast.
+    paired = values.join(F.broadcast(targets.select("column_name", "j", "lo", "hi")), "column_name")
+    key = F.when(F.col("x") < F.col("lo"), F.lit(_BELOW)).otherwise(F.col("x"))
+    groups = (paired.where(F.col("x") <= F.col("hi"))
+              .groupBy("column_name", "j", key.alias("v")).agg(F.count(F.lit(1)).alias("c")))
+    run = Window.partitionBy("column_name", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (groups.withColumn("_end", F.sum("c").over(run))
+             .withColumn("_start", F.col("_end") - F.col("c"))
+             .join(targets.select("column_name", "j", "h", "k", "k1"), ["column_name", "j"]))
+    at = spans.groupBy("column_name", "j", "h", "k").agg(
+        F.max(F.when(_covers("k"), F.col("v"))).alias("vk"),
+        F.max(F.when(_covers("k1"), F.col("v"))).alias("vk1"))
     q = F.col("vk") + (F.col("h") - F.col("k")) * (F.col("vk1") - F.col("vk"))
-    return out.select("column_name", "p", q.alias("q"))
+    wide = at.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("j") == j, q)).alias(f"q{j}") for j in range(len(probabilities))])
+    return first.drop("_b").join(wide, "column_name", "left")
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row per (column_name, p) with the exact interpolated quantile ``q``."""
+    s = summarize(df, columns, probabilities, accuracy=accuracy)
+    return s.select("column_name", F.explode(F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), F.col(f"q{j}").alias("q")) for j, p in enumerate(probabilities)
+    ])).alias("_r")).select("column_name", "_r.*")
