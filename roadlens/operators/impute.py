@@ -146,9 +146,43 @@ def impute_all(df: DataFrame, by: str = "dep", code: str = "gps",
                     f"mode_{code}", f"global_{code}", f"fill_{by}")
 
 
+def _best(count: F.Column, value: F.Column) -> F.Column:
+    # Most rows first, smaller value next, null last: the smallest such struct is the mode.
+    return F.min(F.struct((-count).alias("neg_n"), value.isNull().alias("is_null"), value.alias("v")))
+
+
 def _combined_lookup(stats: DataFrame, by: str, code: str, coords: Sequence[str],
                      default: str) -> DataFrame:
-    coord = coordinate_lookup(stats, by, coords).withColumnRenamed(by, "_k")
-    codes = code_lookup(stats, by, code, default)
-    both = codes.join(coord, codes[by].eqNullSafe(coord["_k"]), "left").drop("_k")
-    return both.crossJoin(F.broadcast(key_fallback(stats, by, default)))
+    """Everything the six steps need, keyed by group: a handful of aggregates over ``stats``.
+
+    ``stats`` has one row per (group, code); the per-group table below has one row per group,
+    and the global fallbacks are one row, so every step after the first is over small tables.
+    """
+    per = stats.groupBy(by).agg(
+        F.sum("n").alias("n"),
+        *[F.sum(f"s_{c}").alias(f"s_{c}") for c in coords],
+        *[F.sum(f"c_{c}").alias(f"c_{c}") for c in coords],
+        _best(F.col("n"), F.col(code)).alias("_mode"))
+    for c in coords:
+        per = per.withColumn(f"mean_{c}", F.when(F.col(f"c_{c}") > 0, F.col(f"s_{c}") / F.col(f"c_{c}")))
+    # A null group fills nothing from its own mode.
+    per = per.withColumn(f"mode_{code}", F.when(F.col(by).isNotNull(), F.col("_mode.v")))
+    # Global figures after group filling: means weigh each filled group by its rows; the key's
+    # own mode is taken before any filling.
+    glob = per.agg(
+        *[(F.sum(F.col("n") * F.col(f"mean_{c}"))
+           / F.sum(F.when(F.col(f"mean_{c}").isNotNull(), F.col("n")))).alias(f"global_{c}") for c in coords],
+        _best(F.col("n"), F.col(by)).alias("_key"))
+    glob = glob.select(*[f"global_{c}" for c in coords],
+                       F.coalesce(F.nullif(F.col("_key.v"), F.lit("")), F.lit(default)).alias(f"fill_{by}"))
+    # Code counts after step 3: a null code of a non-null group counts under that group's mode.
+    modes = per.select(F.col(by).alias("_g"), f"mode_{code}")
+    after = (stats.join(modes, stats[by].eqNullSafe(modes["_g"]), "left")
+             .select(F.when(F.col(code).isNull() & F.col(by).isNotNull(), F.col(f"mode_{code}"))
+                     .otherwise(F.col(code)).alias("_v"), "n")
+             .groupBy("_v").agg(F.sum("n").alias("n"))
+             .agg(_best(F.col("n"), F.col("_v")).alias("_top")))
+    fallback = after.select(F.coalesce(F.nullif(F.col("_top.v"), F.lit("")), F.lit(default))
+                            .alias(f"global_{code}"))
+    return (per.select(by, *[f"mean_{c}" for c in coords], f"mode_{code}")
+            .crossJoin(F.broadcast(glob)).crossJoin(F.broadcast(fallback)))

@@ -124,3 +124,24 @@ def test_registration_follows_a_new_folder(spark, sf_small, scratch_dir):
     name = catalog.register_external_table(spark, "roadlens_move", "acc", second, schema_location=wh)
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 10
     assert os.path.isdir(first)
+
+
+def test_combined_imputation_equals_the_separate_steps(spark, sf_medium):
+    from roadlens.operators import impute
+    from roadlens.sources.raw import read_raw_clean, type_raw
+
+    typed = type_raw(read_raw_clean(spark, sf_medium)).withColumn("_row", F.monotonically_increasing_id())
+    typed = typed.persist()
+    together = {r._row: (r.lat, r.long, r.gps, r.adr, r.com, r.dep) for r in impute.impute_all(typed).collect()}
+    coords = {r._row: (r.lat, r.long) for r in impute.impute_coordinates(typed).collect()}
+    codes = {r._row: r.gps for r in impute.impute_code(typed).collect()}
+    rest = {r._row: (r.adr, r.com, r.dep) for r in impute.impute_key(impute.fill_constants(typed)).collect()}
+    def close(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+        return a == b
+
+    assert set(together) == set(coords)
+    for k, got in together.items():
+        want = (*coords[k], codes[k], *rest[k])
+        assert all(close(a, b) for a, b in zip(got, want)), (got, want)
