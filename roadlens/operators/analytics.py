@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions import finite_coordinates, grid_cell
+from roadlens.functions import accident_timestamp, finite_coordinates, grid_cell
 from roadlens.operators.relational import attach_one_row, ranked_top_k, ranked_top_k_per_group
 
 
@@ -91,6 +91,14 @@ def department_hour_summary(curated: DataFrame) -> DataFrame:
         _count(), F.avg("lat").alias("mean_lat"), F.avg("long").alias("mean_long"))
 
 
+def weekday_hour_profile(curated: DataFrame) -> DataFrame:
+    """Accidents per ISO weekday (1 = Monday .. 7 = Sunday) and hour, over rows whose date and
+    time form a real moment; the week-by-hour grid road-safety dashboards show."""
+    ts = accident_timestamp("an", "mois", "jour", "hrmn")
+    timed = curated.select(ts.alias("_ts")).where(F.col("_ts").isNotNull())
+    return timed.groupBy((F.weekday("_ts") + 1).alias("weekday"), F.hour("_ts").alias("hour")).agg(_count())
+
+
 def monthly_trend(curated: DataFrame) -> DataFrame:
     """Accidents per (year, month), months as stored."""
     return curated.groupBy("an", "mois").agg(_count())

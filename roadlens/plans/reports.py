@@ -60,6 +60,10 @@ def department_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.department_hour_summary(curated(spark, tables_dir))
 
 
+def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weekday_hour_profile(curated(spark, tables_dir))
+
+
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_trend(curated(spark, tables_dir))
 
