@@ -91,3 +91,13 @@ def ranked_top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: S
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= k))
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append tables by column name: duplicates kept, absent columns null, first-seen column order."""
+    if not frames:
+        raise ValueError("nothing to append")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

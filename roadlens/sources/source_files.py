@@ -145,3 +145,38 @@ def drop_row_at(rows: DataFrame, position: int, first_field: str = "Num_Acc") ->
         "file_name", "line_no", F.col(first_field).alias("first_field"))
     remaining = numbered.where(F.col("_ordinal") != F.lit(position)).drop("_ordinal")
     return removed, remaining
+
+
+# Reading lines with the CSV reader lets Spark decode the files' charset; a separator and quote
+# character that never occur in text make every line a single field.
+_LINE_OPTIONS = {
+    "sep": "\u0001", "quote": "\u0000", "escape": "\u0000",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "header": "false", "multiLine": "false", "mode": "PERMISSIVE",
+}
+
+
+def read_source_files(spark, paths, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Yearly source files (any glob or list of paths) as ``(file_name, line_no, line)`` rows.
+
+    Files are read split by split across the cluster. A line's number is its 1-based position
+    among the file's non-empty lines: rows are counted per (file, split), running totals over that
+    small table give each split's first number, and a window numbers rows within one split only.
+    ``file_name`` is the file's base name.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = (spark.read.options(**_LINE_OPTIONS).option("encoding", encoding)
+           .schema("line string").csv(paths)
+           .select(F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_seq"),
+                   F.coalesce(F.col("line"), F.lit("")).alias("line")))
+    sizes = raw.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = raw.join(bounded_broadcast(starts), ["_path", "_split"])
+    within = F.row_number().over(Window.partitionBy("_path", "_split").orderBy("_seq"))
+    return numbered.select(
+        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        (F.col("_start") + within).cast("long").alias("line_no"),
+        "line")

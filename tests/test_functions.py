@@ -55,6 +55,7 @@ def test_parse_number_accepts_plain_decimals_only(spark):
 
 
 def test_accident_timestamp(spark):
+    # Dates and times made up for the test, including impossible ones.
     rows = [(2019, 11, 30, "0930"), (2019, 4, 31, "0930"), (2020, 2, 29, "2359"), (2019, 2, 29, "0000"),
             (2019, 1, 1, "2400"), (0, 1, 1, "0930"), (2019, 1, 1, "930"), (None, 1, 1, "0930")]
     df = spark.createDataFrame(rows, "an int, mois int, jour int, hrmn string")
@@ -64,6 +65,7 @@ def test_accident_timestamp(spark):
 
 
 def test_split_csv_quotes(spark):
+    # Lines made up for the test, including an unclosed quote.
     lines = ['a;"b;c";"d""e"', ';', 'x;"open;rest', '"abc"def;g', 'a;b;']
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [list(r.f) for r in df.select(split_csv("line", ";").alias("f")).collect()]
@@ -71,11 +73,13 @@ def test_split_csv_quotes(spark):
 
 
 def test_is_json_object(spark):
+    # Message values made up for the test, including broken JSON.
     values = ['{"a":1}', "{}", "5", "[1]", '{"a":', None, '"s"']
     assert _one(spark, values, is_json_object) == [True, True, False, False, False, False, False]
 
 
 def test_imputation_order(spark):
+    # Accident rows made up for the test.
     rows = [("1", "01", 40.0, "A"), ("2", "01", 44.0, "A"), ("3", "01", None, None), ("4", "01", 42.0, "M"),
             ("5", "02", None, None), ("6", None, 51.0, "A"), ("7", None, None, None)]
     df = spark.createDataFrame(rows, "id string, dep string, lat double, gps string").withColumn(
@@ -88,6 +92,7 @@ def test_imputation_order(spark):
 
 
 def test_null_mode_fills_nothing_then_unknown(spark):
+    # Rows made up for the test.
     df = spark.createDataFrame([("1", "01", None), ("2", "01", None), ("3", "01", "M")],
                                "id string, dep string, gps string")
     out = {r.id: r.gps for r in impute.impute_code(df).collect()}
@@ -118,3 +123,14 @@ def test_exact_quantiles_bounded_path_matches_numpy(spark):
     got = {r.p: r.q for r in exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], accuracy=40).collect()}
     for p, q in got.items():
         assert abs(q - float(np.quantile(vals, p))) < 1e-9
+
+
+def test_union_by_name_keeps_order_and_fills_nulls(spark):
+    from roadlens.operators.relational import union_by_name
+
+    # Tables made up for the test.
+    a = spark.createDataFrame([("1", "x")], "Num_Acc string, adr string")
+    b = spark.createDataFrame([("y", "2", "75"), ("y", "2", "75")], "adr string, Num_Acc string, dep string")
+    out = union_by_name([a, b])
+    assert out.columns == ["Num_Acc", "adr", "dep"]
+    assert sorted(tuple(r) for r in out.collect()) == [("1", "x", None), ("2", "y", "75"), ("2", "y", "75")]

@@ -117,3 +117,22 @@ def test_csv_round_trip_keeps_values(spark, sf_medium):
             if v is not None:
                 v = v.encode("latin-1", errors="replace").decode("latin-1")
             assert r[c] == v, (c, r[c], v)
+
+
+def test_read_source_files_decodes_latin1_and_numbers_lines(spark, scratch_dir):
+    from roadlens.sources.source_files import align_by_name, parsed_lines, read_source_files
+
+    # Two small yearly files made up for the test: a `;` file with an accent and a quoted
+    # separator, and a `,` file with its columns in another order.
+    with open(os.path.join(scratch_dir, "caracteristique-2019-000.csv"), "wb") as f:
+        f.write("Num_Acc;adr;dep\n1;allée;75\n2;\"x;y\";2A\n".encode("latin-1"))
+    with open(os.path.join(scratch_dir, "caracteristique-2005-000.csv"), "wb") as f:
+        f.write("dep,Num_Acc\n01,3\n".encode("latin-1"))
+    lines = read_source_files(spark, os.path.join(scratch_dir, "*.csv"))
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [("caracteristique-2005-000.csv", 1, "dep,Num_Acc"), ("caracteristique-2005-000.csv", 2, "01,3"),
+                   ("caracteristique-2019-000.csv", 1, "Num_Acc;adr;dep"),
+                   ("caracteristique-2019-000.csv", 2, "1;allée;75"),
+                   ("caracteristique-2019-000.csv", 3, '2;"x;y";2A')]
+    rows = {r.Num_Acc: (r.adr, r.dep) for r in align_by_name(parsed_lines(lines)).collect()}
+    assert rows == {"1": ("allée", "75"), "2": ("x;y", "2A"), "3": (None, "01")}
