@@ -68,6 +68,11 @@ def lookup_left_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str],
     return joined.drop(*[f"_lk_{k}" for k in keys])
 
 
+def global_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: the ungrouped mean of each column, nulls ignored (null when a column has none)."""
+    return df.agg(*[F.avg(c).alias(c) for c in columns])
+
+
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Make a one-row table of global statistics available on every row (a broadcast of one row).
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.functions import finite_coordinates, geo_point
+from roadlens.functions import NUMBER_PATTERN, finite_coordinates, geo_point
 
 INDEX = "accidents"
 DOC_FIELDS = ("an", "dep", "gps", "com", "hrmn", "adr", "lat", "long", "hour", "mois", "jour",
@@ -56,6 +56,27 @@ def index_mapping(text_fields=("adr",), unindexed_prefix_suffix="_ohe") -> dict:
     return {"mappings": {"properties": props}}
 
 
+UNSIGNED_NUMBER = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def numeric_coordinate(c: str, limit: float, signed: bool = True) -> F.Column:
+    """A text coordinate as double when it is a plain decimal within ``[-limit, limit]``.
+
+    With ``signed=False`` a leading sign is rejected (the stricter digits-and-one-dot test).
+    """
+    text = F.col(c).cast("string")
+    pattern = NUMBER_PATTERN if signed else UNSIGNED_NUMBER
+    v = F.when(text.rlike(pattern), text.try_cast("double"))
+    return F.when(v.between(-limit, limit), v)
+
+
+def filter_coords_numeric(df: DataFrame, lat: str = "lat", lon: str = "long", signed: bool = True) -> DataFrame:
+    """Rows whose coordinates are plain decimals within range (comma decimals, exponents,
+    `nan`, empty and out-of-range values are dropped)."""
+    return df.where(numeric_coordinate(lat, 90.0, signed).isNotNull()
+                    & numeric_coordinate(lon, 180.0, signed).isNotNull())
+
+
 def search_documents(curated: DataFrame) -> DataFrame:
     """One document per distinct id among rows with valid coordinates.
 

@@ -26,6 +26,11 @@ def clean_null_tokens(df: DataFrame) -> DataFrame:
     ])
 
 
+def stringify_columns(df: DataFrame) -> DataFrame:
+    """Every column cast to text, so batches with differently inferred types share one schema."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str = "raw_accidents") -> DataFrame:
     """The raw table as stored, read with its fixed schema."""
     return read_table(spark, tables_dir, name, RAW_SCHEMA)

@@ -134,3 +134,23 @@ def test_union_by_name_keeps_order_and_fills_nulls(spark):
     out = union_by_name([a, b])
     assert out.columns == ["Num_Acc", "adr", "dep"]
     assert sorted(tuple(r) for r in out.collect()) == [("1", "x", None), ("2", "y", "75"), ("2", "y", "75")]
+
+
+def test_coordinate_text_filter(spark):
+    from roadlens.operators.search import filter_coords_numeric
+
+    # Coordinate texts made up for the test.
+    longs = ["2.35", ".5", "5.", "-1.55", "2,35", "nan", "None", "1e2", "181", "", None]
+    df = spark.createDataFrame([("45.0", x) for x in longs], "lat string, long string")
+    assert [r.long for r in filter_coords_numeric(df).collect()] == ["2.35", ".5", "5.", "-1.55"]
+    assert [r.long for r in filter_coords_numeric(df, signed=False).collect()] == ["2.35", ".5", "5."]
+
+
+def test_stringify_and_global_mean(spark):
+    from roadlens.operators.relational import global_mean
+    from roadlens.sources.raw import stringify_columns
+
+    df = spark.createDataFrame([(1, 2.5, None), (3, None, None)], "a int, b double, c double")
+    assert [f.dataType.simpleString() for f in stringify_columns(df).schema] == ["string"] * 3
+    r = global_mean(df, ["a", "b", "c"]).first()
+    assert (r.a, r.b, r.c) == (2.0, 2.5, None)
