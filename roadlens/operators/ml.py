@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -165,9 +165,24 @@ LIGHTING_NUMERIC = ("hour", "lat", "long", "mois", "jour", "an")
 LIGHTING_CATEGORICAL = ("agg", "int", "atm", "col", "dep", "gps")
 
 
-def classify_lighting(curated: DataFrame) -> tuple[DataFrame, PipelineModel]:
+def _lighting_classifier(model: str, bins: int):
+    if model == "forest":
+        return _forest(trees=20, depth=8, max_bins=bins)
+    if model == "logistic":
+        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=50,
+                                  family="multinomial")
+    if model == "boosted":
+        gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5,
+                            maxBins=bins, seed=SEED)
+        return OneVsRest(classifier=gbt, labelCol="label", featuresCol="features")
+    raise ValueError(f"unknown model {model!r}; use forest, logistic or boosted")
+
+
+def classify_lighting(curated: DataFrame, model: str = "forest") -> tuple[DataFrame, PipelineModel]:
     """Predict the lighting code of held-out accidents from their other attributes.
 
+    ``model`` is ``forest`` (random forest), ``logistic`` (multinomial logistic regression) or
+    ``boosted`` (one-vs-rest gradient-boosted trees, since boosted trees are binary in Spark).
     Returns (Num_Acc, lum, prediction) for test rows with a known lighting code, and the model.
     """
     rows = curated.where(F.col("lum").isNotNull()).select(
@@ -176,10 +191,9 @@ def classify_lighting(curated: DataFrame) -> tuple[DataFrame, PipelineModel]:
     label_indexer = StringIndexer(inputCol="lum", outputCol="label", stringOrderType="frequencyDesc",
                                   handleInvalid="keep")
     bins = _max_bins(train, LIGHTING_CATEGORICAL)
-    features = _feature_pipeline(LIGHTING_NUMERIC, LIGHTING_CATEGORICAL,
-                                 _forest(trees=20, depth=8, max_bins=bins))
+    features = _feature_pipeline(LIGHTING_NUMERIC, LIGHTING_CATEGORICAL, _lighting_classifier(model, bins))
     label_model = label_indexer.fit(train)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_lum", labels=label_model.labels)
-    model = Pipeline(stages=[label_model, *features.getStages(), to_label]).fit(train)
-    pred = model.transform(rows.where(is_test_row()))
-    return pred.select("Num_Acc", "lum", F.col("predicted_lum").alias("prediction")), model
+    fitted = Pipeline(stages=[label_model, *features.getStages(), to_label]).fit(train)
+    pred = fitted.transform(rows.where(is_test_row()))
+    return pred.select("Num_Acc", "lum", F.col("predicted_lum").alias("prediction")), fitted

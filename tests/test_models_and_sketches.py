@@ -126,3 +126,13 @@ def test_approx_quantiles_rank_error(spark, sf_medium):
             lo = sum(1 for x in xs if x < v)
             hi = sum(1 for x in xs if x <= v)
             assert lo - 0.01 * len(xs) - 1 <= target <= hi + 0.01 * len(xs) + 1
+
+
+@pytest.mark.parametrize("model", ["logistic", "boosted"])
+def test_other_lighting_models_predict_known_codes(spark, sf_small, model):
+    from roadlens.operators import ml
+
+    pred, _ = ml.classify_lighting(reports.curated(spark, sf_small), model=model)
+    rows = pred.collect()
+    train = {r.lum for r in reports.curated(spark, sf_small).where("lum IS NOT NULL").collect()}
+    assert rows and all(r.prediction in train for r in rows)
