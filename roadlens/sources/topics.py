@@ -55,7 +55,9 @@ def read_topic(spark: SparkSession, path: str | None = None, file_filter: str |
                kafka_options: Mapping[str, str] | None = None, topic: str = TOPIC) -> DataFrame:
     """The whole topic as a batch DataFrame with the message columns."""
     if kafka_options:
-        return _from_kafka(spark.read.format("kafka").options(**kafka_options)
+        return _from_kafka(spark.read.format("kafka")
+                           .option("minPartitions", str(spark.sparkContext.defaultParallelism))
+                           .options(**kafka_options)
                            .option("subscribe", topic).option("startingOffsets", "earliest").load())
     reader = spark.read.schema(MESSAGE_SCHEMA)
     if file_filter:
@@ -69,7 +71,10 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, file_filter:
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream, from the earliest offset (or every file of the topic folder)."""
     if kafka_options:
-        reader = (spark.readStream.format("kafka").options(**kafka_options)
+        # minPartitions splits offset ranges so decoding uses every core, with no shuffle.
+        reader = (spark.readStream.format("kafka")
+                  .option("minPartitions", str(spark.sparkContext.defaultParallelism))
+                  .options(**kafka_options)
                   .option("subscribe", topic).option("startingOffsets", "earliest"))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
