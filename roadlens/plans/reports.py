@@ -7,7 +7,6 @@ returns the report as a lazy ``DataFrame``; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlens.functions import accident_timestamp as ts_expr
 from roadlens.functions import hour_of_day as hour_expr
@@ -221,5 +220,3 @@ def approx_distinct_accident_ids(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_top_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitters(read_raw_clean(spark, tables_dir).select("dep"), "dep")
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
