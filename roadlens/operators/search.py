@@ -113,6 +113,13 @@ def write_bulk_files(curated: DataFrame, uri: str, index: str = INDEX, max_docs:
     return {**obs_in.get, **obs_out.get}
 
 
+def write_report(spark: SparkSession, stats: dict, uri: str) -> None:
+    """Write the export's counts (rows read, valid, documents written) as one JSON line."""
+    row = {k: int(v) for k, v in stats.items()}
+    spark.createDataFrame([row], "read long, valid long, written long").coalesce(1).write.mode(
+        "overwrite").json(uri)
+
+
 def read_bulk_documents(spark: SparkSession, uri: str) -> DataFrame:
     """The documents held in bulk files (document lines only), typed by ``DOCUMENT_SCHEMA``."""
     lines = spark.read.text(uri)

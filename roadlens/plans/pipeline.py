@@ -254,9 +254,10 @@ def curated_row_count(spark: SparkSession, tables_dir: str, schema_name: str = "
 
 def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write bulk-index files of the curated documents; return the documents read from them."""
-    out = f"{new_run_dir(spark, 'search_export')}/bulk"
-    search.write_bulk_files(read_curated_table(spark, tables_dir), out)
-    return search.read_bulk_documents(spark, out)
+    run = new_run_dir(spark, "search_export")
+    stats = search.write_bulk_files(read_curated_table(spark, tables_dir), f"{run}/bulk")
+    search.write_report(spark, stats, f"{run}/report")
+    return search.read_bulk_documents(spark, f"{run}/bulk")
 
 
 def full_accident_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,3 +145,20 @@ def test_combined_imputation_equals_the_separate_steps(spark, sf_medium):
     for k, got in together.items():
         want = (*coords[k], codes[k], *rest[k])
         assert all(close(a, b) for a, b in zip(got, want)), (got, want)
+
+
+def test_landing_twice_replaces(spark, sf_small, scratch_dir):
+    from roadlens.streaming import landing
+
+    msgs = pipeline.messages(spark, sf_small)
+    out = os.path.join(scratch_dir, "raw")
+    pipeline.land_raw(landing.land_messages(msgs), out)
+    first = {r.year: r["count"] for r in spark.read.parquet(out).groupBy("year").count().collect()}
+    pipeline.land_raw(landing.land_messages(msgs), out)
+    again = {r.year: r["count"] for r in spark.read.parquet(out).groupBy("year").count().collect()}
+    assert first == again and sum(first.values()) == landing.land_messages(msgs).count()
+
+
+def test_export_reports_counts(spark, sf_small):
+    docs = pipeline.export_search_documents(spark, sf_small)
+    assert docs.count() == docs.select("doc_id").distinct().count()
