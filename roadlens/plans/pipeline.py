@@ -227,7 +227,12 @@ def curate(raw: DataFrame, century: int | None = 2000) -> DataFrame:
 def curate_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate the raw table and write it partitioned by year and department; read it back."""
     out = f"{new_run_dir(spark, 'curate')}/curated"
-    curated_io.write_curated(curate(read_raw_clean(spark, tables_dir)), out)
+    raw = read_raw_clean(spark, tables_dir)
+    # Rows per (year, department) for file sizing, from two raw columns; rows whose department
+    # curation fills count under null here, which only shifts file sizes.
+    sizes = raw.groupBy(F.coalesce(expand_year(parse_int("an"), 2000), F.lit(0)).alias("an"),
+                        F.col("dep")).count()
+    curated_io.write_curated(curate(raw, century=2000), out, key_counts=sizes)
     return curated_io.read_curated(spark, out)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.runtime import bounded_broadcast
 from roadlens.schema import CURATED_COLUMNS, CURATED_PARTITION_KEYS, CURATED_SCHEMA
 
 # Rows per output file; bounds file size whatever the partition's row count.
@@ -12,17 +13,35 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
-                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE,
+                  key_counts: DataFrame | None = None) -> None:
     """Replace the curated folder at ``uri`` with ``df``, partitioned by ``by`` (year, department).
 
-    A ``rebalance`` on the partition keys lets AQE split a hot department over several tasks and
-    merge small ones, instead of one task per (year, department) that a plain repartition gives.
-    Starting from the session's parallelism keeps every core writing when the data is small and
-    the folder has many (year, department) directories.
+    Files are sized from row counts per key: a key with ``c`` rows gets ``ceil(c / m)`` files, rows
+    are spread over them by a hash of the row, and each (key, file) group goes to one task; the
+    number of tasks follows the row count. A hot department is thus written by many tasks, a
+    small one as a single file, and every core writes.
+    ``key_counts`` (columns ``by`` and ``count``) may be given when it is cheaper to get than from
+    ``df``; an approximate count only changes file sizes, never the rows written.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    (df.select(*CURATED_COLUMNS)
-       .hint("rebalance", n, *by)
+    by = list(by)
+    if key_counts is None:
+        key_counts = df.groupBy(*by).count()
+    files = key_counts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in by],
+        F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(max_records_per_file))).cast("int").alias("_files"))
+    files = bounded_broadcast(files)
+    rows = key_counts.agg(F.sum("count")).first()[0] or 0
+    cond = None
+    for k in by:
+        c = df[k].eqNullSafe(files[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    salted = df.join(files, cond, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in CURATED_COLUMNS]), F.coalesce("_files", F.lit(1))))
+    # Tasks follow the row count (about one file's worth each); a task may write several small files.
+    n = max(df.sparkSession.sparkContext.defaultParallelism, -(-int(rows) // max_records_per_file))
+    (salted.repartition(n, *[F.col(k) for k in by], F.col("_salt"))
+       .select(*CURATED_COLUMNS)
        .write.mode("overwrite")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*by)
