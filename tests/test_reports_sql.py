@@ -11,10 +11,9 @@ from roadlens.plans import pipeline, reports
 
 from compare import assert_same_rows
 
-# Exact-text statements; approximate reports are checked against their error bounds elsewhere.
-APPROXIMATE = {"approx_distinct_accident_ids"}
+# Approximate reports have no statement; they are checked against their error bounds elsewhere.
 JOBS = {n: getattr(reports, n, None) or getattr(pipeline, n, None) for n in reference_sql_names()}
-JOBS = {n: f for n, f in JOBS.items() if f is not None and n not in APPROXIMATE}
+JOBS = {n: f for n, f in JOBS.items() if f is not None}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
