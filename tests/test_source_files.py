@@ -136,3 +136,46 @@ def test_read_source_files_decodes_latin1_and_numbers_lines(spark, scratch_dir):
                    ("caracteristique-2019-000.csv", 3, '2;"x;y";2A')]
     rows = {r.Num_Acc: (r.adr, r.dep) for r in align_by_name(parsed_lines(lines)).collect()}
     assert rows == {"1": ("allée", "75"), "2": ("x;y", "2A"), "3": (None, "01")}
+
+
+def test_row_ordinal_across_many_blocks(spark, sf_medium, expected):
+    from roadlens.sources.source_files import with_ordinal
+
+    good, _, _ = expected
+    rows = pipeline.cleaned_sources(spark, sf_medium)
+    got = {(r.file_name, r.line_no): r._ordinal for r in with_ordinal(rows, block=7).collect()}
+    ordered = sorted(((f, n) for f, n, *_ in good), key=lambda k: (k[0].encode(), k[1]))
+    assert got == {k: i for i, k in enumerate(ordered)}
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf_medium):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        runs = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            runs.append((
+                sorted(tuple(r) for r in pipeline.union_by_name_columns(spark, sf_medium).collect()),
+                sorted(tuple(r) for r in pipeline.drop_row_at(spark, sf_medium, 1000).collect()),
+            ))
+        assert runs[0] == runs[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_read_source_files_numbers_lines_across_splits(spark, scratch_dir):
+    from roadlens.sources.source_files import read_source_files
+
+    # A file made up for the test, long enough to be cut into many small splits.
+    path = os.path.join(scratch_dir, "caracteristique-2010-000.csv")
+    lines = ["Num_Acc;adr"] + [f"{i};rue {i}" for i in range(1, 3001)]
+    with open(path, "wb") as f:
+        f.write(("\n".join(lines) + "\n").encode("latin-1"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        got = sorted((r.line_no, r.line) for r in read_source_files(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
