@@ -81,10 +81,11 @@ def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_row_at(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
     """Remove the row at ``position`` (default: the middle row) and write the remaining table."""
-    rows = cleaned_sources(spark, tables_dir).persist()
+    parsed = source_files.parsed_lines(source_lines(spark, tables_dir))
+    rows = source_files.align_by_name(parsed, first_field="first_field").persist()
     if position is None:
         position = rows.count() // 2
-    removed, remaining = source_files.drop_row_at(rows, position)
+    removed, remaining = source_files.drop_row_at(rows, position, "first_field")
     remaining.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'drop_row_at')}/remaining")
     return removed
 

@@ -56,17 +56,21 @@ def _raw_field(fields, pos) -> F.Column:
     return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
 
 
-def align_by_name(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
+def align_by_name(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS,
+                  first_field: str | None = None) -> DataFrame:
     """Well-formed lines as the canonical columns, found by header name (case-sensitive).
 
     A column absent from a file is null; an empty field is null; other text is kept exactly.
-    Fields are picked first and unquoted in a second projection, which keeps each generated
-    expression small enough for the JIT to compile.
+    With ``first_field``, the line's first field by position, unquoted (empty stays empty), is
+    kept under that name too. Fields are picked first and unquoted in a second projection, which
+    keeps each generated expression small enough for the JIT to compile.
     """
     good = parsed.where("well_formed")
+    extra = [F.col("fields")[0].alias(first_field)] if first_field else []
     picked = good.select(*[_raw_field(F.col("fields"), F.array_position("header", c)).alias(c) for c in columns],
-                         "file_name", "line_no")
-    return picked.select(*[_value_or_null(F.col(c)).alias(c) for c in columns], "file_name", "line_no")
+                         "file_name", "line_no", *extra)
+    keep = [unquote_csv(F.col(first_field)).alias(first_field)] if first_field else []
+    return picked.select(*[_value_or_null(F.col(c)).alias(c) for c in columns], "file_name", "line_no", *keep)
 
 
 def align_by_position(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
@@ -132,11 +136,12 @@ def with_ordinal(rows: DataFrame, order: Sequence[str] = ("file_name", "line_no"
     return numbered.withColumn("_ordinal", F.col("_start") + within).drop("_block", "_start")
 
 
-def drop_row_at(rows: DataFrame, position: int, first_field: str = "Num_Acc") -> tuple[DataFrame, DataFrame]:
+def drop_row_at(rows: DataFrame, position: int, first_field: str = "first_field") -> tuple[DataFrame, DataFrame]:
     """Split off the row at 0-based ``position`` in (file_name, line_no) order.
 
-    Returns ``(removed, remaining)``: ``removed`` has file_name, line_no and first_field (no row
-    when the position is past the end); ``remaining`` is every other row.
+    Returns ``(removed, remaining)``: ``removed`` has file_name, line_no and the ``first_field``
+    column as ``first_field`` (no row when the position is past the end); ``remaining`` is every
+    other row, without that column.
     """
     if position < 0:
         raise ValueError("position must be non-negative")
@@ -144,6 +149,8 @@ def drop_row_at(rows: DataFrame, position: int, first_field: str = "Num_Acc") ->
     removed = numbered.where(F.col("_ordinal") == F.lit(position)).select(
         "file_name", "line_no", F.col(first_field).alias("first_field"))
     remaining = numbered.where(F.col("_ordinal") != F.lit(position)).drop("_ordinal")
+    if first_field not in CANONICAL_COLUMNS:
+        remaining = remaining.drop(first_field)
     return removed, remaining
 
 

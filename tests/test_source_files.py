@@ -101,8 +101,8 @@ def test_drop_row_at_middle_and_past_end(spark, sf_medium, expected):
     ordered = sorted(good, key=lambda g: (g[0].encode(), g[1]))
     p = len(ordered) // 2
     got = pipeline.drop_row_at(spark, sf_medium, p).collect()
-    f, n, row, _, _ = ordered[p]
-    assert [(r.file_name, r.line_no, r.first_field) for r in got] == [(f, n, row["Num_Acc"])]
+    f, n, row, fields, _ = ordered[p]
+    assert [(r.file_name, r.line_no, r.first_field) for r in got] == [(f, n, fields[0])]
     assert pipeline.drop_row_at(spark, sf_medium, len(ordered)).count() == 0
 
 
