@@ -162,3 +162,17 @@ def test_landing_twice_replaces(spark, sf_small, scratch_dir):
 def test_export_reports_counts(spark, sf_small):
     docs = pipeline.export_search_documents(spark, sf_small)
     assert docs.count() == docs.select("doc_id").distinct().count()
+
+
+def test_latest_raw_version_keeps_a_row_of_the_last_file(spark, sf_medium):
+    import re
+
+    raw = pd.read_parquet(os.path.join(sf_medium, "raw_accidents.parquet"))
+    raw["seq"] = raw.batch_file.map(lambda f: int(re.search(r"part-([0-9]+)", f).group(1)))
+    last = raw.groupby("Num_Acc").seq.max().to_dict()
+    rows = {tuple(None if pd.isna(v) else v for v in r) for r in raw.drop(columns="seq").itertuples(index=False)}
+    got = reports.latest_raw_version(spark, sf_medium).collect()
+    assert len(got) == len(last)
+    for r in got:
+        assert int(re.search(r"part-([0-9]+)", r.batch_file).group(1)) == last[r.Num_Acc]
+        assert tuple(r[c] for c in raw.columns if c != "seq") in rows

@@ -179,3 +179,28 @@ def test_read_source_files_numbers_lines_across_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_ingest_from_source_files_applies_landing_rules(spark, sf_medium, expected):
+    import re
+
+    good, _, _ = expected
+
+    def year_text(v):
+        try:
+            return str(int(float(v)))
+        except (TypeError, ValueError):
+            return "0"
+
+    def pad(v):
+        return v if len(v) >= 4 else v.rjust(4, "0")
+
+    want = []
+    for _, _, row, _, _ in good:
+        r = dict(row)
+        r["an"] = year_text(r["an"])
+        r["hrmn"] = "0000" if r["hrmn"] is None else pad(re.sub("[^0-9]", "", r["hrmn"]))
+        r["com"] = "0000" if r["com"] is None else pad(r["com"])
+        want.append(tuple(r[c] for c in CANONICAL_COLUMNS) + (int(r["an"]),))
+    got = [tuple(r) for r in pipeline.ingest_from_source_files(spark, sf_medium).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
