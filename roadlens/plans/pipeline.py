@@ -221,7 +221,9 @@ def curate(raw: DataFrame, century: int | None = 2000) -> DataFrame:
         F.col("dep"), F.col("year"))
     filled = impute.impute_all(typed).withColumn("hour", hour_of_day("hrmn"))
     filled = filled.withColumn("hrmn", F.lpad(F.regexp_replace("hrmn", "[^0-9]", ""), 4, "0"))
-    model = features.fit_one_hot(filled, CATEGORICAL_CODES)
+    # Imputation never touches the five codes, so the encoders are fitted on a scan of just those
+    # columns rather than on the imputed rows.
+    model = features.fit_one_hot(typed.select(*CATEGORICAL_CODES), CATEGORICAL_CODES)
     return features.apply_one_hot(model, filled, CATEGORICAL_CODES).select(*CURATED_COLUMNS)
 
 
