@@ -231,32 +231,39 @@ def curate_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate the raw table and write it partitioned by year and department; read it back."""
     out = f"{new_run_dir(spark, 'curate')}/curated"
     raw = read_raw_clean(spark, tables_dir)
-    # Rows per (year, department) for file sizing, from two raw columns; rows whose department
-    # curation fills count under null here, which only shifts file sizes.
-    sizes = raw.groupBy(F.coalesce(expand_year(parse_int("an"), 2000), F.lit(0)).alias("an"),
-                        F.col("dep")).count()
-    curated_io.write_curated(curate(raw, century=2000), out, key_counts=sizes)
+    curated_io.write_curated(curate(raw, century=2000), out, key_counts=raw_key_counts(raw, 2000))
     return curated_io.read_curated(spark, out)
 
 
+def raw_key_counts(raw: DataFrame, century: int | None = 2000) -> DataFrame:
+    """Rows per curated (year, department) estimated from two raw columns, for file sizing.
+
+    Rows whose department curation fills count under null here, which only shifts file sizes.
+    """
+    an = F.coalesce(expand_year(parse_int("an"), century), F.lit(0))
+    return raw.groupBy(an.alias("an"), F.col("dep")).count()
+
+
 def publish_curated(spark: SparkSession, curated: DataFrame, schema_name: str = "accidents_db",
-                    table: str = "accidents") -> str:
+                    table: str = "accidents", key_counts: DataFrame | None = None) -> str:
     """Write curated rows partitioned by (an, dep) and register them as an external SQL table."""
     run = new_run_dir(spark, "register")
-    curated_io.write_curated(curated, f"{run}/curated")
+    curated_io.write_curated(curated, f"{run}/curated", key_counts=key_counts)
     return catalog.register_external_table(spark, schema_name, table, f"{run}/curated",
                                            schema_location=f"{run}/warehouse/{schema_name}.db")
 
 
 def register_curated_table(spark: SparkSession, tables_dir: str, schema_name: str = "accidents_db",
                            table: str = "accidents") -> DataFrame:
-    qualified = publish_curated(spark, read_curated_table(spark, tables_dir), schema_name, table)
+    cur = read_curated_table(spark, tables_dir)
+    qualified = publish_curated(spark, cur, schema_name, table, curated_io.key_counts(cur))
     return spark.sql(f"SELECT an, dep, count(*) AS n FROM {qualified} GROUP BY an, dep")
 
 
 def curated_row_count(spark: SparkSession, tables_dir: str, schema_name: str = "accidents_db",
                       table: str = "accidents") -> DataFrame:
-    qualified = publish_curated(spark, read_curated_table(spark, tables_dir), schema_name, table)
+    cur = read_curated_table(spark, tables_dir)
+    qualified = publish_curated(spark, cur, schema_name, table, curated_io.key_counts(cur))
     return spark.sql(f"SELECT count(*) AS n FROM {qualified}")
 
 
@@ -279,8 +286,9 @@ def full_accident_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = ingest.IngestPaths(f"{run}/landing")
     ingest.run_ingest(topics.read_topic_stream(spark, f"{run}/topic"), paths)
     raw = ingest.read_landed(spark, paths.raw)
-    curated_rows = curate(clean_null_tokens(raw))
-    qualified = publish_curated(spark, curated_rows, "accidents_refresh", "accidents")
+    raw = clean_null_tokens(raw)
+    qualified = publish_curated(spark, curate(raw), "accidents_refresh", "accidents",
+                                key_counts=raw_key_counts(raw))
     docs = f"{run}/search"
     stats = search.write_bulk_files(spark.table(qualified), docs)
     counts = [

@@ -17,16 +17,22 @@ def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
                   key_counts: DataFrame | None = None) -> None:
     """Replace the curated folder at ``uri`` with ``df``, partitioned by ``by`` (year, department).
 
-    Files are sized from row counts per key: a key with ``c`` rows gets ``ceil(c / m)`` files, rows
-    are spread over them by a hash of the row, and each (key, file) group goes to one task; the
-    number of tasks follows the row count. A hot department is thus written by many tasks, a
-    small one as a single file, and every core writes.
-    ``key_counts`` (columns ``by`` and ``count``) may be given when it is cheaper to get than from
-    ``df``; an approximate count only changes file sizes, never the rows written.
+    With ``key_counts`` (columns ``by`` and ``count``, cheap to get from the input's columns),
+    files are sized from them: a key with ``c`` rows gets ``ceil(c / m)`` files, rows are spread
+    over those by a hash of the row, each (key, file) group goes to one task, and the number of
+    tasks follows the row count. A hot department is written by many tasks, a small one as a
+    single file. An approximate count only changes file sizes, never the rows written.
+
+    Without counts, a ``REBALANCE`` on the keys lets AQE split a hot department and merge small
+    ones, with no extra pass over ``df``.
     """
     by = list(by)
     if key_counts is None:
-        key_counts = df.groupBy(*by).count()
+        n = df.sparkSession.sparkContext.defaultParallelism
+        (df.select(*CURATED_COLUMNS).hint("rebalance", n, *by)
+           .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+           .partitionBy(*by).parquet(uri))
+        return
     files = key_counts.select(
         *[F.col(k).alias(f"_k_{k}") for k in by],
         F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(max_records_per_file))).cast("int").alias("_files"))
@@ -48,6 +54,11 @@ def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
        .parquet(uri))
 
 
+def key_counts(df: DataFrame, by=CURATED_PARTITION_KEYS) -> DataFrame:
+    """Rows per partition key; on a table read this scans only the key columns."""
+    return df.groupBy(*by).count()
+
+
 def read_curated(spark: SparkSession, uri: str) -> DataFrame:
     """Read a curated folder with the fixed schema, so `dep` stays text (`01` never becomes 1)."""
     return spark.read.schema(CURATED_SCHEMA).parquet(uri).select(*CURATED_COLUMNS)
