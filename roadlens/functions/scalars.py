@@ -80,15 +80,15 @@ def hour_of_day(hrmn) -> Column:
     hrmn = _col(hrmn)
     digits = F.regexp_replace(hrmn, "[^0-9]", "")
     hhmm = F.when(F.length(digits) >= 4, F.substring(digits, 1, 4)).otherwise(F.lpad(digits, 4, "0"))
-    hh = F.substring(hhmm, 1, 2).cast("int")
-    mm = F.substring(hhmm, 3, 2).cast("int")
+    hh = F.substring(hhmm, 1, 2).try_cast("int")
+    mm = F.substring(hhmm, 3, 2).try_cast("int")
     return F.when(hrmn.isNotNull() & (hh <= 23) & (mm <= 59), hh)
 
 
 def hour_prefix(hrmn) -> Column:
     """Profiling variant of the hour: the first two characters read as an integer when all digits."""
     head = F.substring(_col(hrmn), 1, 2)
-    return F.when(head.rlike("^[0-9]+$"), head.cast("int"))
+    return F.when(head.rlike("^[0-9]+$"), head.try_cast("int"))
 
 
 def accident_timestamp(an, mois, jour, hrmn) -> Column:
@@ -99,8 +99,8 @@ def accident_timestamp(an, mois, jour, hrmn) -> Column:
     """
     hrmn = _col(hrmn)
     ok = hrmn.rlike("^[0-9]{4}$") & (_col(an) >= 1)
-    hh = F.substring(hrmn, 1, 2).cast("int")
-    mm = F.substring(hrmn, 3, 2).cast("int")
+    hh = F.substring(hrmn, 1, 2).try_cast("int")
+    mm = F.substring(hrmn, 3, 2).try_cast("int")
     ts = F.try_make_timestamp_ntz(
         years=_col(an), months=_col(mois), days=_col(jour), hours=hh, mins=mm, secs=F.lit(0))
     return F.when(ok & (hh <= 23) & (mm <= 59), ts)

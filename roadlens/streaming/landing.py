@@ -63,4 +63,4 @@ def undecodable(messages: DataFrame) -> DataFrame:
 
 def message_year(an_text: str | F.Column = "an") -> F.Column:
     """The accident year from a message's landing text of ``an``: truncated toward zero, else 0."""
-    return normalize_year(an_text).cast("int")
+    return F.coalesce(normalize_year(an_text).try_cast("int"), F.lit(0))
