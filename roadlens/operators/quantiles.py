@@ -5,11 +5,11 @@ continuous column over a very large table does not fit one task. Instead, two pa
 
 1. one aggregate per column gives its count (and any other summary asked for) and approximate
    quantiles just below and just above every target rank (``percentile_approx`` guarantees a
-   rank error of at most ``n / accuracy``; a column of at most ``accuracy`` values is searched
-   whole);
+   rank error of at most ``n / accuracy``; a column of at most ``2 accuracy`` values is
+   searched whole);
 2. one aggregate per (column, target, value) keeps only the values between the bounds, with every
    value below the lower bound folded into a single group, so the group count stays near
-   ``6 n / accuracy``; running totals over those groups give each value's ranks.
+   ``12 n / accuracy``; running totals over those groups give each value's ranks.
 
 Ranks follow the closest-ranks interpolation rule: for probability ``p`` over ``n`` values the
 position is ``h = p (n - 1)`` (0-based) and the quantile is ``v[k] + (h - k) (v[k+1] - v[k])``
@@ -47,7 +47,10 @@ def summarize(df: DataFrame, columns: Sequence[str], probabilities: Sequence[flo
     """One row per column that has values: ``column_name``, ``n``, the ``extra`` aggregates of
     the values, and ``q0, q1, ...``, the exact quantiles at ``probabilities``."""
     values = long_values(df, columns)
-    margin = 3.0 / accuracy
+    # The approximate value at fraction f lies within n / accuracy ranks of f n; a margin of
+    # 5 / accuracy then leaves at least 4 n / accuracy >= 8 ranks of slack on each side once
+    # n > 2 accuracy, enough to cover that error and the rounding of ranks.
+    margin = 5.0 / accuracy
     fractions = []
     for p in probabilities:
         fractions += [max(0.0, p - margin), min(1.0, p + margin)]
@@ -55,7 +58,7 @@ def summarize(df: DataFrame, columns: Sequence[str], probabilities: Sequence[flo
         F.count(F.lit(1)).alias("n"),
         *(extra(F.col("x")) if extra else []),
         F.percentile_approx("x", F.array(*[F.lit(f) for f in fractions]), accuracy).alias("_b"))
-    small = F.col("n") <= F.lit(accuracy)
+    small = F.col("n") <= F.lit(2 * accuracy)
     targets = first.select("column_name", "n", F.explode(F.array(*[
         F.struct(F.lit(j).alias("j"), F.lit(float(p)).alias("p"),
                  F.when(small, F.lit(_BELOW)).otherwise(F.col("_b")[2 * j]).alias("lo"),

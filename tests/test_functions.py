@@ -154,3 +154,20 @@ def test_stringify_and_global_mean(spark):
     assert [f.dataType.simpleString() for f in stringify_columns(df).schema] == ["string"] * 3
     r = global_mean(df, ["a", "b", "c"]).first()
     assert (r.a, r.b, r.c) == (2.0, 2.5, None)
+
+
+def test_exact_quantiles_near_the_search_threshold(spark):
+    import random
+
+    import numpy as np
+
+    from roadlens.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(7)
+    for n in (1900, 2100, 2600):
+        # Values made up for the test: continuous with some ties.
+        vals = [round(rnd.gauss(0, 1), 3) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in vals], "x double")
+        got = {r.p: r.q for r in exact_quantiles(df, ["x"], [0.01, 0.25, 0.5, 0.9, 0.99], accuracy=1000).collect()}
+        for p, q in got.items():
+            assert abs(q - float(np.quantile(vals, p))) < 1e-9, (n, p)
