@@ -10,7 +10,7 @@ import re
 import pandas as pd
 import pytest
 
-from roadlens.plans import pipeline
+from roadlens.plans import jobs
 from roadlens.schema import CANONICAL_COLUMNS
 
 
@@ -78,26 +78,26 @@ def test_decode_messages_keeps_number_text(spark, sf_medium, topic):
         if obj is not None:
             want[(int(p), int(o))] = tuple(_text(obj.get(c), False) for c in CANONICAL_COLUMNS)
     got = {(r.msg_partition, r.msg_offset): tuple(r[c] for c in CANONICAL_COLUMNS)
-           for r in pipeline.decode_messages(spark, sf_medium).collect()}
+           for r in jobs.decode_messages(spark, sf_medium).collect()}
     assert got == want
 
 
 def test_stream_ingest_and_quarantine_partition_the_topic(spark, sf_medium, topic):
     landed = [_landed(o) for o in map(_decode, topic.value) if o is not None]
     want = sorted((tuple(r[c] for c in (*CANONICAL_COLUMNS, "year")) for r in landed), key=repr)
-    got = sorted((tuple(r) for r in pipeline.ingest_accident_stream(spark, sf_medium).collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.ingest_accident_stream(spark, sf_medium).collect()), key=repr)
     assert got == want
     bad = sorted((int(p), int(o)) for p, o, v in zip(topic.msg_partition, topic.msg_offset, topic.value)
                  if _decode(v) is None)
     got_bad = sorted((r.msg_partition, r.msg_offset)
-                     for r in pipeline.ingest_quarantine(spark, sf_medium).collect())
+                     for r in jobs.ingest_quarantine(spark, sf_medium).collect())
     assert got_bad == bad
 
 
 def test_batch_landing_counts_per_year(spark, sf_medium, topic):
     years = pd.Series([_landed(o)["year"] for o in map(_decode, topic.value) if o is not None])
     want = years.value_counts().to_dict()
-    got = {r.year: r.rows for r in pipeline.land_raw_by_year(spark, sf_medium).collect()}
+    got = {r.year: r.rows for r in jobs.land_raw_by_year(spark, sf_medium).collect()}
     assert got == want
 
 
@@ -105,7 +105,7 @@ def test_stream_department_year_counts(spark, sf_medium, topic):
     rows = [_landed(o) for o in map(_decode, topic.value) if o is not None]
     want = pd.DataFrame(rows).groupby(["dep", "year"], dropna=False).size().to_dict()
     want = {(None if isinstance(d, float) else d, y): n for (d, y), n in want.items()}
-    got = {(r.dep, r.year): r.n for r in pipeline.stream_department_year_counts(spark, sf_medium).collect()}
+    got = {(r.dep, r.year): r.n for r in jobs.stream_department_year_counts(spark, sf_medium).collect()}
     assert got == want
 
 
@@ -125,7 +125,7 @@ def test_stream_late_messages(spark, sf_medium, topic):
             seen = y if seen is None else max(seen, y)
         want[int(p)] = (decoded, late, lag)
     got = {r.msg_partition: (r.decoded, r.late, r.max_lag)
-           for r in pipeline.stream_late_messages(spark, sf_medium).collect()}
+           for r in jobs.stream_late_messages(spark, sf_medium).collect()}
     assert got == want
 
 
@@ -142,7 +142,7 @@ def test_stream_latest_by_id(spark, sf_medium, topic):
         if key not in best or rank > best[key][0]:
             best[key] = (rank, v)
     got = {r.Num_Acc: ((pd.Timestamp(r.msg_ts), r.msg_partition, r.msg_offset), r.value)
-           for r in pipeline.stream_latest_by_id(spark, sf_medium).collect()}
+           for r in jobs.stream_latest_by_id(spark, sf_medium).collect()}
     assert set(got) == set(best)
     for k, (rank, v) in best.items():
         assert got[k][1] == v
@@ -166,7 +166,7 @@ def test_message_audit(spark, sf_medium, topic):
         if v is not None:
             seen.add(v)
     got = {r.msg_partition: [r.messages, r.null_values, r.malformed, r.decoded, r.repeats]
-           for r in pipeline.message_audit(spark, sf_medium).collect()}
+           for r in jobs.message_audit(spark, sf_medium).collect()}
     assert got == want
 
 

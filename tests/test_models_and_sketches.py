@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from roadlens.plans import pipeline, reports
+from roadlens.plans import jobs, reports
 
 
 def _q(tables_dir: str, sql: str):
@@ -35,7 +35,7 @@ def _weighted_f1(pairs):
 
 @pytest.fixture(scope="module")
 def severity_predictions(spark, sf_medium):
-    return [(r.grav, r.prediction) for r in pipeline.classify_severity(spark, sf_medium).collect()]
+    return [(r.grav, r.prediction) for r in jobs.classify_severity(spark, sf_medium).collect()]
 
 
 def test_severity_beats_majority(spark, sf_medium, severity_predictions):
@@ -49,7 +49,7 @@ def test_severity_beats_majority(spark, sf_medium, severity_predictions):
 
 
 def test_lighting_beats_majority(spark, sf_medium):
-    pred = [(r.lum, r.prediction) for r in pipeline.classify_lighting(spark, sf_medium).collect()]
+    pred = [(r.lum, r.prediction) for r in jobs.classify_lighting(spark, sf_medium).collect()]
     train = _q(sf_medium, """SELECT lum FROM curated_accidents WHERE lum IS NOT NULL
                              AND right(Num_Acc, 1) NOT IN ('0', '1')""")
     major = Counter(x for (x,) in train).most_common(1)[0][0]
@@ -58,7 +58,7 @@ def test_lighting_beats_majority(spark, sf_medium):
 
 
 def test_classification_metrics_laws(spark, sf_medium):
-    rows = pipeline.classification_metrics(spark, sf_medium).collect()
+    rows = jobs.classification_metrics(spark, sf_medium).collect()
     assert [r.grav for r in sorted(rows, key=lambda r: r.grav)] == [1, 2, 3, 4]
     n = sum(r.support for r in rows)
     assert n == sum(r.predicted for r in rows)
@@ -66,7 +66,7 @@ def test_classification_metrics_laws(spark, sf_medium):
 
 
 def test_feature_importance_laws(spark, sf_medium):
-    rows = pipeline.feature_importance(spark, sf_medium).collect()
+    rows = jobs.feature_importance(spark, sf_medium).collect()
     assert sorted(r.feature for r in rows) == sorted(["lat", "long", "hour", "atm", "dep"])
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-6
     assert all(r.importance >= 0 for r in rows)
@@ -74,7 +74,7 @@ def test_feature_importance_laws(spark, sf_medium):
 
 
 def test_tune_classifier_chooses_one(spark, sf_small):
-    rows = pipeline.tune_classifier(spark, sf_small).collect()
+    rows = jobs.tune_classifier(spark, sf_small).collect()
     assert len(rows) == 4 and sum(r.chosen for r in rows) == 1
     best = max(r.score for r in rows)
     assert [r for r in rows if r.chosen][0].score == best

@@ -7,12 +7,12 @@ import os
 import pytest
 
 from roadlens.plans import reference_sql, reference_sql_names
-from roadlens.plans import pipeline, reports
+from roadlens.plans import jobs, reports
 
 from compare import assert_same_rows
 
 # Approximate reports have no statement; they are checked against their error bounds elsewhere.
-JOBS = {n: getattr(reports, n, None) or getattr(pipeline, n, None) for n in reference_sql_names()}
+JOBS = {n: getattr(reports, n, None) or getattr(jobs, n, None) for n in reference_sql_names()}
 JOBS = {n: f for n, f in JOBS.items() if f is not None}
 
 

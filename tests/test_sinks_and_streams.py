@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from roadlens.operators import search
-from roadlens.plans import pipeline, reports
+from roadlens.plans import jobs, reports
 from roadlens.schema import CATEGORICAL_CODES, MESSAGE_SCHEMA
 from roadlens.sources import catalog, curated as curated_io
 from roadlens.streaming import ingest, reports as stream_reports
@@ -97,7 +97,7 @@ def test_running_counts_survive_restart(spark, sf_small, scratch_dir):
 
 def test_curation_invariants(spark, sf_small):
     raw = spark.read.parquet(os.path.join(sf_small, "raw_accidents.parquet"))
-    cur = pipeline.curate_accidents(spark, sf_small)
+    cur = jobs.curate_accidents(spark, sf_small)
     assert cur.count() == raw.count()
     assert sorted(r.Num_Acc for r in cur.select("Num_Acc").collect()) == sorted(
         r.Num_Acc for r in raw.select("Num_Acc").collect())
@@ -150,17 +150,17 @@ def test_combined_imputation_equals_the_separate_steps(spark, sf_medium):
 def test_landing_twice_replaces(spark, sf_small, scratch_dir):
     from roadlens.streaming import landing
 
-    msgs = pipeline.messages(spark, sf_small)
+    msgs = jobs.messages(spark, sf_small)
     out = os.path.join(scratch_dir, "raw")
-    pipeline.land_raw(landing.land_messages(msgs), out)
+    jobs.land_raw(landing.land_messages(msgs), out)
     first = {r.year: r["count"] for r in spark.read.parquet(out).groupBy("year").count().collect()}
-    pipeline.land_raw(landing.land_messages(msgs), out)
+    jobs.land_raw(landing.land_messages(msgs), out)
     again = {r.year: r["count"] for r in spark.read.parquet(out).groupBy("year").count().collect()}
     assert first == again and sum(first.values()) == landing.land_messages(msgs).count()
 
 
 def test_export_reports_counts(spark, sf_small):
-    docs = pipeline.export_search_documents(spark, sf_small)
+    docs = jobs.export_search_documents(spark, sf_small)
     assert docs.count() == docs.select("doc_id").distinct().count()
 
 

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from roadlens.plans import pipeline
+from roadlens.plans import jobs
 from roadlens.schema import CANONICAL_COLUMNS
 
 
@@ -43,7 +43,7 @@ def expected(sf_medium):
 
 def test_prepare_sources_matches_csv_module(spark, sf_medium, expected):
     good, _, _ = expected
-    got = pipeline.prepare_sources(spark, sf_medium).collect()
+    got = jobs.prepare_sources(spark, sf_medium).collect()
     assert len(got) == len(good)
     want = {(f, n): row for f, n, row, _, _ in good}
     for r in got:
@@ -53,7 +53,7 @@ def test_prepare_sources_matches_csv_module(spark, sf_medium, expected):
 
 def test_quarantine_matches_csv_module(spark, sf_medium, expected):
     _, bad, _ = expected
-    got = pipeline.quarantine_malformed_lines(spark, sf_medium).collect()
+    got = jobs.quarantine_malformed_lines(spark, sf_medium).collect()
     assert sorted(tuple(r) for r in got) == sorted(bad)
 
 
@@ -65,7 +65,7 @@ def test_every_data_line_is_cleaned_or_quarantined(spark, sf_medium, expected):
 def test_dialects(spark, sf_medium, expected):
     _, _, dialects = expected
     got = {r.file_name: (r.separator, list(r.header), r.data_lines)
-           for r in pipeline.detect_file_dialects(spark, sf_medium).collect()}
+           for r in jobs.detect_file_dialects(spark, sf_medium).collect()}
     assert got == {k: (s, h, n) for k, (s, h, n) in dialects.items()}
 
 
@@ -82,7 +82,7 @@ def test_union_by_name_columns(spark, sf_medium, expected):
             files[h] = files.get(h, 0) + 1
             rows[h] = rows.get(h, 0) + per_file_good.get(name, 0)
     got = {r.column_name: (r.position, r.n_files, r.data_rows)
-           for r in pipeline.union_by_name_columns(spark, sf_medium).collect()}
+           for r in jobs.union_by_name_columns(spark, sf_medium).collect()}
     assert got == {h: (i + 1, files[h], rows[h]) for i, h in enumerate(order)}
 
 
@@ -92,7 +92,7 @@ def test_conform_columns_by_position(spark, sf_medium, expected):
         (f, n, tuple(None if v == "" else v for v in fields[:16]))
         for f, n, _, fields, header in good if len(header) > 16)
     got = sorted((r.file_name, r.line_no, tuple(r[c] for c in CANONICAL_COLUMNS))
-                 for r in pipeline.conform_columns(spark, sf_medium).collect())
+                 for r in jobs.conform_columns(spark, sf_medium).collect())
     assert got == want
 
 
@@ -100,15 +100,15 @@ def test_drop_row_at_middle_and_past_end(spark, sf_medium, expected):
     good, _, _ = expected
     ordered = sorted(good, key=lambda g: (g[0].encode(), g[1]))
     p = len(ordered) // 2
-    got = pipeline.drop_row_at(spark, sf_medium, p).collect()
+    got = jobs.drop_row_at(spark, sf_medium, p).collect()
     f, n, row, fields, _ = ordered[p]
     assert [(r.file_name, r.line_no, r.first_field) for r in got] == [(f, n, fields[0])]
-    assert pipeline.drop_row_at(spark, sf_medium, len(ordered)).count() == 0
+    assert jobs.drop_row_at(spark, sf_medium, len(ordered)).count() == 0
 
 
 def test_csv_round_trip_keeps_values(spark, sf_medium):
-    cleaned = {(r.file_name, r.line_no): r for r in pipeline.cleaned_sources(spark, sf_medium).collect()}
-    back = pipeline.cleaned_csv_roundtrip(spark, sf_medium).collect()
+    cleaned = {(r.file_name, r.line_no): r for r in jobs.cleaned_sources(spark, sf_medium).collect()}
+    back = jobs.cleaned_csv_roundtrip(spark, sf_medium).collect()
     assert len(back) == len(cleaned)
     for r in back:
         src = cleaned[(r.file_name, r.line_no)]
@@ -142,7 +142,7 @@ def test_row_ordinal_across_many_blocks(spark, sf_medium, expected):
     from roadlens.sources.source_files import with_ordinal
 
     good, _, _ = expected
-    rows = pipeline.cleaned_sources(spark, sf_medium)
+    rows = jobs.cleaned_sources(spark, sf_medium)
     got = {(r.file_name, r.line_no): r._ordinal for r in with_ordinal(rows, block=7).collect()}
     ordered = sorted(((f, n) for f, n, *_ in good), key=lambda k: (k[0].encode(), k[1]))
     assert got == {k: i for i, k in enumerate(ordered)}
@@ -155,8 +155,8 @@ def test_results_do_not_depend_on_partition_count(spark, sf_medium):
         for n in ("1", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
             runs.append((
-                sorted(tuple(r) for r in pipeline.union_by_name_columns(spark, sf_medium).collect()),
-                sorted(tuple(r) for r in pipeline.drop_row_at(spark, sf_medium, 1000).collect()),
+                sorted(tuple(r) for r in jobs.union_by_name_columns(spark, sf_medium).collect()),
+                sorted(tuple(r) for r in jobs.drop_row_at(spark, sf_medium, 1000).collect()),
             ))
         assert runs[0] == runs[1]
     finally:
@@ -202,5 +202,5 @@ def test_ingest_from_source_files_applies_landing_rules(spark, sf_medium, expect
         r["hrmn"] = "0000" if r["hrmn"] is None else pad(re.sub("[^0-9]", "", r["hrmn"]))
         r["com"] = "0000" if r["com"] is None else pad(r["com"])
         want.append(tuple(r[c] for c in CANONICAL_COLUMNS) + (int(r["an"]),))
-    got = [tuple(r) for r in pipeline.ingest_from_source_files(spark, sf_medium).collect()]
+    got = [tuple(r) for r in jobs.ingest_from_source_files(spark, sf_medium).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
