@@ -80,3 +80,12 @@ def feature_vectors(df: DataFrame, numeric: Sequence[str] = ("lat", "long"), hou
     parts.append(F.coalesce(F.col(hour), F.lit(0)).cast("double"))
     parts += [F.col(f"{c}__i").cast("double") for c in indexed]
     return out.select("Num_Acc", F.array(*parts).alias("features"))
+
+
+def save_encoder(model: PipelineModel, uri: str) -> None:
+    """Keep fitted encodings so later data is encoded exactly the same way."""
+    model.write().overwrite().save(uri)
+
+
+def load_encoder(uri: str) -> PipelineModel:
+    return PipelineModel.load(uri)

@@ -312,7 +312,7 @@ def string_index_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame
 def encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = read_curated_table(spark, tables_dir).select("Num_Acc", *CATEGORICAL_CODES)
     encoded, model = features.encode_categoricals(cur, CATEGORICAL_CODES, "_vec")
-    model.write().overwrite().save(f"{new_run_dir(spark, 'encoders')}/model")
+    features.save_encoder(model, f"{new_run_dir(spark, 'encoders')}/model")
     return encoded.select("Num_Acc", *CATEGORICAL_CODES, *[f"{c}_vec" for c in CATEGORICAL_CODES])
 
 

@@ -171,3 +171,18 @@ def test_exact_quantiles_near_the_search_threshold(spark):
         got = {r.p: r.q for r in exact_quantiles(df, ["x"], [0.01, 0.25, 0.5, 0.9, 0.99], accuracy=1000).collect()}
         for p, q in got.items():
             assert abs(q - float(np.quantile(vals, p))) < 1e-9, (n, p)
+
+
+def test_saved_encoder_encodes_later_rows_the_same(spark, scratch_dir):
+    import os
+
+    # Codes made up for the test; the later batch holds an unseen code and a null.
+    first = spark.createDataFrame([("1",), ("1",), ("2",), ("10",)], "lum string")
+    later = spark.createDataFrame([("2",), ("10",), ("7",), (None,)], "lum string")
+    model = features.fit_one_hot(first, ["lum"])
+    path = os.path.join(scratch_dir, "encoder")
+    features.save_encoder(model, path)
+    again = features.load_encoder(path)
+    a = [list(r.lum_vec) for r in features.apply_one_hot(model, later, ["lum"], "_vec").collect()]
+    b = [list(r.lum_vec) for r in features.apply_one_hot(again, later, ["lum"], "_vec").collect()]
+    assert a == b == [[0.0, 0.0, 1.0], [0.0, 1.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
