@@ -176,3 +176,20 @@ def test_latest_raw_version_keeps_a_row_of_the_last_file(spark, sf_medium):
     for r in got:
         assert int(re.search(r"part-([0-9]+)", r.batch_file).group(1)) == last[r.Num_Acc]
         assert tuple(r[c] for c in raw.columns if c != "seq") in rows
+
+
+def test_latest_by_id_replay_gives_the_same_rows(spark, sf_small, scratch_dir):
+    from roadlens.runtime import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    out = os.path.join(scratch_dir, "latest")
+
+    def run(ck):
+        src = topics.read_topic_stream(spark, sf_small, file_filter="accident_messages.parquet")
+        stream_reports.start_latest_by_id(src, out, os.path.join(scratch_dir, ck), buckets=8).awaitTermination()
+        return sorted(tuple(r) for r in stream_reports.read_latest_by_id(spark, out).collect())
+
+    first = run("ck1")
+    # A second consumer replays the whole topic into the same table.
+    assert run("ck2") == first
+    assert len(first) == len({r[0] for r in first})
