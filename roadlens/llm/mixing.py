@@ -79,26 +79,33 @@ def fit_lengths(sizes: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
     return take
 
 
+def choose_lengths(size: np.ndarray, n: np.ndarray, budget: int) -> np.ndarray:
+    """How many of the ``n`` documents of each ``size`` to take for ``budget`` words; sizes descend.
+
+    Every length first gives the same share, by counting documents off in order of length; the knapsack then
+    fits what is left of the budget.
+    """
+    total = int((size * n).sum())
+    if 2 * budget > total:  # leaving few documents out fits more closely than picking many
+        return n - choose_lengths(size, n, total - budget)
+    take = np.diff(np.floor(np.cumsum(n) * (budget / total)), prepend=0).astype(np.int64)
+    over = int((size * take).sum()) - budget
+    for i in range(len(size) - 1, -1, -1):  # shortest first, give back what is above the budget
+        if over <= 0:
+            break
+        back = min(int(take[i]), -(-over // int(size[i])))
+        take[i] -= back
+        over -= back * int(size[i])
+    return take + fit_lengths(size, n - take, -over)
+
+
 def _plan_source(g: pd.DataFrame) -> pd.DataFrame:
     """Per length of one source: full passes over it and how many documents get one pass more."""
     g = g[g["size"] > 0].sort_values("size", ascending=False)
     size, n = g["size"].to_numpy(np.int64), g["n"].to_numpy(np.int64)
     total = int((size * n).sum())
-    if total == 0:
-        return pd.DataFrame({"source": g["source"], "size": size, "passes": n * 0, "extra": n * 0})
-    budget = int(round(float(g["target"].iloc[0])))
-    passes, rest = divmod(budget, total)
-    ends = np.cumsum(n) * (rest / total)
-    extra = np.diff(np.floor(ends), prepend=0).astype(np.int64)
-    extra = np.minimum(extra, n)
-    over = int((size * extra).sum()) - rest
-    for i in range(len(size) - 1, -1, -1):  # shortest first, give back what is above the budget
-        if over <= 0:
-            break
-        back = min(extra[i], -(-over // size[i]))
-        extra[i] -= back
-        over -= int(back * size[i])
-    extra += fit_lengths(size, n - extra, -over)
+    passes, rest = divmod(int(round(float(g["target"].iloc[0]))), total) if total else (0, 0)
+    extra = choose_lengths(size, n, rest) if rest else 0 * n
     return pd.DataFrame({"source": g["source"].to_numpy(), "size": size, "passes": passes, "extra": extra})
 
 

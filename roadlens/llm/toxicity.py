@@ -22,7 +22,7 @@ from roadlens.llm.words import lower_ascii, text_bytes, word_spans
 
 # Labelled documents read for the lexicon and for the logistic model, at most, of either label.
 FIT_DOCUMENTS = 5_000
-MOST_TERMS = 2_000
+MOST_TERMS = 500
 # Natural logarithm of how many times more often toxic documents must use a term.
 LEAST_WEIGHT = 3.0
 STEMS = (4, 5)
@@ -73,24 +73,27 @@ class Lexicon:
     def match(self, word: str) -> tuple[float, float]:
         """Weight of the term that ``word`` is or begins with, and of the best one an edit away."""
         exact, near = 0.0, 0.0
-        # The automaton's state after a trie path: edits between the path and each beginning of the word.
-        stack = [(self.root, tuple(range(len(word) + 1)), 0)]
-        fuzzy = len(word) >= FUZZY_LETTERS - 1
+        at: dict[str, int] = {}
+        for i, c in enumerate(word):
+            at[c] = at.get(c, 0) | 1 << i
+        whole, last = (2 << len(word)) - 1, 1 << len(word)
+        # The automaton's state after a trie path: bit i tells that the word's first i letters are matched,
+        # without an edit in the first number and with at most one in the second.
+        stack = [(self.root, 1, 3 if len(word) >= FUZZY_LETTERS - 1 else 0, 0)]
         while stack:
-            node, state, depth = stack.pop()
-            if state[-1] == 0:
-                exact = max(exact, node.get("word", 0.0))
-            elif state[-1] == 1 and depth >= FUZZY_LETTERS:
-                near = max(near, node.get("word", 0.0))
-            if depth <= len(word) and state[depth] == 0:
-                exact = max(exact, node.get("stem", 0.0))
+            node, same, edited, depth = stack.pop()
             for c, child in node.items():
-                if len(c) == 1:
-                    after = [state[0] + 1]
-                    for i, w in enumerate(word):
-                        after.append(min(after[i] + 1, state[i + 1] + 1, state[i] + (w != c)))
-                    if min(after) <= fuzzy:
-                        stack.append((child, tuple(after), depth + 1))
+                if len(c) > 1:
+                    if same and (c == "stem" or same & last):
+                        exact = max(exact, child)
+                    elif c == "word" and edited & last and depth >= FUZZY_LETTERS:
+                        near = max(near, child)
+                    continue
+                here = at.get(c, 0)
+                after = (same & here) << 1
+                loose = ((edited & here) << 1 | same | same << 1 | after << 1) & whole if edited else 0
+                if after or loose:
+                    stack.append((child, after, loose, depth + 1))
         return exact, 0.0 if exact else near
 
     def weight(self, word: bytes) -> tuple[float, float]:
@@ -184,7 +187,7 @@ def fit_lexicon(texts: DataFrame) -> dict[str, float]:
     counts = (once.select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("term"))
               .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     weight = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))
-    least = max(3, n.get(1, 0) // 200)
+    least = max(3, n.get(1, 0) // 50)
     rows = (counts.where((F.col("bad") >= least) & (F.length("term") >= 3) & (F.length("term") <= 100))
             .withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
             .orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "term").limit(MOST_TERMS).collect())
@@ -204,8 +207,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> list[float
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1); rows with a null label or text are not used.
 
-    Two thirds of the labelled documents give the lexicon, the others the logistic model, each at most
-    ``FIT_DOCUMENTS`` of either label. Without labels of both kinds every score is 0.
+    A lexicon learned on two thirds of the labelled documents is tried on the others, which gives the logistic
+    model; the final lexicon comes from all. Each part reads at most ``FIT_DOCUMENTS`` of either label. Without
+    labels of both kinds every score is 0.
     """
     third = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(3))
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), third.alias("third")).where("toxic is not null")
@@ -214,9 +218,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def read(part: DataFrame) -> DataFrame:
         return saved(texts.join(F.broadcast(_sample(part)), "doc_id"), "toxicity-fit")
 
-    terms = fit_lexicon(read(known.where("third < 2")))
-    checked = read(known.where("third = 2"))
-    rows = _with_features(checked, terms).join(checked.select("doc_id", "toxic"), "doc_id").select("toxic", *FEATURES).toArrow()
+    learned, checked = read(known.where("third < 2")), read(known.where("third = 2"))
+    terms = fit_lexicon(learned.union(checked))
+    rows = _with_features(checked, fit_lexicon(learned)).join(checked.select("doc_id", "toxic"), "doc_id").select("toxic", *FEATURES).toArrow()
     table = np.column_stack([rows.column(c).to_numpy().astype(float) for c in ["toxic", *FEATURES]]) if rows.num_rows else np.zeros((0, 6))
     if len(set(table[:, 0])) < 2:
         return ToxicityModel(terms, [0.0] * len(FEATURES) + [-30.0])
