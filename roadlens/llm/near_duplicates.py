@@ -178,7 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = saved(components(close, "a", "b"), "candidate-groups")
 
     meeting = block_pairs(groups, "component", "node", BLOCK_ROWS).select("task", "node")
-    similar = (texts.withColumnRenamed("doc_id", "node").join(meeting, "node")
+    # Members grow with the corpus, so they are joined by a shuffle at every size and never broadcast.
+    similar = (texts.withColumnRenamed("doc_id", "node").join(meeting.hint("merge"), "node")
                .repartition("task").sortWithinPartitions("task")
                .mapInArrow(_links(_similar_texts(shingle_words, percent)), "a long, b long").distinct())
     found = components(similar, "a", "b")

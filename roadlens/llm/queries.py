@@ -39,7 +39,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
     model = fitted_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return (toxicity.score_toxicity(docs, model)
+    return (toxicity.with_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted"))
 
 

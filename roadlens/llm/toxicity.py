@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from roadlens.llm.frames import saved
 from roadlens.llm.words import lower_ascii, text_bytes, word_spans
@@ -28,7 +29,7 @@ LEAST_WEIGHT = 3.0
 STEMS = (4, 5)
 FUZZY_LETTERS = 5
 WINDOW = 10
-FEATURES = ["abuse", "window", "quoted", "misspelled", "density"]
+FEATURES = ["_abuse", "_window", "_quoted", "_misspelled", "_density"]
 _LETTERS = r"[a-z\x{80}-\x{10FFFF}]+"
 _SLOTS = 1 << 20
 
@@ -39,7 +40,7 @@ class Lexicon:
     def __init__(self, terms: dict[str, float]):
         self.root: dict = {}
         self.cache: dict[bytes, tuple[float, float]] = {}
-        self.likely = np.zeros((3, _SLOTS), dtype=bool)
+        self.likely = np.zeros((4, _SLOTS), dtype=bool)
         for term, weight in terms.items():
             word, node = term.rstrip("*"), self.root
             for c in word:
@@ -48,27 +49,32 @@ class Lexicon:
             self._expect(word, term.endswith("*"))
 
     def _expect(self, word: str, stem: bool) -> None:
-        """Note the word ends by which a match can be told: one edit leaves the first or last two bytes alone."""
+        """Note the word ends by which a match can be told.
+
+        An edit after a term's third letter leaves its first three alone, any other its last three (of five letters, two).
+        """
         data = word.encode()
-        code = np.frombuffer((data + b"\0\0\0\0")[:4], np.uint32).astype(np.uint64)
         if stem:
-            self.likely[0, _slot(code)] = True
+            self.likely[0, _slot(_code(data[:4], 0))] = True
             return
-        for size in range(len(data) - 4, len(data) + 5) if len(word) >= FUZZY_LETTERS else [len(data)]:
-            for row, two in ((1, data[:2]), (2, data[-2:])):
-                if size > 0 and len(two) == 2:
-                    self.likely[row, _slot(np.array([two[0] | two[1] << 8 | size << 16], np.uint64))] = True
+        fuzzy = len(word) >= FUZZY_LETTERS
+        tail = 3 if len(word) > FUZZY_LETTERS else 2
+        for size in range(max(len(data) - 4, 1), len(data) + 5) if fuzzy else [len(data)]:
+            self.likely[1, _slot(_code(data[:3], size))] = True
+            if fuzzy:
+                self.likely[tail, _slot(_code(data[-tail:], size))] = True
 
     def candidates(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Indexes of the words that may match; all others cannot."""
-        wide = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.uint64)
-        size = ends - starts
-        two = wide[starts] | wide[starts + 1] << np.uint64(8)
-        four = two | wide[starts + 2] << np.uint64(16) | wide[starts + 3] << np.uint64(24)
-        tail = wide[np.maximum(ends - 2, 0)] | wide[ends - 1] << np.uint64(8)
-        long = size.astype(np.uint64) << np.uint64(16)
-        return np.flatnonzero((self.likely[0, _slot(four)] & (size >= 4))
-                              | ((self.likely[1, _slot(two | long)] | self.likely[2, _slot(tail | long)]) & (size > 1)))
+        wide = np.concatenate([np.zeros(4, np.uint8), data, np.zeros(4, np.uint8)]).astype(np.uint64)
+        size = (ends - starts).astype(np.uint64) << np.uint64(32)
+        b = [wide[starts + 4 + i] << np.uint64(8 * i) for i in range(4)]
+        three = b[0] | b[1] | b[2]
+        last = [wide[ends + 3 - i] for i in range(3)]
+        two = last[1] | last[0] << np.uint64(8)
+        tail = last[2] | last[1] << np.uint64(8) | last[0] << np.uint64(16)
+        return np.flatnonzero(self.likely[0, _slot(three | b[3])] | self.likely[1, _slot(three | size)]
+                              | self.likely[2, _slot(two | size)] | self.likely[3, _slot(tail | size)])
 
     def match(self, word: str) -> tuple[float, float]:
         """Weight of the term that ``word`` is or begins with, and of the best one an edit away."""
@@ -105,6 +111,10 @@ class Lexicon:
         return found
 
 
+def _code(part: bytes, size: int) -> np.ndarray:
+    return np.array(int.from_bytes(part, "little") | size << 32, np.uint64)
+
+
 def _slot(code: np.ndarray) -> np.ndarray:
     return ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
 
@@ -155,19 +165,21 @@ class ToxicityModel:
     coefficients: list[float] = field(default_factory=list)
 
 
-def _features(terms: dict[str, float]) -> Callable:
+def _features(terms: dict[str, float], text_col: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part = batch.slice(lo, 1000)
-                rows = text_features(lexicon, part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, rows.T)], ["doc_id", *FEATURES])
+                rows = text_features(lexicon, part.column(text_col))
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, rows.T)], [*part.schema.names, *FEATURES])
     return run
 
 
-def _with_features(texts: DataFrame, terms: dict[str, float]) -> DataFrame:
-    return texts.select("doc_id", "text").mapInArrow(_features(terms), "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES))
+def _with_features(rows: DataFrame, terms: dict[str, float], text_col: str = "text") -> DataFrame:
+    """All columns of ``rows`` and ``FEATURES``; nothing is joined, so no text is shuffled."""
+    kind = StructType([*rows.schema.fields, *[StructField(f, DoubleType()) for f in FEATURES]])
+    return rows.mapInArrow(_features(terms, text_col), kind)
 
 
 def _sample(labels: DataFrame) -> DataFrame:
@@ -187,7 +199,7 @@ def fit_lexicon(texts: DataFrame) -> dict[str, float]:
     counts = (once.select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("term"))
               .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     weight = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))
-    least = max(3, n.get(1, 0) // 50)
+    least = max(3, n.get(1, 0) // 100)
     rows = (counts.where((F.col("bad") >= least) & (F.length("term") >= 3) & (F.length("term") <= 100))
             .withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
             .orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "term").limit(MOST_TERMS).collect())
@@ -220,21 +232,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     learned, checked = read(known.where("third < 2")), read(known.where("third = 2"))
     terms = fit_lexicon(learned.union(checked))
-    rows = _with_features(checked, fit_lexicon(learned)).join(checked.select("doc_id", "toxic"), "doc_id").select("toxic", *FEATURES).toArrow()
+    rows = _with_features(checked.select("toxic", "text"), fit_lexicon(learned)).drop("text").toArrow()
     table = np.column_stack([rows.column(c).to_numpy().astype(float) for c in ["toxic", *FEATURES]]) if rows.num_rows else np.zeros((0, 6))
     if len(set(table[:, 0])) < 2:
         return ToxicityModel(terms, [0.0] * len(FEATURES) + [-30.0])
     return ToxicityModel(terms, fit_logistic(table[:, 1:], table[:, 0]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
-                   threshold: float = 0.3) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` (1 at ``threshold`` or above).
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
+    """``docs`` with ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` (1 at ``threshold`` or above).
 
-    Whole texts are read. Null and empty texts get the score of a text without any match; repeated rows repeated rows.
+    Whole texts are read. Null and empty texts get the score of a text without any match; repeated rows stay
+    repeated. Columns of the documents with one of the two names are replaced.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     *weights, constant = model.coefficients
     total = sum((F.col(f) * w for f, w in zip(FEATURES, weights)), F.lit(constant))
-    return (_with_features(texts, model.terms).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+    return (_with_features(docs.drop(*FEATURES), model.terms, text_col).withColumn("score", 1 / (1 + F.exp(-total)))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop(*FEATURES))
