@@ -17,8 +17,7 @@ from roadlens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, does not reject."""
     model = queries.fitted_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    rejected = toxicity.score_toxicity(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return toxicity.with_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
