@@ -15,7 +15,10 @@ NULL_TOKENS = ("nan", "None")
 
 # A plain decimal number: optional sign, digits with at most one dot, at least one digit.
 # Comma decimals and exponents do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+
+# The same with an exponent, as JSON numbers may have.
+EXPONENT_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -45,7 +48,8 @@ def normalize_year(an) -> Column:
     No century expansion: `5` stays `5`.
     """
     an = _col(an)
-    return F.coalesce(an.try_cast("double").try_cast("long"), F.lit(0)).cast("string")
+    number = F.when(an.rlike(EXPONENT_NUMBER_PATTERN), an.try_cast("double"))
+    return F.coalesce(number.try_cast("long"), F.lit(0)).cast("string")
 
 
 def pad_min(c, width: int, pad: str = "0") -> Column:

@@ -23,7 +23,8 @@ def _field_pattern(sep: str) -> str:
     s = re.escape(sep)
     # Each field is preceded by the separator (one is prepended to the line), so every match
     # consumes at least one character and empty fields are never skipped.
-    return f'{s}("(?:[^"]|"")*(?:"|$)[^{s}]*|[^{s}]*)'
+    # Possessive repeats never step back, so a field of any length needs no stack.
+    return f'{s}("(?:[^"]++|"")*+(?:"|$)[^{s}]*+|[^{s}]*+)'
 
 
 def split_csv_raw(line, sep) -> Column:
@@ -43,8 +44,8 @@ def split_csv_raw(line, sep) -> Column:
 def unquote_csv(field) -> Column:
     """The value of one raw CSV field: outer quotes removed, doubled quotes collapsed."""
     field = _col(field)
-    inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"?(.*)$', 1)
-    tail = F.regexp_extract(field, r'^"((?:[^"]|"")*)"?(.*)$', 2)
+    quoted = r'^"((?:[^"]++|"")*+)"?(.*)$'
+    inner, tail = F.regexp_extract(field, quoted, 1), F.regexp_extract(field, quoted, 2)
     return F.when(
         field.startswith('"'), F.concat(F.regexp_replace(inner, '""', '"'), tail)
     ).otherwise(field)
@@ -68,8 +69,14 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def is_json_object(value) -> Column:
-    """True when the text is a valid JSON object (`{}` included); false for null, broken or other JSON."""
-    return F.coalesce(F.json_object_keys(_col(value)).isNotNull(), F.lit(False))
+    """True when the whole text is one valid JSON object (`{}` included); false for null, broken or other JSON.
+
+    Spark's JSON functions stop reading at the end of the first value. Set inside another object, before a
+    further member, the text is only valid if nothing follows its value.
+    """
+    framed = F.from_json(F.concat(F.lit('{"value":'), _col(value), F.lit(',"end":1}')),
+                         "value map<string,string>, end int", {"allowSingleQuotes": "false"})
+    return F.coalesce(framed["value"].isNotNull() & (framed["end"] == 1), F.lit(False))
 
 
 # A key followed by a numeric value; group 1 is the key, group 2 the number as written.
@@ -93,7 +100,8 @@ def json_fields_as_text(value, keys=CANONICAL_COLUMNS, number_suffix: str | None
     """Each key of a JSON object as text: strings decoded, numbers exactly as written, null for null.
 
     Spark's JSON reader re-renders numbers (`48.8501200` becomes `48.85012`), so the text of a
-    numeric value is taken from the message itself. With ``number_suffix``, one trailing copy of
+    numeric value is taken from the message itself, if it is the field's own value and not that of an equally named
+    key inside another field. With ``number_suffix``, one trailing copy of
     it is removed from numbers only (`930.0` -> `930` for `.0`).
     """
     value = _col(value)
@@ -103,6 +111,7 @@ def json_fields_as_text(value, keys=CANONICAL_COLUMNS, number_suffix: str | None
     out = []
     for k in keys:
         raw = number_text(num_keys, num_vals, k)
+        raw = F.when(raw.try_cast("double") == parsed.getField(k).try_cast("double"), raw)
         if number_suffix:
             raw = F.regexp_replace(raw, re.escape(number_suffix) + "$", "")
         out.append(F.coalesce(raw, parsed.getField(k)).alias(k))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import accident_timestamp, finite_coordinates, grid_cell
+from roadlens.operators.components import components
 from roadlens.operators.relational import attach_one_row, ranked_top_k, ranked_top_k_per_group
+from roadlens.runtime import saved
 
 
 def _count(name: str = "n"):
@@ -156,3 +158,26 @@ def select_key_columns(df: DataFrame, columns=("Num_Acc", "an", "mois", "jour",
         raise ValueError(
             f"missing columns: {', '.join(missing)}; available columns: {', '.join(df.columns)}")
     return df.select(*columns)
+
+
+def hotspot_zones(curated: DataFrame, cell_deg: float = 0.1, factor: float = 5.0) -> DataFrame:
+    """Dense map cells joined into zones of neighbours, so a hotspot across cell borders is one.
+
+    A cell is dense with at least ``factor`` times the mean count of all non-empty cells. Cells that share a
+    side or a corner belong together, through chains of any length. Zones are ranked by their accidents, ties
+    by their first cell. Rows are counted per cell first; all that follows works on cells.
+    """
+    cells = geo_heatmap(curated, cell_deg)
+    dense = saved(attach_one_row(cells, cells.agg(F.avg("n").alias("_mean")))
+                  .where(F.col("n") >= F.lit(factor) * F.col("_mean")).drop("_mean")
+                  # One number per cell, in the order of latitude, then longitude.
+                  .withColumn("cell", F.col("cell_lat") * F.lit(1 << 32) + F.col("cell_lon")), "dense-cells")
+    steps = F.array(*[F.lit(up * (1 << 32) + right) for up in (-1, 0, 1) for right in (-1, 0, 1)])
+    beside = dense.select("cell", F.explode(F.transform(steps, lambda s: F.col("cell") + s)).alias("near"))
+    links = beside.join(dense.select(F.col("cell").alias("near")), "near")
+    zoned = (dense.join(components(links, "cell", "near"), F.col("cell") == F.col("node"), "left")
+             .withColumn("first", F.coalesce("component", "cell")))
+    sizes = zoned.groupBy("first").agg(F.sum("n").alias("zone_n"))
+    order = Window.orderBy(F.desc("zone_n"), "first")
+    return (zoned.join(sizes.withColumn("zone", F.row_number().over(order)), "first")
+            .select("cell_lat", "cell_lon", "n", "zone", "zone_n"))

@@ -77,10 +77,10 @@ def duplicate_ids(raw: DataFrame, key: str = "Num_Acc", fields=CANONICAL_COLUMNS
                   file_col: str = "batch_file") -> DataFrame:
     """Ids held by more than one row: copies, distinct contents (null equals null), distinct files."""
     content = F.struct(*[F.col(c) for c in fields])
-    return (raw.groupBy(key)
+    repeated = raw.groupBy(F.col(key).alias("_key")).count().where("count > 1")
+    return (raw.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi").groupBy(key)
             .agg(_count("rows"), F.count_distinct(content).alias("versions"),
-                 F.count_distinct(file_col).alias("files"))
-            .where(F.col("rows") > 1))
+                 F.count_distinct(file_col).alias("files")))
 
 
 def batch_sequence(file_col: str = "batch_file") -> F.Column:

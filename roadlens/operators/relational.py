@@ -42,11 +42,6 @@ def group_mode(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return mode_from_counts(counts, keys, value)
 
 
-def most_frequent(df: DataFrame, value: str) -> DataFrame:
-    """Global most frequent value (null a candidate): at most one row ``value, n``."""
-    return group_mode(df, [], value)
-
-
 def lookup_left_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str],
                      null_safe: bool = False,
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -7,6 +7,8 @@ document, at most ``max_docs`` documents per file, ready for a search engine's b
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,25 +37,42 @@ DOCUMENT_SCHEMA = T.StructType([
                                             T.StructField("lon", T.DoubleType())])),
 ])
 
-# Field types of the index mapping, derived from the document schema.
-_MAPPING_TYPES = {T.IntegerType: "integer", T.DoubleType: "float"}
-
-
-def index_mapping(text_fields=("adr",), unindexed_prefix_suffix="_ohe") -> dict:
-    """The index mapping for ``DOCUMENT_SCHEMA``: keywords, text, numbers, geo point."""
-    props = {}
-    for f in DOCUMENT_SCHEMA.fields:
-        if f.name == "doc_id":
-            continue
-        if f.name == "location":
-            props[f.name] = {"type": "geo_point"}
-        elif f.name.endswith(unindexed_prefix_suffix):
-            props[f.name] = {"type": "float", "index": False}
-        elif isinstance(f.dataType, T.StringType):
-            props[f.name] = {"type": "text" if f.name in text_fields else "keyword"}
-        else:
-            props[f.name] = {"type": _MAPPING_TYPES.get(type(f.dataType), "keyword")}
-    return {"mappings": {"properties": props}}
+# The index's fields and their types; one-hot vectors are stored but not indexed.
+INDEX_FIELDS = {
+    "an": "integer", "hour": "integer", "dep": "keyword", "gps": "keyword", "com": "keyword", "hrmn": "keyword",
+    "adr": "text", "lat": "float", "long": "float", "lum_ohe": "float", "agg_ohe": "float", "int_ohe": "float",
+    "atm_ohe": "float", "col_ohe": "float", "location": "geo_point",
+}
+
+
+def is_indexed(field: str) -> bool:
+    return not field.endswith("_ohe")
+
+
+def index_mapping() -> dict:
+    """The mapping in the form index creation takes."""
+    return {"mappings": {"properties": {
+        name: {"type": kind} if is_indexed(name) else {"type": kind, "index": False}
+        for name, kind in INDEX_FIELDS.items()}}}
+
+
+def write_mapping(spark: SparkSession, uri: str) -> None:
+    """Write the index mapping as one line of JSON text."""
+    spark.createDataFrame([(json.dumps(index_mapping()),)], "value string").coalesce(1).write.mode("overwrite").text(uri)
+
+
+def mapped_fields(curated: DataFrame) -> DataFrame:
+    """Per mapped field: its type, whether it is indexed, and how many documents there are and fill it.
+
+    A document fills a field if any of its valid rows does. Without documents every field has 0.
+    """
+    filled = {f: F.lit(True) if f == "location" else F.col(f).isNotNull() for f in INDEX_FIELDS}
+    docs = (curated.where(finite_coordinates("lat", "long")).groupBy("Num_Acc")
+            .agg(*[F.max(has).alias(f) for f, has in filled.items()]))
+    counts = docs.agg(F.count(F.lit(1)).alias("documents"), *[F.count_if(f).alias(f) for f in INDEX_FIELDS])
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.lit(kind).alias("type"), F.lit(is_indexed(f)).alias("indexed"),
+                              F.col("documents"), F.col(f).alias("filled")) for f, kind in INDEX_FIELDS.items()])
+    return counts.select(F.explode(rows).alias("r")).select("r.*")
 
 
 UNSIGNED_NUMBER = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

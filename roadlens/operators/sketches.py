@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _hashed(column: str) -> F.Column:
+    """The value as the sketches take it: they skip empty text, so every value gets a prefix."""
+    return F.concat(F.lit("="), F.col(column).cast("string"))
+
+
 def approx_distinct(df: DataFrame, column: str, lg_k: int = 16) -> DataFrame:
     """One row: an HLL estimate of distinct values of ``column`` and the exact row count.
 
     ``lg_k`` = 16 gives about 0.4% relative standard error.
     """
     return df.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double").alias("distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(column), lg_k)).cast("double").alias("distinct_ids"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -31,7 +36,7 @@ def approx_distinct_by_group(df: DataFrame, group: str, column: str, lg_k: int =
     are counted exactly; ``lg_k`` = 14 gives about 0.8% error beyond that.
     """
     return df.groupBy(group).agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)), F.lit(0))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(column), lg_k)), F.lit(0))
         .cast("double").alias(alias))
 
 
@@ -56,48 +61,12 @@ def approx_quantiles(df: DataFrame, group: str, columns: Sequence[str],
     return out.select(*cols)
 
 
-def _frequency_summary(column: str, capacity: int):
-    """Per-partition frequency summary: at most ``capacity`` counters, Misra-Gries reduced."""
-    import pandas as pd
-
-    def summarize(batches):
-        counts = None
-        rows = 0
-        for pdf in batches:
-            vals = pdf[column].dropna()
-            rows += len(vals)
-            vc = vals.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        out = {"value": [], "hi": [], "rows": []}
-        if counts is not None and len(counts):
-            counts = counts.sort_values(ascending=False)
-            kept = counts.iloc[:capacity]
-            out = {"value": list(kept.index.astype(str)), "hi": [int(x) for x in kept.to_numpy()],
-                   "rows": [0] * len(kept)}
-        out["value"].append(None)
-        out["hi"].append(0)
-        out["rows"].append(rows)
-        yield pd.DataFrame(out)
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.0125,
-                  capacity: int = 1000) -> DataFrame:
-    """Values holding a large share of the non-null rows, with estimated counts, in one pass.
-
-    Each task keeps at most ``capacity`` counters (its heaviest values; a value it drops holds at
-    most 1/(capacity+1) of the task's rows), and the summaries are summed per value in the shuffle.
-    The estimate is therefore never above the true count and at most ``N / (capacity + 1)`` below
-    it. Values whose estimate reaches ``report_share`` of the ``N`` non-null rows are reported, so
-    with the defaults every value of at least 2% is reported and none below 1.15%.
+def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.0125) -> DataFrame:
+    """Values that hold at least ``report_share`` of the non-null rows, with their counts.
+
+    A grouped count, combined in each task before the shuffle; the total comes from the counts.
     """
-    summary = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _frequency_summary(column, capacity), "value string, hi long, rows long")
-    # One pass: the merged summary (at most capacity rows per task) carries the row total on its
-    # null-value row, spread to all rows by a window over that small table.
-    merged = summary.groupBy("value").agg(F.sum("hi").alias("_est"), F.sum("rows").alias("_rows"))
-    merged = merged.withColumn("_total", F.sum("_rows").over(Window.partitionBy()))
-    return (merged.where(F.col("value").isNotNull())
-            .where(F.col("_est") >= F.lit(report_share) * F.col("_total"))
-            .select(F.col("value").alias(column), F.col("_est").cast("double").alias("est_n")))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    return (counts.join(F.broadcast(total), F.col("_n") >= F.lit(report_share) * F.col("_total"))
+            .select(column, F.col("_n").cast("double").alias("est_n")))

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions import hour_of_day, is_json_object, parse_int, parse_number
+from roadlens.functions import hour_of_day, is_json_object, parse_int, parse_number, strip_float_suffix
 from roadlens.operators import features, impute, ml, search
 from roadlens.operators.stats import pairwise_correlation
-from roadlens.runtime import ensure_checkpoint_dir, new_run_dir, spread
-from roadlens.schema import CANONICAL_COLUMNS, CATEGORICAL_CODES, CURATED_COLUMNS, SOURCE_LINES_SCHEMA
+from roadlens.runtime import ensure_checkpoint_dir, new_run_dir
+from roadlens.schema import CANONICAL_COLUMNS, CATEGORICAL_CODES, CURATED_COLUMNS, MESSAGE_SCHEMA, SOURCE_LINES_SCHEMA
 from roadlens.sources import catalog, csv_files, curated as curated_io, source_files, topics
 from roadlens.sources.raw import clean_null_tokens, read_raw_clean
 from roadlens.sources.tables import read_table
@@ -35,11 +35,13 @@ def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(topics.read_topic(spark, tables_dir, file_filter="accident_messages.parquet"))
+    return read_table(spark, tables_dir, "accident_messages", MESSAGE_SCHEMA)
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.read_topic_stream(spark, tables_dir, file_filter="accident_messages.parquet")
+    """The message table as a stream. The stream source takes a folder, or a pattern: this one names the table
+    whether it is one file or a folder of part files."""
+    return topics.read_topic_stream(spark, f"{tables_dir.rstrip('/')}/accident_messages.parque[t]")
 
 
 # ---- source files -------------------------------------------------------------------------------
@@ -57,12 +59,26 @@ def write_prepared(cleaned: DataFrame, quarantined: DataFrame, out: str) -> None
 
 def prepare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combine the yearly source files into the cleaned table; malformed lines set aside."""
-    parsed = source_files.parsed_lines(source_lines(spark, tables_dir)).persist()
-    cleaned = source_files.align_by_name(parsed)
-    write_prepared(cleaned, source_files.malformed_lines(parsed), new_run_dir(spark, "prepare_sources"))
+    out = new_run_dir(spark, "prepare_sources")
+    parsed = source_files.parsed_lines(source_lines(spark, tables_dir))
+    source_files.align_by_name(parsed).write.parquet(f"{out}/rows")
+    cleaned = spark.read.parquet(f"{out}/rows")
+    write_prepared(cleaned, source_files.malformed_lines(parsed), out)
     return cleaned
 
 
+def combine_csv_files(spark: SparkSession, paths: str | list[str], out: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Combine yearly CSV files on disk into one cleaned dataset at ``out``, whatever their dialects.
+
+    ``out/cleaned`` gets the rows as one Latin-1 `;` dataset and ``out/quarantine`` the lines set aside; both replace
+    earlier output. Returns ``file_name`` and the 16 canonical columns.
+    """
+    parsed = source_files.parsed_lines(source_files.read_source_files(spark, paths, encoding))
+    cleaned = source_files.align_by_name(parsed)
+    write_prepared(cleaned, source_files.malformed_lines(parsed), out)
+    return cleaned.select("file_name", *CANONICAL_COLUMNS)
+
+
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_files.malformed_lines(source_files.parsed_lines(source_lines(spark, tables_dir)))
 
@@ -82,11 +98,13 @@ def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_row_at(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
     """Remove the row at ``position`` (default: the middle row) and write the remaining table."""
     parsed = source_files.parsed_lines(source_lines(spark, tables_dir))
-    rows = source_files.align_by_name(parsed, first_field="first_field").persist()
+    run = new_run_dir(spark, "drop_row_at")
+    source_files.align_by_name(parsed, first_field="first_field").write.parquet(f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
     if position is None:
         position = rows.count() // 2
     removed, remaining = source_files.drop_row_at(rows, position, "first_field")
-    remaining.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'drop_row_at')}/remaining")
+    remaining.write.mode("overwrite").parquet(f"{run}/remaining")
     return removed
 
 
@@ -204,23 +222,57 @@ def expand_year(an: F.Column, century: int | None) -> F.Column:
     return F.when((an >= 1) & (an < 100), an + F.lit(century)).otherwise(an)
 
 
+# Source files up to this year write a department as its number and one more digit (`750`, `010`),
+# Corsica's as 201 and 202 and overseas ones as later on (`971`).
+LAST_LONG_DEPARTMENTS = 2008
+
+
+def department(dep: F.Column, an: F.Column) -> F.Column:
+    """A department code in one form for all years: `01`, `75`, `2A`, `971`."""
+    code = F.trim(strip_float_suffix(dep))
+    long = F.lpad(code, 3, "0")
+    early = (F.when(long == "201", "2A").when(long == "202", "2B")
+             .when(long.rlike("^9[78][1-9]"), long).otherwise(F.substring(long, 1, 2)))
+    late = F.when(F.length(code) < 2, F.lpad(code, 2, "0")).otherwise(code)
+    return F.when(an <= LAST_LONG_DEPARTMENTS, early).otherwise(late)
+
+
+def degrees(lat: F.Column, long: F.Column) -> tuple[F.Column, F.Column]:
+    """Coordinates as degrees, from text with a dot or a comma, or scaled by 100,000 without one.
+
+    A pair is scaled if either value lies outside the range of degrees; both are then divided.
+    """
+    lat, long = (parse_number(F.regexp_replace(c, ",", ".")) for c in (lat, long))
+    scale = F.when(F.coalesce(F.abs(lat) > 90, F.lit(False)) | F.coalesce(F.abs(long) > 180, F.lit(False)), 100_000.0)
+    return lat / F.coalesce(scale, F.lit(1.0)), long / F.coalesce(scale, F.lit(1.0))
+
+
+def curated_year(raw: DataFrame, century: int | None) -> F.Column:
+    return F.coalesce(expand_year(parse_int(raw["an"]), century), F.lit(0))
+
+
+def curated_department(raw: DataFrame, century: int | None) -> F.Column:
+    """The department in one form; a row without a year takes that of its id, which starts with it."""
+    an = curated_year(raw, century)
+    return department(raw["dep"], F.when(an > 0, an).otherwise(F.substring(raw["Num_Acc"], 1, 4).try_cast("int")))
+
+
 def curate(raw: DataFrame, century: int | None = 2000) -> DataFrame:
     """Raw text rows -> typed curated rows (row count unchanged).
 
-    Null tokens become nulls; ``an`` (two-digit years expanded), ``mois`` and ``jour`` become ints
-    and coordinates doubles; then the six imputation steps, the hour of day, and one-hot vectors of
-    the five small codes (fitted on these rows).
+    Null tokens become nulls; ``an`` (two-digit years expanded), ``mois`` and ``jour`` become ints, coordinates
+    degrees, and codes lose the `.0` of numbers and take one form for all years; then the six imputation steps,
+    the hour of day, and one-hot vectors of the five small codes (fitted on these rows).
     """
+    lat, long = degrees(F.col("lat"), F.col("long"))
     typed = raw.select(
-        F.col("Num_Acc"),
-        F.coalesce(expand_year(parse_int("an"), century), F.lit(0)).alias("an"),
+        F.col("Num_Acc"), curated_year(raw, century).alias("an"),
         parse_int("mois").alias("mois"), parse_int("jour").alias("jour"),
-        F.col("hrmn"), *[F.col(c) for c in CATEGORICAL_CODES],
-        F.col("com"), F.col("adr"), F.col("gps"),
-        parse_number("lat").alias("lat"), parse_number("long").alias("long"),
-        F.col("dep"), F.col("year"))
+        F.col("hrmn"), *[strip_float_suffix(c).alias(c) for c in CATEGORICAL_CODES],
+        strip_float_suffix("com").alias("com"), F.col("adr"), F.col("gps"), lat.alias("lat"), long.alias("long"),
+        curated_department(raw, century).alias("dep"), F.col("year"))
     filled = impute.impute_all(typed).withColumn("hour", hour_of_day("hrmn"))
-    filled = filled.withColumn("hrmn", F.lpad(F.regexp_replace("hrmn", "[^0-9]", ""), 4, "0"))
+    filled = filled.withColumn("hrmn", F.lpad(F.coalesce(F.regexp_replace("hrmn", "[^0-9]", ""), F.lit("")), 4, "0"))
     # Imputation never touches the five codes, so the encoders are fitted on a scan of just those
     # columns rather than on the imputed rows.
     model = features.fit_one_hot(typed.select(*CATEGORICAL_CODES), CATEGORICAL_CODES)
@@ -240,8 +292,7 @@ def raw_key_counts(raw: DataFrame, century: int | None = 2000) -> DataFrame:
 
     Rows whose department curation fills count under null here, which only shifts file sizes.
     """
-    an = F.coalesce(expand_year(parse_int("an"), century), F.lit(0))
-    return raw.groupBy(an.alias("an"), F.col("dep")).count()
+    return raw.groupBy(curated_year(raw, century).alias("an"), curated_department(raw, century).alias("dep")).count()
 
 
 def publish_curated(spark: SparkSession, curated: DataFrame, schema_name: str = "accidents_db",
@@ -275,6 +326,15 @@ def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.read_bulk_documents(spark, f"{run}/bulk")
 
 
+def publish_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the bulk files with the index mapping beside them; report how documents fill each mapped field."""
+    run = new_run_dir(spark, "search_index")
+    curated = read_curated_table(spark, tables_dir)
+    search.write_mapping(spark, f"{run}/mapping")
+    search.write_bulk_files(curated, f"{run}/bulk")
+    return search.mapped_fields(curated)
+
+
 def full_accident_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain in one session; returns the per-stage row counts of this run."""
     run = new_run_dir(spark, "full_refresh")

@@ -55,6 +55,10 @@ def hotspots_by_year(spark: SparkSession, tables_dir: str, cell_deg: float = 0.1
     return analytics.hotspots_by_year(curated(spark, tables_dir), cell_deg, k)
 
 
+def hotspot_zones(spark: SparkSession, tables_dir: str, cell_deg: float = 0.1, factor: float = 5.0) -> DataFrame:
+    return analytics.hotspot_zones(curated(spark, tables_dir), cell_deg, factor)
+
+
 def department_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.department_hour_summary(curated(spark, tables_dir))
 

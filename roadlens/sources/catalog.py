@@ -80,8 +80,3 @@ def _same_path(a: str, b: str) -> bool:
         p = p[len("file:"):] if p.startswith("file:") else p
         return p.rstrip("/")
     return norm(a) == norm(b)
-
-
-def table_query(spark: SparkSession, sql: str) -> DataFrame:
-    """Run SQL over registered tables."""
-    return spark.sql(sql)

@@ -68,7 +68,7 @@ def run_ingest(stream: DataFrame, paths: IngestPaths) -> None:
         q.awaitTermination()
 
 
-def _exists(spark: SparkSession, uri: str) -> bool:
+def path_exists(spark: SparkSession, uri: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -77,7 +77,7 @@ def _exists(spark: SparkSession, uri: str) -> bool:
 
 def read_landed(spark: SparkSession, uri: str) -> DataFrame:
     """Committed landed rows (16 text fields and year); empty when nothing was landed."""
-    if not _exists(spark, uri):
+    if not path_exists(spark, uri):
         return spark.createDataFrame([], LANDED_SCHEMA)
     return spark.read.schema(LANDED_SCHEMA).parquet(uri)
 
@@ -85,7 +85,7 @@ def read_landed(spark: SparkSession, uri: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, uri: str) -> DataFrame:
     """Committed quarantined messages: msg_partition, msg_offset and value as received."""
     schema = "msg_partition int, msg_offset bigint, value string"
-    if not _exists(spark, uri):
+    if not path_exists(spark, uri):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(uri)
 

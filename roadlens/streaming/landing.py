@@ -50,11 +50,6 @@ def land_messages(messages: DataFrame, keep=()) -> DataFrame:
     return normalize_landing(ok.select(*keep, *landing_fields("value")))
 
 
-def land_rows(rows: DataFrame) -> DataFrame:
-    """Already-decoded text rows (the cleaned source table) as landed raw rows."""
-    return normalize_landing(rows.select(*CANONICAL_COLUMNS))
-
-
 def undecodable(messages: DataFrame) -> DataFrame:
     """Messages that are null, not JSON, or JSON but not an object, with their position."""
     return (messages.where(~is_json_object("value"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions import is_json_object
+from roadlens.streaming.ingest import path_exists
 from roadlens.streaming.landing import landing_fields, message_year
 
 
@@ -173,4 +174,8 @@ def start_latest_by_id(stream: DataFrame, output: str, checkpoint: str, buckets:
 
 
 def read_latest_by_id(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("Num_Acc", "msg_partition", "msg_offset", "msg_ts", "value")
+    """The current table; empty while no message has arrived."""
+    schema = "Num_Acc string, msg_partition int, msg_offset bigint, msg_ts timestamp_ntz, value string"
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)
