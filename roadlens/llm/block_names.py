@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.frames import join_same, saved
+from roadlens.llm.frames import join_same
+from roadlens.runtime import saved
 
 BLOCK_BYTES = 4096
 

@@ -1,4 +1,4 @@
-"""DataFrame helpers the corpus operators share: saved steps, exact ranks, block pairs, components."""
+"""DataFrame helpers the corpus operators share: null-safe joins, exact ranks and block pairs."""
 
 from __future__ import annotations
 
@@ -8,23 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.runtime import new_run_dir
-
 # A run of anything but the six ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, step: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    Later steps then start from files every executor can read, so a lost executor costs only its
-    own tasks, and a table used several times is computed once.
-    """
-    path = f"{new_run_dir(df.sparkSession, step)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal or both-null ``keys``; keeps the left side's key columns."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
@@ -65,37 +52,3 @@ def block_pairs(rows: DataFrame, key: str, member: str, block_rows: int) -> Data
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("task", F.xxhash64(F.col(key), F.least("_own", "_other"), F.greatest("_own", "_other")))
             .drop("_own", "_other", "_blocks"))
-
-
-def components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """Connected components of a link table: columns ``node`` and ``component`` (its smallest node).
-
-    Alternating star contraction: every node's larger neighbours, then its smaller ones, are hung
-    on the smallest node seen, until nothing changes. Each pass joins and groups the link table,
-    never holds a component in one place, and the number of passes grows with the logarithm of
-    the longest path. Links with a null end or from a node to itself are ignored.
-    """
-    edges = saved(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-                  .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("hi") != F.col("lo")))
-                  .distinct(), "links")
-    state = _state(edges)
-    while state[0]:
-        both = edges.union(edges.select("lo", "hi")).toDF("u", "v")
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.where("v > u").join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-                 .distinct())
-        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = (large.join(least, "hi")
-                 .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
-                         F.col("m").alias("lo")).distinct())
-        edges = saved(small, "links")
-        before, state = state, _state(edges)
-        if state == before:
-            break
-    top = edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
-    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(top)
-
-
-def _state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-    return tuple(row)

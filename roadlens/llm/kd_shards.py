@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.frames import ranked, saved
+from roadlens.llm.frames import ranked
+from roadlens.runtime import saved
 
 BINS = 4096
 SEED = 11

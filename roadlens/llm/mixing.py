@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.frames import WORD_PATTERN, join_same, ranked, saved
+from roadlens.llm.frames import WORD_PATTERN, join_same, ranked
+from roadlens.runtime import saved
 
 SEED = 7
 # Largest remainder, in words, that the knapsack table covers; longer documents are placed before.

@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.frames import block_pairs, components, saved
+from roadlens.llm.frames import block_pairs
 from roadlens.llm.words import SEED, mix, per_text_words, shingles
+from roadlens.operators.components import components
+from roadlens.runtime import saved
 
 POSITIONS, INDEXED, CHUNK = 64, 32, 4
 # Differing positions allowed among all 64: at similarity 0.8 exceeded about once in 10,000 pairs.
