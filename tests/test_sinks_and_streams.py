@@ -106,9 +106,13 @@ def test_curation_invariants(spark, sf_small):
         assert sums <= {0.0, 1.0}
     assert cur.where(F.col("dep").isNull() | F.col("gps").isNull() | F.col("adr").isNull()
                      | F.col("com").isNull()).count() == 0
-    # Imputation never changes a value that was present.
-    joined = (raw.where(F.col("lat").rlike(r"^-?[0-9]+(\.[0-9]*)?$")).select("Num_Acc", F.col("lat").cast("double").alias("raw_lat"))
+    # Every observed latitude survives as degrees, written with a dot, a comma or scaled by 100,000.
+    text = F.regexp_replace("lat", ",", ".")
+    value = text.try_cast("double")
+    degrees = F.when(F.abs(value) > 90, value / 100_000).otherwise(value)
+    joined = (raw.where(text.rlike(r"^-?[0-9]+(\.[0-9]*)?$")).select("Num_Acc", degrees.alias("raw_lat"))
               .join(cur.select("Num_Acc", "lat"), "Num_Acc"))
+    assert cur.where("abs(lat) > 90 or abs(long) > 180 or hrmn is null").count() == 0
     dup = raw.groupBy("Num_Acc").count().where("count > 1").select("Num_Acc")
     changed = joined.join(dup, "Num_Acc", "left_anti").where(F.col("raw_lat") != F.col("lat")).count()
     assert changed == 0
