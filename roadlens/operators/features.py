@@ -2,7 +2,7 @@
 
 Indexing is by descending frequency with ties in string order (`10` before `2`); missing and
 unseen values go to an extra index ``k`` (the number of labels). One-hot vectors have ``k`` slots:
-the extra index is the dropped last slot, so a missing value is all zeros. All columns are
+the extra index has no slot, so a missing value is all zeros. All columns are
 indexed by one multi-column ``StringIndexer`` fit (one pass over the data), and the fitted
 ``PipelineModel`` can be saved and applied to later data unchanged.
 """
@@ -12,9 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.schema import CATEGORICAL_CODES
@@ -41,24 +40,27 @@ def apply_index(model: PipelineModel, df: DataFrame, columns: Sequence[str] = CA
 
 
 def fit_one_hot(df: DataFrame, columns: Sequence[str] = CATEGORICAL_CODES) -> PipelineModel:
-    """Fit indexing then one-hot encoding (``k`` slots, missing all zeros) of ``columns``."""
-    idx = [f"{c}__idx" for c in columns]
-    stages = [
-        frequency_indexer(columns, "__idx"),
-        # The indexer already gives missing values index k, the last of k + 1 categories; dropping
-        # the last slot makes that all zeros and leaves one slot per real label.
-        OneHotEncoder(inputCols=idx, outputCols=[f"{c}__vec" for c in columns], dropLast=True),
-    ]
-    return Pipeline(stages=stages).fit(df)
+    """Fit the index that one-hot encoding of ``columns`` needs."""
+    return fit_index(df, columns, "__idx")
+
+
+def _one_hot(index: Column, slots: int) -> Column:
+    if not slots:
+        return F.array().cast("array<double>")
+    return F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: (i == index).cast("double"))
 
 
 def apply_one_hot(model: PipelineModel, df: DataFrame, columns: Sequence[str] = CATEGORICAL_CODES,
                   suffix: str = "_ohe") -> DataFrame:
-    """Add ``<col><suffix>`` one-hot arrays of doubles; source columns are kept."""
+    """Add ``<col><suffix>`` one-hot arrays of doubles (``k`` slots, missing all zeros); source columns are kept.
+
+    A column that had no value when the model was fitted gets empty arrays.
+    """
+    slots = dict(zip(columns, model.stages[0].labelsArray))
     out = model.transform(df)
     for c in columns:
-        out = out.withColumn(f"{c}{suffix}", vector_to_array(F.col(f"{c}__vec")))
-    return out.drop(*[f"{c}__idx" for c in columns], *[f"{c}__vec" for c in columns])
+        out = out.withColumn(f"{c}{suffix}", _one_hot(F.col(f"{c}__idx"), len(slots[c])))
+    return out.drop(*[f"{c}__idx" for c in columns])
 
 
 def encode_categoricals(df: DataFrame, columns: Sequence[str] = CATEGORICAL_CODES,

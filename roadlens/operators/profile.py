@@ -50,7 +50,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = ("lat", "long", "ho
 
     NaN is treated as missing. Quartiles are exact and interpolate between closest ranks like
     pandas (1, 2, 3, 4 give 1.75, 2.5, 3.25); they come from ``summarize``, which never gathers
-    a column's values in one task. Two passes over the values in all.
+    a column's values in one task.
     """
     def moments(x):
         return [F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),

@@ -1,15 +1,17 @@
 """Exact quantiles with linear interpolation, computed without gathering a column in one place.
 
 Exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, which for a
-continuous column over a very large table does not fit one task. Instead, two passes:
+continuous column over a very large table does not fit one task. Instead:
 
-1. one aggregate per column gives its count (and any other summary asked for) and approximate
-   quantiles just below and just above every target rank (``percentile_approx`` guarantees a
-   rank error of at most ``n / accuracy``; a column of at most ``2 accuracy`` values is
-   searched whole);
-2. one aggregate per (column, target, value) keeps only the values between the bounds, with every
-   value below the lower bound folded into a single group, so the group count stays near
-   ``12 n / accuracy``; running totals over those groups give each value's ranks.
+1. one aggregate over the table gives every column's count (and any other summary asked for) and
+   approximate quantiles just below and just above every target rank (``percentile_approx``
+   guarantees a rank error of at most ``n / accuracy``; a column of at most ``2 accuracy`` values
+   is searched whole);
+2. a second aggregate counts the values below each of these brackets;
+3. only values inside a bracket, about ``12 n / accuracy`` of them, become rows and are counted;
+   running totals over them give each value's ranks.
+
+The first two return one row, whose size depends on the number of columns alone.
 
 Ranks follow the closest-ranks interpolation rule: for probability ``p`` over ``n`` values the
 position is ``h = p (n - 1)`` (0-based) and the quantile is ``v[k] + (h - k) (v[k+1] - v[k])``
@@ -24,16 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
-_BELOW = float("-inf")
-
-
-def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, x)`` for every non-null, non-NaN value of ``columns`` as double."""
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns
-    ])).alias("_c")
-    return (df.select(cells).select("_c.*")
-            .where(F.col("x").isNotNull() & ~F.isnan("x")))
 
 
 def _covers(rank: str) -> Column:
@@ -45,45 +37,47 @@ def summarize(df: DataFrame, columns: Sequence[str], probabilities: Sequence[flo
               extra: Callable[[Column], list[Column]] | None = None,
               accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row per column that has values: ``column_name``, ``n``, the ``extra`` aggregates of
-    the values, and ``q0, q1, ...``, the exact quantiles at ``probabilities``."""
-    values = long_values(df, columns)
+    the values, and ``q0, q1, ...``, the exact quantiles at ``probabilities``. NaN is no value."""
+    spark = df.sparkSession
+    numbers = {c: F.col(c).cast("double") for c in columns}
+    values = {c: F.when(~F.isnan(x), x) for c, x in numbers.items()}
     # The approximate value at fraction f lies within n / accuracy ranks of f n; a margin of
     # 5 / accuracy then leaves at least 4 n / accuracy >= 8 ranks of slack on each side once
     # n > 2 accuracy, enough to cover that error and the rounding of ranks.
     margin = 5.0 / accuracy
-    fractions = []
-    for p in probabilities:
-        fractions += [max(0.0, p - margin), min(1.0, p + margin)]
-    first = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        *(extra(F.col("x")) if extra else []),
-        F.percentile_approx("x", F.array(*[F.lit(f) for f in fractions]), accuracy).alias("_b"))
-    small = F.col("n") <= F.lit(2 * accuracy)
-    targets = first.select("column_name", "n", F.explode(F.array(*[
-        F.struct(F.lit(j).alias("j"), F.lit(float(p)).alias("p"),
-                 F.when(small, F.lit(_BELOW)).otherwise(F.col("_b")[2 * j]).alias("lo"),
-                 F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[2 * j + 1]).alias("hi"))
-        for j, p in enumerate(probabilities)
-    ])).alias("_t")).select("column_name", "n", "_t.*")
-    targets = (targets.withColumn("h", F.col("p") * (F.col("n") - 1))
-               .withColumn("k", F.floor("h").cast("long"))
-               .withColumn("k1", F.least(F.col("k") + 1, F.col("n") - 1)))
-    # One row per column and probability: a proven small size to broadcast.
-    paired = values.join(F.broadcast(targets.select("column_name", "j", "lo", "hi")), "column_name")
-    key = F.when(F.col("x") < F.col("lo"), F.lit(_BELOW)).otherwise(F.col("x"))
-    groups = (paired.where(F.col("x") <= F.col("hi"))
-              .groupBy("column_name", "j", key.alias("v")).agg(F.count(F.lit(1)).alias("c")))
+    fractions = F.array(*[F.lit(f) for p in probabilities for f in (max(0.0, p - margin), min(1.0, p + margin))])
+    summaries = [F.struct(F.lit(c).alias("column_name"), F.count(x).alias("n"), *(extra(x) if extra else []),
+                          F.percentile_approx(x, fractions, accuracy).alias("_b")) for c, x in values.items()]
+    first = df.agg(F.array(*summaries).alias("_s")).select(F.inline("_s")).where("n > 0")
+    rows = first.collect()
+    first = spark.createDataFrame(rows, first.schema).drop("_b")
+
+    whole = (float("-inf"), float("inf"))
+    brackets = [(r["column_name"], j, p * (r["n"] - 1), r["n"] - 1,
+                 *(whole if r["n"] <= 2 * accuracy else r["_b"][2 * j:2 * j + 2]))
+                for r in rows for j, p in enumerate(probabilities)]
+    if not brackets:
+        return first.select("*", *[F.lit(None).cast("double").alias(f"q{j}") for j in range(len(probabilities))])
+    below = df.agg(*[F.count_if(values[c] < lo) for c, _, _, _, lo, _ in brackets]).first()
+    targets = spark.createDataFrame(
+        [(c, j, h, int(h), min(int(h) + 1, last), n) for (c, j, h, last, _, _), n in zip(brackets, below)],
+        "column_name string, j int, h double, k long, k1 long, below long")
+    inside = F.array_compact(F.array(*[
+        F.when(values[c].between(lo, hi), F.struct(F.lit(c).alias("column_name"), F.lit(j).alias("j"), values[c].alias("v")))
+        for c, j, _, _, lo, hi in brackets]))
+    groups = df.select(F.inline(inside)).groupBy("column_name", "j", "v").agg(F.count(F.lit(1)).alias("c"))
     run = Window.partitionBy("column_name", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    spans = (groups.withColumn("_end", F.sum("c").over(run))
-             .withColumn("_start", F.col("_end") - F.col("c"))
-             .join(targets.select("column_name", "j", "h", "k", "k1"), ["column_name", "j"]))
+    # One target per column and probability: a proven small size to broadcast.
+    spans = (groups.withColumn("_upto", F.sum("c").over(run)).join(F.broadcast(targets), ["column_name", "j"])
+             .withColumn("_end", F.col("below") + F.col("_upto"))
+             .withColumn("_start", F.col("_end") - F.col("c")))
     at = spans.groupBy("column_name", "j", "h", "k").agg(
         F.max(F.when(_covers("k"), F.col("v"))).alias("vk"),
         F.max(F.when(_covers("k1"), F.col("v"))).alias("vk1"))
     q = F.col("vk") + (F.col("h") - F.col("k")) * (F.col("vk1") - F.col("vk"))
     wide = at.groupBy("column_name").agg(
         *[F.max(F.when(F.col("j") == j, q)).alias(f"q{j}") for j in range(len(probabilities))])
-    return first.drop("_b").join(wide, "column_name", "left")
+    return first.join(wide, "column_name", "left")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.schema import LANDED_SCHEMA
@@ -41,6 +42,10 @@ class IngestPaths:
         return f"{self.root}/_checkpoints/quarantine"
 
 
+# Tasks that write one year's rows of a micro-batch: at most so many files per year and batch.
+WRITERS_PER_YEAR = 8
+
+
 def start_ingest(stream: DataFrame, paths: IngestPaths, available_now: bool = True,
                  processing_time: str | None = None) -> list[StreamingQuery]:
     """Start the landing and quarantine queries on a message stream.
@@ -53,7 +58,8 @@ def start_ingest(stream: DataFrame, paths: IngestPaths, available_now: bool = Tr
             return w.trigger(availableNow=True)
         return w.trigger(processingTime=processing_time or "10 seconds")
 
-    landed = land_messages(stream)
+    # Without this every task would write a file for each year it meets.
+    landed = land_messages(stream).repartition("year", F.pmod(F.xxhash64("Num_Acc"), F.lit(WRITERS_PER_YEAR)))
     q_raw = trig(landed.writeStream.format("parquet").partitionBy("year")
                  .option("checkpointLocation", paths.raw_checkpoint)).start(paths.raw)
     q_bad = trig(undecodable(stream).writeStream.format("parquet")

@@ -186,3 +186,17 @@ def test_saved_encoder_encodes_later_rows_the_same(spark, scratch_dir):
     a = [list(r.lum_vec) for r in features.apply_one_hot(model, later, ["lum"], "_vec").collect()]
     b = [list(r.lum_vec) for r in features.apply_one_hot(again, later, ["lum"], "_vec").collect()]
     assert a == b == [[0.0, 0.0, 1.0], [0.0, 1.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
+
+
+def test_one_hot_of_columns_with_one_value_or_none(spark):
+    from roadlens.operators import features
+    df = spark.createDataFrame([("1", None), (None, None), ("1", None)], "lum string, atm string")
+    got, _ = features.encode_categoricals(df, ["lum", "atm"])
+    assert sorted((r.lum_vec, r.atm_vec) for r in got.collect()) == [([0.0], []), ([1.0], []), ([1.0], [])]
+
+
+def test_quantiles_skip_columns_without_values(spark):
+    from roadlens.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame([(1.0, None, float("nan")), (4.0, None, None)], "x double, y double, z double")
+    assert [(r.column_name, r.p, r.q) for r in exact_quantiles(df, ["x", "y", "z"], [0.5]).collect()] == [("x", 0.5, 2.5)]
+    assert exact_quantiles(df, ["y"], [0.5]).count() == 0
