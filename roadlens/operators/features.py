@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.runtime import bounded_broadcast, saved
 from roadlens.schema import CATEGORICAL_CODES
 
 
@@ -70,12 +71,37 @@ def encode_categoricals(df: DataFrame, columns: Sequence[str] = CATEGORICAL_CODE
     return apply_one_hot(model, df, columns, suffix), model
 
 
+def frequency_ranks(df: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Index the text values of ``column`` by descending frequency, ties in string order, and count them.
+
+    Same indices as ``fit_index``, as a table (``column``, ``index``) instead of a list on the driver, for
+    columns of many values. Values are numbered within one frequency and prefix at a time; running
+    totals over those groups give where each starts.
+    """
+    counts = saved(df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+                   .withColumn("_prefix", F.substring(column, 1, 3)), "value-counts")
+    group = ["_n", "_prefix"]
+    before = Window.orderBy(F.desc("_n"), "_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (counts.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+              .select(*group, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy(column)) - 1
+    return counts.join(starts, group).select(column, (F.col("_start") + within).alias("index")), counts.count()
+
+
 def feature_vectors(df: DataFrame, numeric: Sequence[str] = ("lat", "long"), hour: str = "hour",
-                    indexed: Sequence[str] = ("dep", "gps", "com", "atm", "col")) -> DataFrame:
+                    indexed: Sequence[str] = ("dep", "gps", "com", "atm", "col"),
+                    many_valued: Sequence[str] = ("com",)) -> DataFrame:
     """One numeric feature array per row: coordinates (missing -> column mean), hour (missing -> 0),
-    then the frequency indices of ``indexed``. Columns: Num_Acc, features."""
-    model = fit_index(df, indexed, "__i")
-    out = apply_index(model, df, indexed, "__i")
+    then the frequency indices of ``indexed``. Columns: Num_Acc, features.
+
+    Columns in ``many_valued`` are indexed by a join, the others by a fitted indexer.
+    """
+    coded = [c for c in indexed if c not in many_valued]
+    out = apply_index(fit_index(df, coded, "__i"), df, coded, "__i") if coded else df
+    for c in many_valued:
+        ranks, k = frequency_ranks(df, c)
+        out = (out.join(bounded_broadcast(ranks.withColumnRenamed("index", f"__i_{c}")), c, "left")
+               .withColumn(f"{c}__i", F.coalesce(f"__i_{c}", F.lit(k))))
     means = df.agg(*[F.avg(c).alias(f"__m_{c}") for c in numeric])
     out = out.crossJoin(F.broadcast(means))
     parts = [F.coalesce(F.col(c), F.col(f"__m_{c}")).cast("double") for c in numeric]

@@ -13,7 +13,7 @@ Stage overview::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import hour_of_day, is_json_object, parse_int, parse_number, strip_float_suffix
@@ -141,24 +141,22 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: arrivals, null, malformed and decodable values, repeats, time span."""
-    msgs = messages(spark, tables_dir).withColumn("_ok", is_json_object("value"))
-    per_part = msgs.groupBy("msg_partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.col("value").isNotNull() & ~F.col("_ok")).alias("malformed"),
-        F.count_if(F.col("_ok")).alias("decoded"),
-        F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
-    # A repeat is any occurrence of a value after its first in (partition, offset) order: count
-    # occurrences per (value, partition), then subtract the first in the value's lowest partition.
-    occ = (msgs.where("_ok").groupBy("value", "msg_partition").agg(F.count(F.lit(1)).alias("n")))
-    first = occ.groupBy("value").agg(F.min("msg_partition").alias("_first_part"))
-    rep = (occ.join(first, "value")
-           .withColumn("r", F.col("n") - F.when(F.col("msg_partition") == F.col("_first_part"), 1).otherwise(0))
-           .groupBy("msg_partition").agg(F.sum("r").alias("repeats")))
-    out = per_part.join(rep, "msg_partition", "left")
-    return out.select("msg_partition", "messages", "null_values", "malformed", "decoded",
-                      F.coalesce(F.col("repeats"), F.lit(0)).cast("bigint").alias("repeats"),
-                      "first_ts", "last_ts")
+    ok = F.coalesce(is_json_object("value"), F.lit(False))
+    msgs = messages(spark, tables_dir).select("msg_partition", "msg_ts", F.isnull("value").alias("_null"), ok.alias("_ok"),
+                                              F.when(ok, F.sha2("value", 256)).alias("_digest"))
+    # One row per payload and partition, with a digest in place of the text. A repeat is any occurrence of
+    # a payload after its first, which lies in the lowest partition that holds it.
+    per_payload = msgs.groupBy("_digest", "msg_partition", "_null", "_ok").agg(
+        F.count(F.lit(1)).alias("n"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
+    is_first = F.col("msg_partition") == F.min("msg_partition").over(Window.partitionBy("_digest"))
+    counted = per_payload.withColumn("_again", F.when(F.col("_ok"), F.col("n") - is_first.cast("int")).otherwise(0))
+    return counted.groupBy("msg_partition").agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(F.col("_null"), F.col("n")).otherwise(0)).alias("null_values"),
+        F.sum(F.when(~F.col("_null") & ~F.col("_ok"), F.col("n")).otherwise(0)).alias("malformed"),
+        F.sum(F.when(F.col("_ok"), F.col("n")).otherwise(0)).alias("decoded"),
+        F.sum("_again").alias("repeats"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
 
 
 def land_raw(landed: DataFrame, uri: str, max_records_per_file: int = 1_000_000) -> None:

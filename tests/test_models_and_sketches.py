@@ -136,3 +136,15 @@ def test_other_lighting_models_predict_known_codes(spark, sf_small, model):
     rows = pred.collect()
     train = {r.lum for r in reports.curated(spark, sf_small).where("lum IS NOT NULL").collect()}
     assert rows and all(r.prediction in train for r in rows)
+
+
+def test_frequency_ranks_equal_a_sorted_count(spark):
+    from roadlens.operators.features import frequency_ranks
+
+    # Ties within and across prefixes, an empty text, texts shorter than the prefix, and nulls.
+    values = ["75056"] * 3 + ["75101", "75100", "7", "", "é", "2A004", "2A004", "13055", "13055", None, None]
+    ranks, k = frequency_ranks(spark.createDataFrame([(v,) for v in values], "com string"), "com")
+    counts = Counter(v for v in values if v is not None)
+    want = {v: i for i, v in enumerate(sorted(counts, key=lambda v: (-counts[v], v.encode())))}
+    assert {r.com: r["index"] for r in ranks.collect()} == want
+    assert k == len(want)
