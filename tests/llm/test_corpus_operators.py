@@ -179,6 +179,15 @@ def test_repeated_passages_are_found(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passage_of_lines_known_from_older_documents(spark):
+    """Each line stands in an older document of its own, the passage only in the last two."""
+    rng = random.Random(6)
+    lines = [_text(rng, 20) for _ in range(3)]
+    texts = [f"{_text(rng, 30)} {t} {_text(rng, 30)}" for t in (*lines, " ".join(lines), " ".join(lines))]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found] == [(4, 3, 30, 90)]
+
+
 def test_toxic_documents_are_told_apart(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
