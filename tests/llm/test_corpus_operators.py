@@ -188,6 +188,16 @@ def test_passage_of_lines_known_from_older_documents(spark):
     assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found] == [(4, 3, 30, 90)]
 
 
+@pytest.mark.parametrize("every", [5, 6, 11])
+def test_passages_with_many_changed_words(spark, every):
+    rng = random.Random(7)
+    words = _text(rng, 64).split(" ")
+    changed = " ".join(f"new{i}" if i % every == every - 1 else w for i, w in enumerate(words))
+    texts = [f"{_text(rng, 30)} {t} {_text(rng, 30)}" for t in (" ".join(words), changed)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found] == [(1, 0, 30, 94)]
+
+
 def test_toxic_documents_are_told_apart(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
