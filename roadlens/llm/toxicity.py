@@ -23,7 +23,8 @@ from roadlens.runtime import saved
 
 # Labelled documents read for the lexicon and for the logistic model, at most, of either label.
 FIT_DOCUMENTS = 5_000
-MOST_TERMS = 500
+# Toxic texts that must have a term before it counts as evidence.
+LEAST_TEXTS = 3
 # Natural logarithm of how many times more often toxic documents must use a term.
 LEAST_WEIGHT = 3.0
 STEMS = (4, 5)
@@ -189,7 +190,10 @@ def _sample(labels: DataFrame) -> DataFrame:
 
 
 def fit_lexicon(texts: DataFrame) -> dict[str, float]:
-    """Terms that toxic texts (``text``, ``toxic``) use far more often than others; copies count once."""
+    """Terms that toxic texts (``text``, ``toxic``) use far more often than others; copies count once.
+
+    Every term with enough evidence is kept, so the number of texts bounds the lexicon.
+    """
     low = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.regexp_extract_all(low, F.lit(_LETTERS), 0)
     stems = [F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*")))
@@ -199,10 +203,8 @@ def fit_lexicon(texts: DataFrame) -> dict[str, float]:
     counts = (once.select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("term"))
               .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     weight = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))
-    least = max(3, n.get(1, 0) // 100)
-    rows = (counts.where((F.col("bad") >= least) & (F.length("term") >= 3) & (F.length("term") <= 100))
-            .withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
-            .orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "term").limit(MOST_TERMS).collect())
+    rows = (counts.where((F.col("bad") >= LEAST_TEXTS) & (F.length("term") >= 3) & (F.length("term") <= 100))
+            .withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT).collect())
     return {r["term"]: r["weight"] for r in rows}
 
 

@@ -207,6 +207,16 @@ def test_toxic_documents_are_told_apart(spark, data_root):
     assert hit > 0.85 * toxic and wrong < 0.01 * clean and docs.count() > 0
 
 
+def test_rare_insults_are_learned(spark):
+    """Made-up words, each in five of 1,000 toxic texts and in no clean one."""
+    names = ["".join("bdfgklmnprstvz"[i // 14 ** k % 14] + "aeiou"[(i + k) % 5] for k in range(3)) for i in range(2000)]
+    toxic = [(f"you {' '.join(names[(i + 200 * k) % 600] for k in range(3))} {'x' * (i // 600 + 1)}", 1) for i in range(1000)]
+    clean = [(f"we {'y' * 3}{name}", 0) for name in names]
+    terms = toxicity.fit_lexicon(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    used = [n for n in names[:600] if sum(n in t.split(" ") for t, _ in toxic) >= 5]
+    assert len(used) > 500 and set(used) <= set(terms)
+
+
 def test_misspelled_and_quoted_terms():
     """Made-up sentences around one insult."""
     lexicon = toxicity.Lexicon({"idiot": 3.0, "scum": 2.0, "mor*": 1.0})
