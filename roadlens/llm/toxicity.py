@@ -9,6 +9,7 @@ words inside quotation marks, and a logistic model learned on other labelled doc
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +34,8 @@ WINDOW = 10
 FEATURES = ["_abuse", "_window", "_quoted", "_misspelled", "_density"]
 _LETTERS = r"[a-z\x{80}-\x{10FFFF}]+"
 _SLOTS = 1 << 20
+_CLOSING = {a.encode(): b.encode() for a, b in ('""', "“”", "«»", "„“")}
+_MARKS = re.compile("[\"]|“|”|«|»|„".encode())
 
 
 class Lexicon:
@@ -120,14 +123,17 @@ def _slot(code: np.ndarray) -> np.ndarray:
     return ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
 
 
-def quoted(text: bytes, start: int, end: int) -> bool:
-    """Whether the bytes ``start`` to ``end`` stand between quotation marks on one line, near by."""
-    before = text[max(0, start - 200):start].rpartition(b"\n")[2]
-    after = text[end:end + 200].partition(b"\n")[0]
-    if before.count(b'"') % 2 and b'"' in after:
-        return True
-    return any(before.rfind(a) > before.rfind(b) and b in after
-               for a, b in (("“".encode(), "”".encode()), ("«".encode(), "»".encode()), ("„".encode(), "“".encode())))
+def quotations(line: bytes) -> np.ndarray:
+    """For every byte of a line, whether it stands between quotation marks; a mark without its partner counts for nothing."""
+    inside = np.zeros(len(line), dtype=bool)
+    opened: dict[bytes, int] = {}
+    for found in _MARKS.finditer(line):
+        mark = found.group()
+        if mark in opened:
+            inside[opened.pop(mark):found.start()] = True
+        elif mark in _CLOSING:
+            opened.setdefault(_CLOSING[mark], found.end())
+    return inside
 
 
 def text_features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
@@ -140,13 +146,18 @@ def text_features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     hits: dict[int, list[tuple[int, float, float, bool]]] = {}
     found = lexicon.candidates(low, starts, ends) if len(starts) else []
     owners = np.searchsorted(first, found, side="right") - 1
+    breaks = np.flatnonzero(data == 10) if len(found) else found
+    line, until, inside = 0, -1, np.zeros(0, dtype=bool)
     for at, owner in zip(found, owners):
         s, e = int(starts[at]), int(ends[at])
         exact, near = lexicon.weight(low[s:e].tobytes())
         if exact or near:
-            line = data[max(offsets[owner], s - 200):min(offsets[owner + 1], e + 200)].tobytes()
-            shift = s - max(int(offsets[owner]), s - 200)
-            hits.setdefault(int(owner), []).append((int(at), exact, near, quoted(line, shift, shift + e - s)))
+            if s >= until:
+                k = int(np.searchsorted(breaks, s))
+                line = max(int(offsets[owner]), int(breaks[k - 1]) + 1 if k else 0)
+                until = min(int(offsets[owner + 1]), int(breaks[k]) if k < len(breaks) else len(data))
+                inside = quotations(data[line:until].tobytes())
+            hits.setdefault(int(owner), []).append((int(at), exact, near, bool(inside[s - line])))
     for owner, found_here in hits.items():
         at, exact, near, said = (np.array(x) for x in zip(*found_here))
         open_weight = np.where(said, 0.0, exact)

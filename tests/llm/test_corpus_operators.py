@@ -227,6 +227,15 @@ def test_misspelled_and_quoted_terms():
     assert plain[0] > 0 and plain[2] == 0 and said[0] == 0 and said[2] > 0 and not none.any()
 
 
+def test_quotations_are_told_over_long_lines():
+    """Made-up lines: an insult deep inside a quotation, and one between two quotations."""
+    import pyarrow as pa
+    long = "and so on " * 40
+    texts = [f'he said "{long} idiot {long}" twice', f'"{long}" you idiot "{long}"', f"„{long}“ you idiot „{long}“ “x”", f'"\nidiot "']
+    found = toxicity.text_features(toxicity.Lexicon({"idiot": 3.0}), pa.array(texts))
+    assert [(f[0] > 0, f[2] > 0) for f in found] == [(False, True), (True, False), (True, False), (True, False)]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     """Made-up calls: a chain, a cycle, missing and mistyped arguments, broken JSON and null ids."""
     calls = [(1, 5, "c", "add", '{"b":2, "a":{"$result":"b"}}'), (1, 3, "b", "add", '{"a":1,"b":{"$result":"a"}}'), (1, 1, "a", "add", '{"b":1,"a":1}'),
