@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadlens.llm import (block_names, kd_shards, mixing, near_duplicates, passages, pieces, pivot_search, queries, token_spans,
                           tool_calls, toxicity)
 
@@ -236,6 +237,20 @@ def test_quotations_are_told_over_long_lines():
     assert [(f[0] > 0, f[2] > 0) for f in found] == [(False, True), (True, False), (True, False), (True, False)]
 
 
+def test_stages_keep_rows_without_id_and_one_of_repeated_rows(spark):
+    rng = random.Random(8)
+    a, b, c, d, e, f = (_text(rng, 40) for _ in range(6))
+    rows = [(1, a, "a"), (1, a, "a"), (None, b, "a"), (None, c, "a"), (None, a, "a"), (2, d, "a"), (2, e, "b"), (3, f, "c"), (4, f"{f} end", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    once = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(map(str, once.collect())) == sorted(map(str, docs.where("doc_id is not null or text != '%s'" % a).distinct().collect()))
+    apart = corpus_pipeline.drop_near_copies(spark, once, "")
+    assert sorted(r.text for r in apart.collect()) == sorted([a, b, c, d, e, f])
+    # The first source gives half of 360 words: four documents of 40 words, one of them twice.
+    mixed = [r.text for r in corpus_pipeline.mix(spark, apart, "").where("source = 'a'").collect()]
+    assert set(mixed) == {a, b, c, d} and len(mixed) == 5
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     """Made-up calls: a chain, a cycle, missing and mistyped arguments, broken JSON and null ids."""
     calls = [(1, 5, "c", "add", '{"b":2, "a":{"$result":"b"}}'), (1, 3, "b", "add", '{"a":1,"b":{"$result":"a"}}'), (1, 1, "a", "add", '{"b":1,"a":1}'),
