@@ -28,8 +28,8 @@ from roadlens.operators.components import components
 from roadlens.runtime import saved
 
 POSITIONS, INDEXED, CHUNK = 64, 32, 4
-# Differing positions allowed among all 64: at similarity 0.8 exceeded about once in 10,000 pairs.
-MOST_DIFFERENT = 25
+# Differing positions allowed among all 64: at similarity 0.8 exceeded by about 3 in 10 million pairs.
+MOST_DIFFERENT = 30
 BLOCK_ROWS = 1024
 _RNG = np.random.default_rng(SEED + 1)
 _MULTIPLY = _RNG.integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

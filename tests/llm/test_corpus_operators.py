@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -79,6 +80,12 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_signatures_lose_hardly_any_similar_pair():
+    """At a similarity of 0.8 each position differs with a chance of 0.2."""
+    n = near_duplicates.POSITIONS
+    assert sum(comb(n, k) * 0.2 ** k * 0.8 ** (n - k) for k in range(near_duplicates.MOST_DIFFERENT + 1, n + 1)) < 1e-6
+
+
 def test_near_duplicates_of_real_texts(spark, sf_small):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in queries.near_duplicate_documents(spark, sf_small).collect()}
