@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.runtime import new_run_dir
+
 # A run of anything but the six ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -52,3 +54,22 @@ def block_pairs(rows: DataFrame, key: str, member: str, block_rows: int) -> Data
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("task", F.xxhash64(F.col(key), F.least("_own", "_other"), F.greatest("_own", "_other")))
             .drop("_own", "_other", "_blocks"))
+
+
+class Generations:
+    """A table that every round of a computation replaces.
+
+    Each generation is written to the cluster's shared folder, so a lost executor costs only its own tasks. The
+    generation before it, which this object wrote itself, is deleted once the new one is complete.
+    """
+
+    def __init__(self, spark: SparkSession, step: str):
+        self._spark, self._step, self._latest = spark, step, None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        before, self._latest = self._latest, new_run_dir(self._spark, self._step)
+        df.write.parquet(self._latest)
+        if before:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        return self._spark.read.schema(df.schema).parquet(self._latest)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import (block_names, kd_shards, mixing, near_duplicates, passages, pieces, pivot_search, token_spans,
-                          toxicity)
+from roadlens.llm import (block_names, centroids, fill_middle, kd_shards, mixing, near_duplicates, passages, pieces, pivot_search,
+                          repeated_bytes, token_spans, toxicity)
 from roadlens.sources.tables import read_table
 
 # Words each source gives: weights by sources in code-point order, and the size of the mix against all words.
@@ -80,3 +80,30 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier document."""
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests, with the digest of the text rebuilt from it."""
+    moved = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in an earlier one, in strings of 50 bytes, and a digest of the rest."""
+    cut = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the vectors, with the distances summed over each and over all."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    digests = [centroids.centroid_digest(c) for c in found.centroids]
+
+    def of_cluster(values: list, kind: str) -> F.Column:
+        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.members.select("vec_id", "cluster", "distance", of_cluster(found.inertias, "long").alias("cluster_inertia"),
+                                F.lit(sum(found.inertias)).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"))

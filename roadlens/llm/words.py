@@ -110,3 +110,33 @@ def per_text_words(texts: pa.Array, lower: bool = False, part_bytes: int = 4 <<
         for i in range(hi - lo):
             yield words[first[i]:first[i + 1]]
         lo = hi
+
+
+def byte_slices(batch: pa.RecordBatch, column: str, part_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of at most about ``part_bytes`` of text, or of one longer text."""
+    cuts = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // part_bytes
+    lo = 0
+    while lo < len(batch):
+        hi = int(np.searchsorted(cuts, cuts[lo], side="right"))
+        yield batch.slice(lo, hi - lo)
+        lo = hi
+
+
+def cuts_of(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys start, and the end."""
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The values between neighbouring cuts: the least, then what the others add in as few bytes as it takes."""
+    out = []
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        least = values[lo:hi].min()
+        more = (values[lo:hi] - least).view(np.uint64)
+        out.append(least.tobytes() + more.astype(np.min_scalar_type(int(more.max()))).tobytes())
+    return pa.array(out, pa.binary())
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` values of one entry of ``packed``."""
+    return np.frombuffer(data, f"u{(len(data) - 8) // n}", offset=8).astype(np.int64) + np.frombuffer(data, np.int64, 1)
