@@ -24,9 +24,9 @@ GRAM = 20
 # Strings in one run, at most: repetitive texts would otherwise give runs without end.
 RUN_STRINGS = 64
 # Text that a task holds, on average.
-TASK_BYTES = 32 << 20
-# Symbols per suffix array, unless one gram alone has more.
-ARRAY_SYMBOLS = 200_000
+TASK_BYTES = 8 << 20
+# Symbols per suffix array, unless one gram alone has more. Small ones stay in the processor's cache.
+ARRAY_SYMBOLS = 20_000
 # Differing runs around one gram that may share an array. With more, their strings are grouped across the cluster instead.
 CROWD = 10_000
 # Runs of strings, packed: documents, first places, numbers of strings, and hashes unless the run is known to be repeated.

@@ -43,6 +43,17 @@ def lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[list[int]]]:
     while g >= 0:
         own = members[g] if size[g] == len(members[g]) else [i for i in members[g] if group[i] == g]
         finished.append(own)
+        if len(own) == 1:
+            i = own[0]
+            p = i - 1
+            while done[p]:
+                p = smaller[p]
+            smaller[i] = p
+            done[i] = 1
+            if p >= 0 and size[group[p]] > 1:
+                lift(group[p], [p])
+            g = below[g]
+            continue
         times: dict[int, int] = {}
         for i in own:
             p = i - 1
