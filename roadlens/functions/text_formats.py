@@ -8,8 +8,9 @@ the field, and a quoted field that never closes runs to the end of the line.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.schema import CANONICAL_COLUMNS
@@ -66,56 +67,39 @@ def header_separator(header_line) -> Column:
 # ----------------------------------------------------------------------------------------------
 
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(value) -> Column:
     """True when the whole text is one valid JSON object (`{}` included); false for null, broken or other JSON.
 
-    Spark's JSON functions stop reading at the end of the first value. Set inside another object, before a
-    further member, the text is only valid if nothing follows its value.
+    Spark's JSON functions stop reading at the end of the first value. As the first of two elements of an array of
+    objects, the text is only valid if it is an object and nothing follows it.
     """
-    framed = F.from_json(F.concat(F.lit('{"value":'), _col(value), F.lit(',"end":1}')),
-                         "value map<string,string>, end int", {"allowSingleQuotes": "false"})
-    return F.coalesce(framed["value"].isNotNull() & (framed["end"] == 1), F.lit(False))
+    framed = F.from_json(F.concat(F.lit("["), _col(value), F.lit(",{}]")), "array<struct<_: string>>", _STRICT)
+    return F.coalesce((F.size(framed) == 2) & F.get(framed, F.lit(0)).isNotNull(), F.lit(False))
 
 
-# A key followed by a numeric value; group 1 is the key, group 2 the number as written.
-_NUMERIC_MEMBER = r'[{,]\s*"([^"\\]*)"\s*:\s*(' + _JSON_NUMBER + r")\s*(?=[,}])"
-
-
-def numeric_members(value) -> tuple[Column, Column]:
-    """Keys with numeric values and those numbers' text, in order, found in two regex passes."""
-    value = _col(value)
-    return (F.regexp_extract_all(value, F.lit(_NUMERIC_MEMBER), 1),
-            F.regexp_extract_all(value, F.lit(_NUMERIC_MEMBER), 2))
-
-
-def number_text(keys: Column, numbers: Column, key: str) -> Column:
-    """The text of ``key``'s numeric value, or null when its value is not a number."""
-    pos = F.array_position(keys, F.lit(key)).cast("int")
-    return F.when(pos > 0, F.element_at(numbers, pos))
+def json_fields_as_text(df: DataFrame, keep: Sequence[str] = (), keys: Sequence[str] = CANONICAL_COLUMNS, value: str = "value",
+                        number_suffix: str | None = None) -> DataFrame:
+    """The columns ``keep`` and each key of the JSON objects in ``value`` as text: strings decoded, numbers exactly as written.
 
+    Spark's JSON reader re-renders numbers with a fraction or exponent (`48.8501200` becomes `48.85012`), so the text of
+    such a value is taken from the message itself, if it is the field's own value and not that of an equally named
+    key inside another field. An absent key or null is null. With ``number_suffix``, one trailing copy of it is removed from
+    numbers only (`930.0` -> `930` for `.0`).
+    """
+    # Parsed in a projection of its own, so that one parse serves all fields.
+    parsed = df.select(*keep, F.col(value).alias("_json"), F.from_json(value, ", ".join(f"`{k}` string" for k in keys)).alias("_fields"))
 
-def json_fields_as_text(value, keys=CANONICAL_COLUMNS, number_suffix: str | None = None) -> list[Column]:
-    """Each key of a JSON object as text: strings decoded, numbers exactly as written, null for null.
+    def text_of(key: str) -> Column:
+        read = F.col("_fields").getField(key)
+        written = F.regexp_extract("_json", rf'[{{,]\s*"{re.escape(key)}"\s*:\s*({_JSON_NUMBER})\s*[,}}]', 1)
+        same = written.try_cast("double") == read.try_cast("double")
+        number = F.regexp_replace(written, re.escape(number_suffix) + "$", "") if number_suffix else written
+        return F.when(read.rlike("^-?[0-9][0-9.E-]*[.E]") & same, number).otherwise(read).alias(key)
 
-    Spark's JSON reader re-renders numbers (`48.8501200` becomes `48.85012`), so the text of a
-    numeric value is taken from the message itself, if it is the field's own value and not that of an equally named
-    key inside another field. With ``number_suffix``, one trailing copy of
-    it is removed from numbers only (`930.0` -> `930` for `.0`).
-    """
-    value = _col(value)
-    schema = ", ".join(f"`{k}` string" for k in keys)
-    parsed = F.from_json(value, schema)
-    num_keys, num_vals = numeric_members(value)
-    out = []
-    for k in keys:
-        raw = number_text(num_keys, num_vals, k)
-        raw = F.when(raw.try_cast("double") == parsed.getField(k).try_cast("double"), raw)
-        if number_suffix:
-            raw = F.regexp_replace(raw, re.escape(number_suffix) + "$", "")
-        out.append(F.coalesce(raw, parsed.getField(k)).alias(k))
-    return out
+    return parsed.select(*keep, *map(text_of, keys))
 
 
 def json_object_of_text(columns) -> Column:

@@ -6,7 +6,10 @@ cell costs one partial row per task) optionally followed by a top-k over the sma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import accident_timestamp, finite_coordinates, grid_cell
@@ -181,3 +184,48 @@ def hotspot_zones(curated: DataFrame, cell_deg: float = 0.1, factor: float = 5.0
     order = Window.orderBy(F.desc("zone_n"), "first")
     return (zoned.join(sizes.withColumn("zone", F.row_number().over(order)), "first")
             .select("cell_lat", "cell_lon", "n", "zone", "zone_n"))
+
+
+def significant_hotspots(curated: DataFrame, cell_deg: float = 0.1, least_z: float = 1.96) -> DataFrame:
+    """Map cells whose neighbourhood holds more accidents than chance explains, by the Getis-Ord Gi* score.
+
+    A non-empty cell is compared, together with the non-empty ones of the eight around it, with all non-empty cells. ``z`` tells by how many
+    standard deviations the neighbourhood's accidents exceed the mean; it is null where there is nothing to compare with: a single cell,
+    a neighbourhood of all cells, or equal counts everywhere. Cells on either side of the 180th meridian are not neighbours.
+    """
+    cells = saved(geo_heatmap(curated, cell_deg), "map-cells")
+    steps = F.array(*[F.struct(F.lit(up).alias("up"), F.lit(right).alias("right")) for up in (-1, 0, 1) for right in (-1, 0, 1)])
+    # Every cell adds its count to the nine cells it belongs to; no cell looks up its neighbours.
+    around = (cells.select("cell_lat", "cell_lon", "n", F.explode(steps).alias("s"))
+              .groupBy((F.col("cell_lat") + F.col("s.up")).alias("cell_lat"), (F.col("cell_lon") + F.col("s.right")).alias("cell_lon"))
+              .agg(F.count(F.lit(1)).alias("_k"), F.sum("n").alias("_near")))
+    totals = cells.agg(F.count(F.lit(1)).alias("_cells"), F.avg("n").alias("_mean"), F.stddev_pop("n").alias("_sd"),
+                       (F.min("n") < F.max("n")).alias("_differ"))
+    spread = F.col("_sd") * F.sqrt((F.col("_cells") * F.col("_k") - F.col("_k") * F.col("_k")) / (F.col("_cells") - 1))
+    comparable = (F.col("_cells") > 1) & (F.col("_k") < F.col("_cells")) & F.col("_differ")
+    scored = attach_one_row(cells.join(around, ["cell_lat", "cell_lon"]), totals)
+    z = F.when(comparable, F.try_divide(F.col("_near") - F.col("_k") * F.col("_mean"), spread))
+    return (scored.select("cell_lat", "cell_lon", "n", z.alias("z"))
+            .withColumn("hotspot", F.coalesce(F.col("z") >= F.lit(float(least_z)), F.lit(False))))
+
+
+def map_counts_by_zoom(curated: DataFrame, deepest: int = 12) -> DataFrame:
+    """Accidents per tile of the square web map, for every zoom from 0 to ``deepest``.
+
+    Accidents are counted once, in the finest tiles; each coarser zoom adds up four tiles of the one below it. Rows beyond the map's edge near
+    the poles lie in its outermost tiles.
+    """
+    side, phi = 1 << deepest, F.radians("lat")
+    across = (F.col("long") + 180) / 360
+    # At the south pole the logarithm has no value; the tile is the last one.
+    down = F.coalesce((1 - F.ln(F.tan(phi) + 1 / F.cos(phi)) / F.lit(math.pi)) / 2, F.lit(1.0))
+
+    def tile(share: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.lit(side - 1), F.floor(share * side))).cast("int")
+    tiles = saved(curated.where(finite_coordinates("lat", "long")).groupBy(tile(across).alias("x"), tile(down).alias("y")).agg(_count()), "map-tiles")
+    zooms = [tiles]
+    for _ in range(deepest):
+        finer = zooms[-1]
+        zooms.append(finer.groupBy(F.shiftright("x", 1).alias("x"), F.shiftright("y", 1).alias("y")).agg(F.sum("n").alias("n")))
+    levels = [t.select(F.lit(deepest - i).alias("zoom"), "x", "y", "n") for i, t in enumerate(zooms)]
+    return reduce(DataFrame.union, reversed(levels))

@@ -65,7 +65,7 @@ def _max_bins(df: DataFrame, categorical: Sequence[str]) -> int:
 
 def severity_rows(curated: DataFrame, severity: DataFrame) -> DataFrame:
     """Curated rows with a non-null severity label ``grav``."""
-    labels = severity.where(F.col("grav").isNotNull()).select("Num_Acc", "grav")
+    labels = severity.where(F.col("grav").isNotNull()).select("Num_Acc", F.col("grav").cast("int").alias("grav"))
     return curated.join(labels, "Num_Acc", "inner")
 
 
@@ -79,11 +79,10 @@ def fit_severity(train: DataFrame, trees: int = 20, depth: int = 8) -> PipelineM
     return pipe.fit(data)
 
 
-def predict_severity(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    data = rows.select("Num_Acc", "grav", *[_numeric(c) for c in ("lat", "long", "hour")], "atm", "dep")
-    pred = model.transform(data)
-    return pred.select("Num_Acc", F.col("grav").cast("int").alias("grav"),
-                       F.col("prediction").cast("int").alias("prediction"))
+def predict_severity(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("Num_Acc", "grav")) -> DataFrame:
+    """The columns ``keep`` and the predicted severity of every row, also where features are missing or unknown to the model."""
+    data = rows.select(*keep, *[_numeric(c) for c in ("lat", "long", "hour")], "atm", "dep")
+    return model.transform(data).select(*keep, F.col("prediction").cast("int").alias("prediction"))
 
 
 def classify_severity(curated: DataFrame, severity: DataFrame) -> tuple[DataFrame, PipelineModel]:

@@ -13,18 +13,20 @@ Stage overview::
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions import hour_of_day, is_json_object, parse_int, parse_number, strip_float_suffix
-from roadlens.operators import features, impute, ml, search
+from roadlens.functions import is_json_object
+from roadlens.operators import features, ml, search
+from roadlens.operators.curation import curate, raw_key_counts
 from roadlens.operators.stats import pairwise_correlation
-from roadlens.runtime import ensure_checkpoint_dir, new_run_dir
-from roadlens.schema import CANONICAL_COLUMNS, CATEGORICAL_CODES, CURATED_COLUMNS, MESSAGE_SCHEMA, SOURCE_LINES_SCHEMA
-from roadlens.sources import catalog, csv_files, curated as curated_io, source_files, topics
+from roadlens.runtime import ensure_checkpoint_dir, new_run_dir, saved
+from roadlens.schema import CANONICAL_COLUMNS, CATEGORICAL_CODES, MESSAGE_SCHEMA, SOURCE_LINES_SCHEMA
+from roadlens.sources import catalog, csv_files, curated as curated_io, line_repair, source_files, topics, yearly
 from roadlens.sources.raw import clean_null_tokens, read_raw_clean
 from roadlens.sources.tables import read_table
-from roadlens.streaming import ingest, landing, reports as stream_reports
+from roadlens.streaming import ingest, landing, reports as stream_reports, scoring
 from roadlens.plans.reports import curated as read_curated_table, labels as read_labels
 
 CLEANED_COLUMNS = (*CANONICAL_COLUMNS, "file_name", "line_no")
@@ -79,6 +81,16 @@ def combine_csv_files(spark: SparkSession, paths: str | list[str], out: str, enc
     return cleaned.select("file_name", *CANONICAL_COLUMNS)
 
 
+def repair_broken_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover lines that an unquoted separator broke: they join the cleaned table, all other malformed lines stay in quarantine."""
+    out = new_run_dir(spark, "repair_lines")
+    parsed = source_files.parsed_lines(source_lines(spark, tables_dir))
+    repaired = saved(line_repair.repaired_lines(parsed), "repaired-lines")
+    left = source_files.malformed_lines(parsed).join(repaired.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_anti")
+    write_prepared(source_files.align_by_name(parsed).unionByName(repaired), left, out)
+    return repaired
+
+
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_files.malformed_lines(source_files.parsed_lines(source_lines(spark, tables_dir)))
 
@@ -127,8 +139,13 @@ def publish_accident_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ingest_from_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned source rows through the message topic into raw rows partitioned by year."""
+    return landed_sources(spark, cleaned_sources(spark, tables_dir))
+
+
+def landed_sources(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
+    """Publish cleaned rows on a topic of their own and land them from there; returns the raw rows."""
     run = new_run_dir(spark, "ingest_files")
-    msgs = topics.to_messages(cleaned_sources(spark, tables_dir))
+    msgs = topics.to_messages(cleaned)
     topics.publish(msgs, path=f"{run}/topic")
     paths = ingest.IngestPaths(f"{run}/landing")
     ingest.run_ingest(topics.read_topic_stream(spark, f"{run}/topic"), paths)
@@ -181,6 +198,24 @@ def ingest_accident_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_landed(spark, paths.raw).select(*CANONICAL_COLUMNS, "year")
 
 
+def land_messages_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into raw Parquet by year, each payload once however often it was sent."""
+    paths = ingest.IngestPaths(new_run_dir(spark, "ingest_once"))
+    ingest.run_ingest(message_stream(spark, tables_dir), paths, once=True)
+    return ingest.read_landed(spark, paths.raw).select(*CANONICAL_COLUMNS, "year")
+
+
+def score_incoming_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the severity of every accident on the topic with the model learned from labelled accidents."""
+    run = new_run_dir(spark, "score_messages")
+    rows = ml.severity_rows(read_curated_table(spark, tables_dir), read_labels(spark, tables_dir))
+    ml.fit_severity(rows.where(~ml.is_test_row())).save(f"{run}/model")
+    # The stream uses the saved model, so that a restart scores with the same one.
+    model = PipelineModel.load(f"{run}/model")
+    scoring.start_scoring(message_stream(spark, tables_dir), model, f"{run}/scores", f"{run}/_checkpoint").awaitTermination()
+    return scoring.read_scores(spark, f"{run}/scores")
+
+
 def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = ingest.IngestPaths(new_run_dir(spark, "ingest_stream"))
     ingest.run_ingest(message_stream(spark, tables_dir), paths)
@@ -213,70 +248,6 @@ def stream_latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- curation -------------------------------------------------------------------------------------
 
-def expand_year(an: F.Column, century: int | None) -> F.Column:
-    """Two-digit source years (1 to 99) as ``century + an``; other years unchanged."""
-    if century is None:
-        return an
-    return F.when((an >= 1) & (an < 100), an + F.lit(century)).otherwise(an)
-
-
-# Source files up to this year write a department as its number and one more digit (`750`, `010`),
-# Corsica's as 201 and 202 and overseas ones as later on (`971`).
-LAST_LONG_DEPARTMENTS = 2008
-
-
-def department(dep: F.Column, an: F.Column) -> F.Column:
-    """A department code in one form for all years: `01`, `75`, `2A`, `971`."""
-    code = F.trim(strip_float_suffix(dep))
-    long = F.lpad(code, 3, "0")
-    early = (F.when(long == "201", "2A").when(long == "202", "2B")
-             .when(long.rlike("^9[78][1-9]"), long).otherwise(F.substring(long, 1, 2)))
-    late = F.when(F.length(code) < 2, F.lpad(code, 2, "0")).otherwise(code)
-    return F.when(an <= LAST_LONG_DEPARTMENTS, early).otherwise(late)
-
-
-def degrees(lat: F.Column, long: F.Column) -> tuple[F.Column, F.Column]:
-    """Coordinates as degrees, from text with a dot or a comma, or scaled by 100,000 without one.
-
-    A pair is scaled if either value lies outside the range of degrees; both are then divided.
-    """
-    lat, long = (parse_number(F.regexp_replace(c, ",", ".")) for c in (lat, long))
-    scale = F.when(F.coalesce(F.abs(lat) > 90, F.lit(False)) | F.coalesce(F.abs(long) > 180, F.lit(False)), 100_000.0)
-    return lat / F.coalesce(scale, F.lit(1.0)), long / F.coalesce(scale, F.lit(1.0))
-
-
-def curated_year(raw: DataFrame, century: int | None) -> F.Column:
-    return F.coalesce(expand_year(parse_int(raw["an"]), century), F.lit(0))
-
-
-def curated_department(raw: DataFrame, century: int | None) -> F.Column:
-    """The department in one form; a row without a year takes that of its id, which starts with it."""
-    an = curated_year(raw, century)
-    return department(raw["dep"], F.when(an > 0, an).otherwise(F.substring(raw["Num_Acc"], 1, 4).try_cast("int")))
-
-
-def curate(raw: DataFrame, century: int | None = 2000) -> DataFrame:
-    """Raw text rows -> typed curated rows (row count unchanged).
-
-    Null tokens become nulls; ``an`` (two-digit years expanded), ``mois`` and ``jour`` become ints, coordinates
-    degrees, and codes lose the `.0` of numbers and take one form for all years; then the six imputation steps,
-    the hour of day, and one-hot vectors of the five small codes (fitted on these rows).
-    """
-    lat, long = degrees(F.col("lat"), F.col("long"))
-    typed = raw.select(
-        F.col("Num_Acc"), curated_year(raw, century).alias("an"),
-        parse_int("mois").alias("mois"), parse_int("jour").alias("jour"),
-        F.col("hrmn"), *[strip_float_suffix(c).alias(c) for c in CATEGORICAL_CODES],
-        strip_float_suffix("com").alias("com"), F.col("adr"), F.col("gps"), lat.alias("lat"), long.alias("long"),
-        curated_department(raw, century).alias("dep"), F.col("year"))
-    filled = impute.impute_all(typed).withColumn("hour", hour_of_day("hrmn"))
-    filled = filled.withColumn("hrmn", F.lpad(F.coalesce(F.regexp_replace("hrmn", "[^0-9]", ""), F.lit("")), 4, "0"))
-    # Imputation never touches the five codes, so the encoders are fitted on a scan of just those
-    # columns rather than on the imputed rows.
-    model = features.fit_one_hot(typed.select(*CATEGORICAL_CODES), CATEGORICAL_CODES)
-    return features.apply_one_hot(model, filled, CATEGORICAL_CODES).select(*CURATED_COLUMNS)
-
-
 def curate_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate the raw table and write it partitioned by year and department; read it back."""
     out = f"{new_run_dir(spark, 'curate')}/curated"
@@ -285,12 +256,16 @@ def curate_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated_io.read_curated(spark, out)
 
 
-def raw_key_counts(raw: DataFrame, century: int | None = 2000) -> DataFrame:
-    """Rows per curated (year, department) estimated from two raw columns, for file sizing.
+def load_yearly_delivery(spark: SparkSession, tables_dir: str, table: str, year: int = 2020) -> DataFrame:
+    """Load the source files of ``year`` into the curated folder ``table``, replacing that year only.
 
-    Rows whose department curation fills count under null here, which only shifts file sizes.
+    Returns rows per year and department of the whole table, and which of them were loaded now.
     """
-    return raw.groupBy(curated_year(raw, century).alias("an"), curated_department(raw, century).alias("dep")).count()
+    lines = source_lines(spark, tables_dir).where(F.col("file_name").like(f"caracteristique-{int(year)}-%.csv"))
+    delivered = landed_sources(spark, source_files.align_by_name(source_files.parsed_lines(lines)))
+    loaded = yearly.load_year(spark, clean_null_tokens(delivered), table, year)
+    counts = curated_io.read_curated(spark, table).groupBy("an", "dep").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("loaded", F.lit(loaded) & (F.col("an") == year))
 
 
 def publish_curated(spark: SparkSession, curated: DataFrame, schema_name: str = "accidents_db",

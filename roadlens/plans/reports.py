@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.functions import accident_timestamp as ts_expr
 from roadlens.functions import hour_of_day as hour_expr
 from roadlens.functions import hour_prefix as prefix_expr
-from roadlens.operators import analytics, impute, profile, quality, severity, sketches
+from roadlens.operators import analytics, impute, nearest, profile, quality, severity, sketches, stats
 from roadlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, SEVERITY_SCHEMA
 from roadlens.sources.raw import read_raw, read_raw_clean, type_raw
 from roadlens.sources.tables import read_table
@@ -59,6 +59,25 @@ def hotspot_zones(spark: SparkSession, tables_dir: str, cell_deg: float = 0.1, f
     return analytics.hotspot_zones(curated(spark, tables_dir), cell_deg, factor)
 
 
+def significant_hotspots(spark: SparkSession, tables_dir: str, cell_deg: float = 0.1, least_z: float = 1.96) -> DataFrame:
+    return analytics.significant_hotspots(curated(spark, tables_dir), cell_deg, least_z)
+
+
+def map_counts_by_zoom(spark: SparkSession, tables_dir: str, deepest: int = 12) -> DataFrame:
+    return analytics.map_counts_by_zoom(curated(spark, tables_dir), deepest)
+
+
+def categorical_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the coded features and severity hang together, pair by pair."""
+    rows = curated(spark, tables_dir).join(labels(spark, tables_dir), "Num_Acc", "left")
+    return stats.categorical_association(rows, ("lum", "agg", "int", "atm", "col", "gps", "com", "dep", "hour", "grav"))
+
+
+def department_from_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department of the nearest accident, for accidents that have a position but no department."""
+    return nearest.department_from_position(read_raw_clean(spark, tables_dir))
+
+
 def department_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.department_hour_summary(curated(spark, tables_dir))
 

@@ -9,12 +9,15 @@ files. A full reload uses a fresh output folder *and* checkpoint together (see `
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.functions import is_json_object
 from roadlens.schema import LANDED_SCHEMA
 from roadlens.streaming.landing import land_messages, undecodable
 
@@ -46,12 +49,34 @@ class IngestPaths:
 WRITERS_PER_YEAR = 8
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on disk, instead of in the executors' memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def first_of_each_payload(messages: DataFrame) -> DataFrame:
+    """One message per distinct JSON object, byte for byte, wherever in the topic its copies stand.
+
+    On a stream the state holds a digest of every payload seen, for good: a retry may come at any distance, so no watermark
+    lets go of one.
+    """
+    return (messages.where(is_json_object("value")).withColumn("_digest", F.unhex(F.sha2("value", 256)))
+            .dropDuplicates(["_digest"]).drop("_digest"))
+
+
 def start_ingest(stream: DataFrame, paths: IngestPaths, available_now: bool = True,
-                 processing_time: str | None = None) -> list[StreamingQuery]:
+                 processing_time: str | None = None, once: bool = False) -> list[StreamingQuery]:
     """Start the landing and quarantine queries on a message stream.
 
     With ``available_now`` the queries consume everything present and stop (the drained-topic
-    stop); otherwise they run on ``processing_time`` triggers until stopped.
+    stop); otherwise they run on ``processing_time`` triggers until stopped. With ``once``, copies of a payload land once.
     """
     def trig(w):
         if available_now:
@@ -59,17 +84,19 @@ def start_ingest(stream: DataFrame, paths: IngestPaths, available_now: bool = Tr
         return w.trigger(processingTime=processing_time or "10 seconds")
 
     # Without this every task would write a file for each year it meets.
-    landed = land_messages(stream).repartition("year", F.pmod(F.xxhash64("Num_Acc"), F.lit(WRITERS_PER_YEAR)))
-    q_raw = trig(landed.writeStream.format("parquet").partitionBy("year")
-                 .option("checkpointLocation", paths.raw_checkpoint)).start(paths.raw)
+    landed = (land_messages(first_of_each_payload(stream) if once else stream)
+              .repartition("year", F.pmod(F.xxhash64("Num_Acc"), F.lit(WRITERS_PER_YEAR))))
+    with state_on_disk(stream.sparkSession):
+        q_raw = trig(landed.writeStream.format("parquet").partitionBy("year")
+                     .option("checkpointLocation", paths.raw_checkpoint)).start(paths.raw)
     q_bad = trig(undecodable(stream).writeStream.format("parquet")
                  .option("checkpointLocation", paths.quarantine_checkpoint)).start(paths.quarantine)
     return [q_raw, q_bad]
 
 
-def run_ingest(stream: DataFrame, paths: IngestPaths) -> None:
+def run_ingest(stream: DataFrame, paths: IngestPaths, once: bool = False) -> None:
     """Consume the topic until drained and wait for both queries; an empty topic lands nothing."""
-    queries = start_ingest(stream, paths, available_now=True)
+    queries = start_ingest(stream, paths, available_now=True, once=once)
     for q in queries:
         q.awaitTermination()
 

@@ -22,18 +22,16 @@ from roadlens.functions import (
     normalize_time,
     normalize_year,
 )
-from roadlens.schema import CANONICAL_COLUMNS
 
 
 def decoded(messages: DataFrame, keep=("msg_partition", "msg_offset")) -> DataFrame:
     """Messages that are JSON objects, as ``keep`` plus the 16 fields (numbers exactly as written)."""
-    ok = messages.where(is_json_object("value"))
-    return ok.select(*keep, *json_fields_as_text("value"))
+    return json_fields_as_text(messages.where(is_json_object("value")), keep)
 
 
-def landing_fields(value: str | F.Column = "value") -> list[F.Column]:
-    """The 16 fields of a message as landing text (numbers lose one trailing `.0`)."""
-    return json_fields_as_text(value, CANONICAL_COLUMNS, number_suffix=".0")
+def landing_fields(messages: DataFrame, keep=()) -> DataFrame:
+    """Messages that are JSON objects as ``keep`` and the 16 fields in landing text (numbers lose one trailing `.0`)."""
+    return json_fields_as_text(messages.where(is_json_object("value")), keep, number_suffix=".0")
 
 
 def normalize_landing(fields: DataFrame) -> DataFrame:
@@ -46,8 +44,7 @@ def normalize_landing(fields: DataFrame) -> DataFrame:
 
 def land_messages(messages: DataFrame, keep=()) -> DataFrame:
     """Messages that are JSON objects as landed raw rows: 16 text fields and ``year``."""
-    ok = messages.where(is_json_object("value"))
-    return normalize_landing(ok.select(*keep, *landing_fields("value")))
+    return normalize_landing(landing_fields(messages, keep))
 
 
 def undecodable(messages: DataFrame) -> DataFrame:

@@ -22,9 +22,7 @@ from roadlens.streaming.landing import landing_fields, message_year
 
 def decoded_with_year(stream: DataFrame) -> DataFrame:
     """Decodable messages with their landing-text fields and accident year (0 when unknown)."""
-    ok = stream.where(is_json_object("value"))
-    fields = ok.select("msg_partition", "msg_offset", "msg_ts", "value", *landing_fields("value"))
-    return fields.withColumn("year", message_year("an"))
+    return landing_fields(stream, ("msg_partition", "msg_offset", "msg_ts", "value")).withColumn("year", message_year("an"))
 
 
 # ---- running counts ---------------------------------------------------------------------------

@@ -106,6 +106,7 @@ def test_curation_invariants(spark, sf_small):
         assert sums <= {0.0, 1.0}
     assert cur.where(F.col("dep").isNull() | F.col("gps").isNull() | F.col("adr").isNull()
                      | F.col("com").isNull()).count() == 0
+    assert cur.where("lat = 0 and long = 0").isEmpty()
     # Every observed latitude survives as degrees, written with a dot, a comma or scaled by 100,000.
     text = F.regexp_replace("lat", ",", ".")
     value = text.try_cast("double")
@@ -114,7 +115,7 @@ def test_curation_invariants(spark, sf_small):
               .join(cur.select("Num_Acc", "lat"), "Num_Acc"))
     assert cur.where("abs(lat) > 90 or abs(long) > 180 or hrmn is null").count() == 0
     dup = raw.groupBy("Num_Acc").count().where("count > 1").select("Num_Acc")
-    changed = joined.join(dup, "Num_Acc", "left_anti").where(F.col("raw_lat") != F.col("lat")).count()
+    changed = joined.join(dup, "Num_Acc", "left_anti").where((F.col("raw_lat") != F.col("lat")) & (F.col("raw_lat") != 0)).count()
     assert changed == 0
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import is_json_object, normalize_year, parse_number
 from roadlens.operators import analytics, search, sketches
+from roadlens.operators.curation import curate
 from roadlens.plans import jobs
 from roadlens.schema import CANONICAL_COLUMNS
 from roadlens.sources import source_files
@@ -69,7 +70,7 @@ def test_curation_keeps_and_converts_observed_values(spark):
         ("200700000004", "7", "15420", "001", "4200000.0", "900000.0", "201"),
         ("200800000005", "0", "1200", "001", "100", "200", "10.0"),
         ("201000000006", "2010", "1200", "001", None, None, "10")])
-    rows = {r.Num_Acc[-1]: r for r in jobs.curate(raw).collect()}
+    rows = {r.Num_Acc[-1]: r for r in curate(raw).collect()}
     assert [rows[i].dep for i in "123456"] == ["75", "75", "75", "2A", "01", "10"]
     assert (rows["1"].lat, rows["1"].long) == (48.85012, 2.35012)
     assert (rows["3"].lat, rows["3"].long) == (48.85012, -0.284509)
