@@ -1,8 +1,10 @@
 """SentencePiece encoding and decoding: an Aho-Corasick automaton drives a single-pass Viterbi.
 
-The automaton holds every piece of a vocabulary. Run over a text once, it reports at each position
-all pieces that end there, through its output links; each of them relaxes the best score of that position.
-The pieces on the best path are the encoding: of all ways to spell the text, the one of highest total score.
+The automaton holds every piece of a vocabulary. Run over a text once, it reports at each position all pieces that end there, through
+its output links. In a byte-pair vocabulary a piece's score says how early its parts are merged, so scores do not add up
+along a path: a path counts if merging would stop at its pieces. That can be told from neighbours alone. A piece is accepted where merging its
+own text gives it whole, and merging it together with the piece before it leaves the two apart; one piece per position passes. The ids
+are those of the vocabulary's own encoder.
 
 Spaces are written as U+2581 with one put before the text, as SentencePiece does. A character without a
 piece of its own, and a U+2581 that stood in the text, becomes its UTF-8 bytes, so every text decodes to itself.
@@ -27,7 +29,9 @@ _SWAP = str.maketrans({" ": SPACE, SPACE: " "})
 # Pieces hold the space mark only in front or alone, so no piece crosses from a word into the next mark.
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Longest text part whose encoding is remembered, and how many are.
-CACHED_CHARS, CACHED_PARTS = 40, 400_000
+CACHED_CHARS, CACHED_PARTS = 40, 600_000
+CACHED_PAIRS = 1_000_000
+NEVER = float("-inf")
 
 
 class Pieces(dict):
@@ -38,7 +42,8 @@ class Pieces(dict):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.automaton = ahocorasick.Automaton()
         self.bytes_ids, self.spelled = [0] * 256, []
-        scores = []
+        self.scores: dict[str, float] = {}
+        self.texts: dict[int, str] = {}
         for i in range(vocabulary.get_piece_size()):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
@@ -47,29 +52,47 @@ class Pieces(dict):
             elif vocabulary.is_control(i) or vocabulary.is_unknown(i):
                 self.spelled.append(b"")
             else:
-                scores.append(vocabulary.get_score(i))
+                self.scores[piece], self.texts[i] = vocabulary.get_score(i), piece
                 self.spelled.append(piece.translate(_SWAP).encode())
-                self.automaton.add_word(piece, (len(piece), scores[-1], i))
+                self.automaton.add_word(piece, (len(piece), i))
                 if SPACE in piece.lstrip(SPACE):
                     raise ValueError(f"piece {piece!r} holds a space mark inside")
         self.automaton.make_automaton()
-        self.single = {p for p in self.automaton if len(p) == 1}
-        # Worse than any piece, so that bytes are used only where no piece fits.
-        self.byte_score = min(scores, default=0.0) * 2 - 10
+        self.apart: dict[int, bool] = {}
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces that merging neighbours in the order of their scores ends with; equal scores merge from the left."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == NEVER:
+                break
+            i = scores.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def may_follow(self, before: int, piece: int) -> bool:
+        """Whether merging leaves ``piece`` whole behind ``before`` (-1: a start, or a character without a piece)."""
+        texts = [self.texts[i] for i in (before, piece) if i >= 0]
+        return self.merged("".join(texts)) == texts
 
     def best_path(self, part: str) -> list[int]:
-        """Piece ids of the highest-scoring spelling of ``part``."""
-        ends = self.automaton.iter(part)
-        if not self.single.issuperset(part):
-            ends = list(ends) + [(at, (1, self.byte_score, -1)) for at, c in enumerate(part) if c not in self.single]
-            ends.sort(key=lambda x: x[0])
-        best = [0.0] + [float("-inf")] * len(part)
-        came: list[tuple[int, int]] = [(0, 0)] * (len(part) + 1)
-        for end, (length, score, piece) in ends:
-            total = best[end + 1 - length] + score
-            if total > best[end + 1]:
-                best[end + 1] = total
-                came[end + 1] = (length, piece)
+        """Ids of the pieces at which merging ``part`` stops."""
+        if len(self.apart) >= CACHED_PAIRS:
+            self.apart.clear()
+        apart, size = self.apart, len(self.spelled)
+        # Per position, the length and id of the piece that ends there; a character without a piece stands alone.
+        came, done = [(1, -1)] * (len(part) + 1), -1
+        for end, found in self.automaton.iter(part):
+            if end != done:
+                before, piece = came[end + 1 - found[0]][1], found[1]
+                pair = before * size + piece
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self.may_follow(before, piece)
+                if fits:
+                    came[end + 1], done = found, end
         ids, at = [], len(part)
         while at:
             length, piece = came[at]
@@ -89,7 +112,9 @@ class Pieces(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        parts = _UNIT.findall(SPACE + text.translate(_SWAP)) if text else []
+        # Replacing is much faster than translating, but cannot swap.
+        marked = text.translate(_SWAP) if SPACE in text else text.replace(" ", SPACE)
+        parts = _UNIT.findall(SPACE + marked) if text else []
         return np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -9,6 +9,7 @@ from math import comb
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -123,15 +124,18 @@ def test_every_text_survives_encoding(docs, rows):
     assert {r.doc_id: r.text for r in pieces.decode_pieces(encoded, model).collect()} == {i: t or "" for i, t, *_ in rows}
 
 
-def test_best_path_beats_every_other_spelling():
+def test_pieces_are_those_of_the_library(spark, sf_small):
+    """Word by word, since the library also changes white space and some characters."""
     with open(queries.tokenizer_file("piece_bpe_32k.model"), "rb") as f:
-        vocabulary = pieces.Pieces(f.read())
-    values = {p: vocabulary.automaton.get(p) for p in vocabulary.automaton}
-
-    def best(text):
-        return 0.0 if not text else max(values[text[:n]][1] + best(text[n:]) for n in range(1, len(text) + 1) if text[:n] in values)
-    for word in ("▁internation", "▁▁hello", "▁the", "strasse"):
-        assert sum(values[p][1] for i in vocabulary.best_path(word) for p in values if values[p][2] == i) == best(word)
+        model = f.read()
+    own, library = pieces.Pieces(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect()]
+    words = sorted({w for t in texts for w in t.split() if library.normalize(w) == pieces.SPACE + w and len(w) < 200})
+    words += ["a" * 300, "internationalisation", "strasse\U0001f600\U0001f600x", "0123456789" * 5]
+    assert len(words) > 1000
+    assert [own.encode(w).tolist() for w in words] == library.encode(words)
+    plain = " ".join(words[:2000])
+    assert own.encode(plain).tolist() == library.encode(plain)
 
 
 def test_shards_hold_near_equal_bytes(spark, sf_medium, docs, empty):
