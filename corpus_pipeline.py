@@ -19,7 +19,10 @@ from roadlens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, does not reject."""
     model = queries.fitted_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    # Documents may have columns of their own under the names that scoring adds.
+    apart = {c: f"_own_{c}" for c in ("score", "predicted") if c in docs.columns}
+    scored = toxicity.with_toxicity(docs.withColumnsRenamed(apart), model).where("predicted = 0").drop("score", "predicted")
+    return scored.withColumnsRenamed({own: c for c, own in apart.items()}).select(*docs.columns)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
