@@ -1,10 +1,10 @@
 """Near-duplicate documents: MinHash signatures, a multi-index Hamming join, exact confirmation.
 
 A signature has 64 positions of 16 bits; two documents of Jaccard similarity s differ at about
-64 x (1 - s) positions. The first 32 positions are split into 8 chunks of 4. Two signatures that differ at
-no more than 15 of these have, by the pigeonhole principle, a chunk with at most one difference, so
-indexing every chunk once with each position left out finds all such pairs. At a similarity of 0.8 a
-pair differs at 6.4 positions on average and at more than 15 about once in 10,000 pairs.
+64 x (1 - s) positions. The positions are split into 16 chunks of 4. Two signatures that differ at
+no more than 31 of them have, by the pigeonhole principle, a chunk with at most one difference, so
+indexing every chunk once with each position left out finds all such pairs. The signature filter allows 30
+differences; at a similarity of 0.8 a pair has 12.8 on average, and more than 30 about 3 times in 10 million pairs.
 
 Documents of equal shingle sets are one node. Nodes that share an index entry are compared by
 signature, the survivors' components gathered, and full shingle sets compared within each component.
@@ -27,7 +27,7 @@ from roadlens.llm.words import SEED, mix, per_text_words, shingles
 from roadlens.operators.components import components
 from roadlens.runtime import saved
 
-POSITIONS, INDEXED, CHUNK = 64, 32, 4
+POSITIONS, CHUNK = 64, 4
 # Differing positions allowed among all 64: at similarity 0.8 exceeded by about 3 in 10 million pairs.
 MOST_DIFFERENT = 30
 BLOCK_ROWS = 1024
@@ -65,7 +65,7 @@ def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for lo in range(0, len(batch), 2000):
             part = batch.slice(lo, 2000)
             signs = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16)
-            chunks = signs.reshape(-1, POSITIONS)[:, :INDEXED].reshape(len(part), -1, CHUNK).astype(np.uint64)
+            chunks = signs.reshape(len(part), -1, CHUNK).astype(np.uint64)
             entries = []
             for out in range(CHUNK):
                 entry = np.arange(chunks.shape[1], dtype=np.uint64)[None, :] * np.uint64(CHUNK) + np.uint64(out)
