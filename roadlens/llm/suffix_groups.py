@@ -8,11 +8,12 @@ behind the shared prefix: walking the array from its start, every suffix puts th
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 
-def lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[list[int]]]:
-    """For every position the nearest earlier one with a smaller suffix (or -1), and all positions grouped, highest group first."""
+def lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[int], list[int]]:
+    """For every position the nearest earlier one with a smaller suffix (or -1) and its group; and the groups, highest first."""
     first: dict[int, list[int]] = {}
     for i, symbol in enumerate(text):
         first.setdefault(symbol, []).append(i)
@@ -27,23 +28,25 @@ def lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[list[int]]]:
 
     def lift(old: int, moving: list[int]) -> None:
         """Move positions from a group to a new one just above it, unless nothing would stay behind."""
-        if size[old] == len(moving):
-            return
-        new, over = len(members), above[old]
-        size[old] -= len(moving)
-        members.append(moving)
-        size.append(len(moving))
-        above.append(over)
-        below.append(old)
-        below[over] = above[old] = new
-        for p in moving:
-            group[p] = new
+        left = size[old] - len(moving)
+        if left:
+            new, over = len(members), above[old]
+            size[old] = left
+            members.append(moving)
+            size.append(len(moving))
+            above.append(over)
+            below.append(old)
+            below[over] = above[old] = new
+            for p in moving:
+                group[p] = new
 
     g = len(members) - 1
     while g >= 0:
-        own = members[g] if size[g] == len(members[g]) else [i for i in members[g] if group[i] == g]
-        finished.append(own)
-        if len(own) == 1:
+        own = members[g]
+        if size[g] != len(own):
+            own = [i for i in own if group[i] == g]
+        finished.append(g)
+        if size[g] == 1:
             i = own[0]
             p = i - 1
             while done[p]:
@@ -63,36 +66,30 @@ def lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[list[int]]]:
             done[i] = 1
             times[p] = times.get(p, 0) + 1
         times.pop(-1, None)
-        if len(times) == 1:
-            p = next(iter(times))
-            lift(group[p], [p])
-        elif times:
-            moving: dict[tuple[int, int], list[int]] = {}
-            for p, n in times.items():
-                moving.setdefault((group[p], n), []).append(p)
-            # The more often the prefix follows, the higher; each new group is put right above the old one.
-            for old, n in sorted(moving, reverse=True):
-                lift(old, moving[old, n])
+        moving: dict[tuple[int, int], list[int]] = {}
+        for p, n in times.items():
+            moving.setdefault((group[p], n), []).append(p)
+        # The more often the prefix follows, the higher; each new group is put right above the old one.
+        for old, n in sorted(moving, reverse=True):
+            lift(old, moving[old, n])
         g = below[g]
-    return smaller, finished
+    return smaller, group, finished
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
     """Start positions of all suffixes in ascending order. The last symbol must be smaller than all others."""
-    smaller, groups = lyndon_groups(text)
-    order, place, at = [0] * len(text), [0] * len(text), 0
-    front = [0] * len(groups)
-    for g in range(len(groups) - 1, -1, -1):
+    smaller, group, groups = lyndon_groups(text)
+    sizes = Counter(group)
+    order, front, at = [0] * len(text), [0] * (max(groups, default=-1) + 1), 0
+    for g in reversed(groups):
         front[g] = at
-        at += len(groups[g])
-        for i in groups[g]:
-            place[i] = g
+        at += sizes[g]
     if text:
         order[0] = len(text) - 1
     for i in order:
         p, stop = i - 1, smaller[i]
         while p != stop:
-            g = place[p]
+            g = group[p]
             order[front[g]] = p
             front[g] += 1
             p = smaller[p]
