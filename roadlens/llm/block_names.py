@@ -37,11 +37,11 @@ def _blocks(block_bytes: int, of: Column) -> Column:
 
 def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                block_bytes: int = BLOCK_BYTES, fingerprint_bits: int = 64) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_sha256``, ``blocks`` and ``name``.
+    """One row per document: ``doc_id``, ``text_sha256``, ``blocks``, ``copies`` and ``name``.
 
     Documents have equal texts exactly when ``blocks`` and ``name`` agree. Null counts as empty text.
-    A row repeated with the same id and text gives one row; an id with several texts gives one row
-    for each. Other columns are not read.
+    Rows repeated with the same id and text, or without an id, give one row that counts them in ``copies``; an id with
+    several texts gives one row for each. Other columns are not read.
     """
     def fingerprint(block: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(block), 64 - fingerprint_bits)
@@ -49,8 +49,8 @@ def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     body = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     body = body.select("doc_id", F.unhex(F.sha2("text", 256)).alias("sha"), F.col("text").cast("binary").alias("body"))
     prints = saved(body.select("doc_id", "sha", _blocks(block_bytes, fingerprint).alias("prints"))
-                   .dropDuplicates(["doc_id", "sha"]), "block-prints")
-    rows = prints.select("doc_id", "sha", F.size("prints").alias("blocks"),
+                   .groupBy("doc_id", "sha").agg(F.first("prints").alias("prints"), F.count("*").cast("int").alias("copies")), "block-prints")
+    rows = prints.select("doc_id", "sha", "copies", F.size("prints").alias("blocks"),
                          F.posexplode("prints").alias("pos", "print"))
 
     contents = (body.select(F.explode(_blocks(block_bytes, lambda b: F.struct(fingerprint(b).alias("print"), b.alias("block")))))
@@ -62,19 +62,19 @@ def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rows = rows.join(_versions(body, clashes, block_bytes, fingerprint), ["doc_id", "sha", "pos"], "left")
         rows = rows.withColumn("version", F.coalesce("version", F.lit(0)))
 
-    rows = integer_names(rows, ["print", "version"]).select("doc_id", "sha", "blocks", "pos", "name")
+    rows = integer_names(rows, ["print", "version"]).select("doc_id", "sha", "copies", "blocks", "pos", "name")
     most = prints.agg(F.max(F.size("prints"))).first()[0] or 1
     done = rows.where("blocks = 1")
     rows = rows.where("blocks > 1")
     while most > 1:
         most = (most + 1) // 2
         side = F.col("pos") % 2
-        pairs = (rows.groupBy("doc_id", "sha", "blocks", F.floor(F.col("pos") / 2).cast("int").alias("at"))
+        pairs = (rows.groupBy("doc_id", "sha", "copies", "blocks", F.floor(F.col("pos") / 2).cast("int").alias("at"))
                  .agg(F.max(F.when(side == 0, F.col("name"))).alias("left"),
                       F.coalesce(F.max(F.when(side == 1, F.col("name"))), F.lit(-1)).alias("right")))
         rows = saved(integer_names(pairs, ["left", "right"])
-                     .select("doc_id", "sha", "blocks", F.col("at").alias("pos"), "name"), "block-pairs")
-    return done.union(rows).select("doc_id", F.lower(F.hex("sha")).alias("text_sha256"), "blocks", "name")
+                     .select("doc_id", "sha", "copies", "blocks", F.col("at").alias("pos"), "name"), "block-pairs")
+    return done.union(rows).select("doc_id", F.lower(F.hex("sha")).alias("text_sha256"), "blocks", "copies", "name")
 
 
 def _versions(body: DataFrame, clashes: DataFrame, block_bytes: int, fingerprint) -> DataFrame:
@@ -93,10 +93,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Group documents of equal text; of each group the largest ``doc_id`` stays.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, one row per
-    document, dropped ones included. A null id stays only if its whole group has no other id.
+    document, dropped ones included. A null id stays only if its whole group has no other id. Of rows repeated with the
+    id that stays, one is kept.
     """
     names = saved(text_names(docs, id_col, text_col, block_bytes), "text-names")
-    groups = names.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written first, so that the join can split a text that very many documents have.
+    groups = saved(names.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")), "text-groups")
     return (names.join(groups, ["blocks", "name"])
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc_id", "keep_id", "group_size",
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "text_sha256"))
