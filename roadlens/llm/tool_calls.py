@@ -49,10 +49,9 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     """
     kinds = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
     given = calls.where("args is not null and schema_of_variant(args) like 'OBJECT%'")
-    given.createOrReplaceTempView("_call_arguments")
     values = calls.sparkSession.sql(
         "select c.conv_id, c.call_id, c.tool, e.key as name, schema_of_variant(e.value) as type "
-        "from _call_arguments c, lateral variant_explode(c.args) e").where("type != 'VOID'")
+        "from {given} c, lateral variant_explode(c.args) e", given=given).where("type != 'VOID'")
     wanted = calls.select(*CALL, "tool").join(parameters, "tool")
     checked = wanted.join(values, [*CALL, "tool", "name"], "full")
     problem = (F.when(F.isnull("kind"), F.concat(F.lit("unknown "), "name"))
@@ -80,8 +79,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     first = first.withColumn("arguments", F.to_json("args"))
     answers = (results.where("conv_id is not null and call_id is not null").groupBy(*CALL)
                .agg(F.min(F.struct("turn", "content")).alias("r")).select(*CALL, "r.content", F.lit(True).alias("answered")))
-    refs = F.regexp_extract_all("arguments", F.lit(r'\{"\$result":"([^"]*)"\}'), 1)
-    needs = first.select(*CALL, F.explode(refs).alias("needed"))
+    # The ids stand there as JSON strings, so quotes and backslashes in them are escaped.
+    refs = F.regexp_extract_all("arguments", F.lit(r'\{"\$result":("[^"\\]*+(?:\\.[^"\\]*+)*+")\}'), 1)
+    needs = (first.select(*CALL, F.explode(refs).alias("needed"))
+             .withColumn("needed", F.variant_get(F.parse_json("needed"), "$", "string")))
     errors = argument_errors(first, parameters)
     known = parameters.select("tool").distinct().withColumn("known", F.lit(True))
     linked = (first.drop("args").join(answers, CALL, "left").join(topological_steps(first, needs), CALL, "left")
