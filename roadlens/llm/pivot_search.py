@@ -101,12 +101,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     """The ``k`` rows of highest inner product with each query row, among all rows but itself.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Rows whose id or vector is null,
-    or whose vector is empty or holds a null, NaN or infinity, take no part. A shorter vector counts as filled up with
+    or whose vector holds a null, NaN or infinity, take no part. A shorter vector, even an empty one, counts as filled up with
     zeros. Rows repeated with the same id and vector count once. Queries and rows meet in blocks of a
     fixed size, one task per pair of blocks, so memory does not follow the table.
     """
     vector = F.col(vector_col)
-    usable = (F.col(id_col).isNotNull() & (F.size(vector) > 0)
+    usable = (F.col(id_col).isNotNull() & vector.isNotNull()
               & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
     whole = (vectors.where(usable)
              .select(F.col(id_col).cast("long").alias("vec_id"), is_query.alias("query"),
