@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from itertools import combinations
@@ -44,6 +45,13 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_repeated_rows_count_and_one_of_them_stays(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (None, "a"), (None, "a"), (None, None), (None, ""), (3, "b")]
+    got = block_names.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in got) == [
+        (0, 0, 2, False), (0, 0, 2, True), (0, 2, 5, False), (0, 2, 5, False), (1, 2, 5, False), (2, 2, 5, False), (2, 2, 5, True), (3, 3, 1, True)]
+
+
 @pytest.mark.parametrize("bits", [64, 2])
 def test_names_agree_exactly_for_equal_texts(docs, rows, bits):
     """With two fingerprint bits nearly all blocks clash, and contents must tell them apart."""
@@ -210,6 +218,35 @@ def test_passages_with_many_changed_words(spark, every):
     assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found] == [(1, 0, 30, 94)]
 
 
+@pytest.mark.parametrize("bits", [12, 20])
+def test_every_shared_run_of_words_is_in_a_passage(spark, monkeypatch, bits):
+    """Against all 50-word runs of all texts, for a small and a large corpus' number of tasks."""
+    monkeypatch.setattr(passages, "task_bits", lambda size: bits)
+    rng = random.Random(9)
+    lines = [_text(rng, rng.randint(8, 30)) for _ in range(12)]
+    shared = [" ".join(rng.sample(lines, rng.randint(2, 6))) for _ in range(8)] + [_text(rng, n) for n in (49, 50, 51, 120)] + ["so " * 70]
+    # Words of their own around each part: passages then end where they were made to.
+    texts = [" ".join(f"{_text(rng, rng.randint(0, 40))} from{i}x{k} {rng.choice(shared)} to{i}x{k}" for k in range(3)) for i in range(50)]
+    split = [t.split() for t in texts]
+    first: dict[tuple, int] = {}
+    repeated = set()
+    for i, words in enumerate(split):
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at:at + 50]), i) < i:
+                repeated |= {(i, k) for k in range(at, at + 50)}
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert repeated and repeated <= {(r.doc_id, k) for r in found for k in range(r.start_word, r.end_word)}
+    for r in found:
+        theirs = set(split[r.source_doc_id][r.source_start:r.source_end])
+        assert r.source_doc_id < r.doc_id and r.end_word - r.start_word >= 50
+        assert sum(w in theirs for w in split[r.doc_id][r.start_word:r.end_word]) >= r.equal_words >= 0.8 * (r.end_word - r.start_word)
+
+
+def test_tasks_follow_the_corpus():
+    assert passages.task_bits(0) == passages.task_bits(1 << 30) == 12
+    assert passages.task_bits(100 << 40) in (25, 26)
+
+
 def test_toxic_documents_are_told_apart(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -277,3 +314,14 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (3, "m"): (0, "invalid arguments"), (3, "n"): (0, "invalid arguments"), (3, "o"): (0, "invalid arguments")}
     assert got[1, "a"].message == '{"arguments":{"a":1,"b":1},"id":"a","result":"r \\"1\\"","tool":"add"}'
     assert got[3, "m"].errors == ["missing b", "not a integer: a", "unknown z"]
+
+
+def test_call_ids_may_hold_quotes_and_backslashes(spark):
+    """Made-up calls that need one another, also from within a list."""
+    ids = ["a\"b", "c\\", "d\\\"e", "ü\n"]
+    calls = [(1, i, name, "f", json.dumps({"x": [{"$result": ids[i - 1]}] if i else '{"$result":"c"}'})) for i, name in enumerate(ids)]
+    none = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    parameters = spark.createDataFrame([("f", "x", "array", True)], "tool string, name string, kind string, required boolean")
+    got = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"), none, parameters).collect()
+    assert {r.call_id: r.step for r in got} == {name: i for i, name in enumerate(ids)}
