@@ -45,8 +45,10 @@ class IngestPaths:
         return f"{self.root}/_checkpoints/quarantine"
 
 
-# Tasks that write one year's rows of a micro-batch: at most so many files per year and batch.
+# So many tasks write one year's rows of each block of offsets: a small batch leaves few files, a large backlog has many writers.
 WRITERS_PER_YEAR = 8
+OFFSETS_PER_BLOCK = 1_000_000
+ROWS_PER_FILE = 5_000_000
 
 
 @contextmanager
@@ -84,10 +86,12 @@ def start_ingest(stream: DataFrame, paths: IngestPaths, available_now: bool = Tr
         return w.trigger(processingTime=processing_time or "10 seconds")
 
     # Without this every task would write a file for each year it meets.
-    landed = (land_messages(first_of_each_payload(stream) if once else stream)
-              .repartition("year", F.pmod(F.xxhash64("Num_Acc"), F.lit(WRITERS_PER_YEAR))))
+    landed = (land_messages(first_of_each_payload(stream) if once else stream, keep=["msg_offset"])
+              .repartition("year", F.pmod(F.xxhash64("Num_Acc"), F.lit(WRITERS_PER_YEAR)),
+                           F.floor(F.col("msg_offset") / OFFSETS_PER_BLOCK))
+              .drop("msg_offset"))
     with state_on_disk(stream.sparkSession):
-        q_raw = trig(landed.writeStream.format("parquet").partitionBy("year")
+        q_raw = trig(landed.writeStream.format("parquet").partitionBy("year").option("maxRecordsPerFile", ROWS_PER_FILE)
                      .option("checkpointLocation", paths.raw_checkpoint)).start(paths.raw)
     q_bad = trig(undecodable(stream).writeStream.format("parquet")
                  .option("checkpointLocation", paths.quarantine_checkpoint)).start(paths.quarantine)

@@ -91,6 +91,7 @@ def _latest_snapshot(spark: SparkSession, output: str, before_batch: int) -> Dat
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], LATE_STATE)
+    # Two snapshots at most: those of the last two batches.
     snaps = snaps.where(F.col("batch_id") < before_batch)
     last = snaps.agg(F.max("batch_id").alias("_last"))
     return snaps.join(F.broadcast(last), snaps["batch_id"] == last["_last"]).select(
@@ -101,8 +102,8 @@ def start_late_tracker(stream: DataFrame, output: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Per partition: decoded messages, late ones, and the largest lag in years.
 
-    Each micro-batch folds into the totals left by the batch before it and writes the new totals
-    as snapshot ``batch_id=N``; replaying a batch after a failure rewrites the same snapshot.
+    Each micro-batch folds into the totals left by the batch before it and writes the new totals over those of the
+    batch before that. Replaying a batch after a failure finds what it started from and rewrites the same snapshot.
     Offsets order a partition's messages, and later batches hold later offsets.
     """
     rows = decoded_with_year(stream).select("msg_partition", "msg_offset", "year")
@@ -110,9 +111,10 @@ def start_late_tracker(stream: DataFrame, output: str, checkpoint: str,
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = _latest_snapshot(spark, output, batch_id)
-        state = late_arrivals(batch, prior).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        state = (late_arrivals(batch, prior).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                 .withColumn("slot", F.lit(batch_id % 2)))
         (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(output))
+         .partitionBy("slot").parquet(output))
 
     w = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -8,10 +8,13 @@ import os
 import re
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from roadlens.plans import jobs
 from roadlens.schema import CANONICAL_COLUMNS
+from roadlens.sources import topics
+from roadlens.streaming import reports as stream_reports
 
 
 class _Num(str):
@@ -129,6 +132,24 @@ def test_stream_late_messages(spark, sf_medium, topic):
     assert got == want
 
 
+def test_late_totals_over_many_batches_keep_two_snapshots(spark, sf_small, scratch_dir):
+    """The topic in five files, one per batch, each with later offsets than the one before."""
+    whole = pq.read_table(os.path.join(sf_small, "accident_messages.parquet"))
+    part = pd.qcut(whole.column("msg_offset").to_numpy(), 5, labels=False, duplicates="drop")
+    folder, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "late")
+    os.makedirs(folder)
+    for i in range(5):
+        pq.write_table(whole.filter(part == i), os.path.join(folder, f"{i}.parquet"))
+        os.utime(os.path.join(folder, f"{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    stream = topics.read_topic_stream(spark, folder, max_files_per_trigger=1)
+    query = stream_reports.start_late_tracker(stream, out, os.path.join(scratch_dir, "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 4
+    assert sorted(n for n in os.listdir(out) if n.startswith("slot")) == ["slot=0", "slot=1"]
+    assert {tuple(r) for r in stream_reports.read_late_report(spark, out).collect()} == {
+        tuple(r) for r in jobs.stream_late_messages(spark, sf_small).collect()}
+
+
 def test_stream_latest_by_id(spark, sf_medium, topic):
     best = {}
     for p, o, ts, v in zip(topic.msg_partition, topic.msg_offset, topic.msg_ts, topic.value):
