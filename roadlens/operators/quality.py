@@ -66,13 +66,29 @@ def load_audit(raw: DataFrame, by: str = "batch_file") -> DataFrame:
         F.count_if(valid_raw_row()).alias("valid_rows"))
 
 
+def own_year() -> F.Column:
+    """The year a raw row belongs to: its ``an`` as integer, 0 when that is missing or no number."""
+    return F.coalesce(parse_int("an"), F.lit(0))
+
+
 def year_directory_mismatch(raw: DataFrame) -> DataFrame:
     """Rows filed under a year directory other than their own year (unparsable year counts as 0)."""
-    an = F.coalesce(parse_int("an"), F.lit(0))
-    return (raw.withColumn("_an", an).where(F.col("year") != F.col("_an"))
+    return (raw.withColumn("_an", own_year()).where(F.col("year") != F.col("_an"))
             .groupBy("year", F.col("_an").alias("an")).agg(_count("rows")))
 
 
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """One row per set of copies: the 16 fields as stored, their own ``year``, how many ``copies`` there are, and whether one of
+    them is ``in_place``, filed under that year.
+
+    Copies hold the same text in all 16 fields, null equal to null. They are counted before the shuffle, so a row landed
+    very often costs no more than any other. Takes raw rows with their null tokens.
+    """
+    return (raw.withColumn("_own", own_year()).groupBy("_own", *CANONICAL_COLUMNS)
+            .agg(_count("copies"), F.bool_or(F.col("year").eqNullSafe(F.col("_own"))).alias("in_place"))
+            .select(*CANONICAL_COLUMNS, F.col("_own").alias("year"), "copies", "in_place"))
+
+
 def duplicate_ids(raw: DataFrame, key: str = "Num_Acc", fields=CANONICAL_COLUMNS,
                   file_col: str = "batch_file") -> DataFrame:
     """Ids held by more than one row: copies, distinct contents (null equals null), distinct files."""

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from roadlens.functions import is_json_object
 from roadlens.operators import features, ml, search
 from roadlens.operators.curation import curate, raw_key_counts
+from roadlens.operators.quality import distinct_rows
 from roadlens.operators.stats import pairwise_correlation
 from roadlens.runtime import ensure_checkpoint_dir, new_run_dir, saved
 from roadlens.schema import CANONICAL_COLUMNS, CATEGORICAL_CODES, MESSAGE_SCHEMA, SOURCE_LINES_SCHEMA
 from roadlens.sources import catalog, csv_files, curated as curated_io, line_repair, source_files, topics, yearly
-from roadlens.sources.raw import clean_null_tokens, read_raw_clean
+from roadlens.sources.raw import clean_null_tokens, read_raw, read_raw_clean
 from roadlens.sources.tables import read_table
 from roadlens.streaming import ingest, landing, reports as stream_reports, scoring
 from roadlens.plans.reports import curated as read_curated_table, labels as read_labels
@@ -191,6 +192,23 @@ def land_raw_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def tidy_raw(raw: DataFrame, uri: str) -> DataFrame:
+    """Rewrite raw rows to the new folder ``uri``: every row once, in its own year's directory, in few files.
+
+    The old table is only read, so it stays whole; readers move to ``uri`` once this returns. Returns, per year directory of
+    the new table, its ``rows``, the surplus copies ``dropped``, and the rows ``moved`` there from other directories.
+    """
+    kept = saved(distinct_rows(raw), "tidy_raw")
+    land_raw(kept.select(*CANONICAL_COLUMNS, "year"), uri)
+    return kept.groupBy("year").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("copies") - 1).alias("dropped"), F.count_if(~F.col("in_place")).alias("moved"))
+
+
+def tidy_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the landed raw table without copies and misfiled rows; report what changed per year."""
+    return tidy_raw(read_raw(spark, tables_dir), f"{new_run_dir(spark, 'tidy_raw')}/raw")
+
+
 def ingest_accident_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into raw Parquet by year (quarantining undecodable messages)."""
     paths = ingest.IngestPaths(new_run_dir(spark, "ingest_stream"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 from itertools import combinations
@@ -151,3 +152,21 @@ def test_repair_job_writes_repaired_rows_with_the_cleaned_table(spark, sf_medium
     repaired = {(r.file_name, r.line_no) for r in jobs.repair_broken_lines(spark, sf_medium).collect()}
     broken = {(r.file_name, r.line_no) for r in jobs.quarantine_malformed_lines(spark, sf_medium).where("reason = 'too_many_fields'").collect()}
     assert repaired and repaired <= broken
+
+
+def test_a_tidy_raw_table_holds_each_row_once_in_its_year(spark, scratch_dir):
+    """Made-up raw rows: copies in two directories, a misfiled row, one differing only by null and text, and rows without a year."""
+    rows = [{"Num_Acc": "1", "an": "2019", "year": 2019}] * 3 + [{"Num_Acc": "1", "an": "2019", "year": 2020}]
+    rows += [{"Num_Acc": "1", "an": "2019", "adr": "nan", "year": 2020}, {"Num_Acc": "2", "an": "5", "year": 5}]
+    rows += [{"an": "x", "year": 0}, {"an": None, "year": 2019}, {"an": None, "year": 2020}]
+    raw, out = _raw(spark, rows).repartition(5), os.path.join(scratch_dir, "tidy")
+    report = {tuple(r) for r in jobs.tidy_raw(raw, out).collect()}
+    assert report == {(2019, 2, 3, 1), (5, 1, 0, 0), (0, 2, 1, 1)}
+
+    tidy = ingest.read_landed(spark, out)
+    assert {(r.year, r.an, r.adr) for r in tidy.collect()} == {
+        (2019, "2019", None), (2019, "2019", "nan"), (5, "5", None), (0, "x", None), (0, None, None)}
+    assert all(len(glob.glob(os.path.join(out, f, "*.parquet"))) == 1 for f in os.listdir(out) if f.startswith("year="))
+    again = jobs.tidy_raw(tidy, os.path.join(scratch_dir, "again")).collect()
+    assert {tuple(r) for r in again} == {(y, n, 0, 0) for y, n, _, _ in report}
+    assert jobs.tidy_raw(raw.limit(0), os.path.join(scratch_dir, "none")).count() == 0
