@@ -32,14 +32,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared root, for one run of ``job``."""
     return f"{shared_root(spark)}/roadlens/{job}/run-{uuid.uuid4().hex}"

@@ -5,8 +5,8 @@
 * ``start_late_tracker``: per topic partition, in offset order, the messages about a year older
   than one already seen; running maxima are built per block of offsets, and per-partition
   totals are carried from batch to batch in small snapshots.
-* ``start_latest_by_id``: upserts each micro-batch into an id-keyed table, bucketed by id hash, so a
-  batch rewrites only the buckets it touches.
+* ``start_latest_by_id``: upserts each micro-batch into an id-keyed table kept as runs of doubling
+  size, so a batch rarely rewrites much of it.
 """
 
 from __future__ import annotations
@@ -128,6 +128,9 @@ def read_late_report(spark: SparkSession, output: str) -> DataFrame:
 
 # ---- latest record per id -----------------------------------------------------------------------
 
+LATEST_SCHEMA = "Num_Acc string, msg_partition int, msg_offset bigint, msg_ts timestamp_ntz, value string"
+
+
 def latest_per_id(rows: DataFrame) -> DataFrame:
     """One row per id: the latest publish time, ties by larger partition then larger offset."""
     best = F.max(F.struct("msg_ts", "msg_partition", "msg_offset", "value")).alias("_b")
@@ -135,38 +138,25 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
         "Num_Acc", "_b.msg_partition", "_b.msg_offset", "_b.msg_ts", "_b.value")
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("Num_Acc"), F.lit(buckets)).cast("int")
-
-
-def start_latest_by_id(stream: DataFrame, output: str, checkpoint: str, buckets: int = 64,
-                       available_now: bool = True) -> StreamingQuery:
+def start_latest_by_id(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Upsert each micro-batch into an id-keyed table at ``output`` (last message per id wins).
 
-    The table is partitioned by ``bucket`` (a hash of the id). A batch reads only the buckets it
-    touches, merges them with its own latest rows, cuts the lineage with a checkpoint, and
-    replaces just those buckets (dynamic partition overwrite). Replaying a batch after a failure
-    yields the same table, because taking the latest is idempotent.
+    The table is a few runs of doubling size. Every batch writes level 0, every second one merges that into level 1, every
+    fourth one merges both into level 2, and so on. A row is thus rewritten about once per doubling of the number of batches,
+    however many ids a batch touches. A run is only replaced once a larger one holds its rows, so readers miss nothing, and a
+    batch replayed after a failure reads what it read before. Every checkpoint has runs of its own below ``output``.
     """
     rows = (decoded_with_year(stream).where(F.col("Num_Acc").isNotNull())
             .select("Num_Acc", "msg_partition", "msg_offset", "msg_ts", "value"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = latest_per_id(batch).withColumn("bucket", _bucket(buckets))
-        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        try:
-            current = spark.read.parquet(output).where(F.col("bucket").isin(touched))
-            merged = latest_per_id(current.drop("bucket").unionByName(fresh.drop("bucket")))
-        except Exception as err:  # the first batch finds no table yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            merged = fresh.drop("bucket")
-        merged = merged.withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(output))
+        runs = f"{output}/consumer={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        # The runs below this level are full when the batch's number, counted from 1, is a multiple of 2 ** level.
+        level = ((batch_id + 1) & -(batch_id + 1)).bit_length() - 1
+        if level:
+            batch = batch.unionByName(spark.read.schema(LATEST_SCHEMA).parquet(*[f"{runs}/level={i}" for i in range(level)]))
+        latest_per_id(batch).write.mode("overwrite").parquet(f"{runs}/level={level}")
 
     w = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -174,8 +164,7 @@ def start_latest_by_id(stream: DataFrame, output: str, checkpoint: str, buckets:
 
 
 def read_latest_by_id(spark: SparkSession, output: str) -> DataFrame:
-    """The current table; empty while no message has arrived."""
-    schema = "Num_Acc string, msg_partition int, msg_offset bigint, msg_ts timestamp_ntz, value string"
+    """The current table: the latest row per id over all runs; empty while no message has arrived."""
     if not path_exists(spark, output):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(output)
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    return latest_per_id(spark.read.schema(LATEST_SCHEMA).parquet(output))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import json
 import os
@@ -184,17 +185,36 @@ def test_latest_raw_version_keeps_a_row_of_the_last_file(spark, sf_medium):
 
 
 def test_latest_by_id_replay_gives_the_same_rows(spark, sf_small, scratch_dir):
-    from roadlens.runtime import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     out = os.path.join(scratch_dir, "latest")
 
     def run(ck):
         src = topics.read_topic_stream(spark, sf_small, file_filter="accident_messages.parquet")
-        stream_reports.start_latest_by_id(src, out, os.path.join(scratch_dir, ck), buckets=8).awaitTermination()
+        stream_reports.start_latest_by_id(src, out, os.path.join(scratch_dir, ck)).awaitTermination()
         return sorted(tuple(r) for r in stream_reports.read_latest_by_id(spark, out).collect())
 
     first = run("ck1")
     # A second consumer replays the whole topic into the same table.
     assert run("ck2") == first
     assert len(first) == len({r[0] for r in first})
+
+
+def test_latest_by_id_over_many_batches_and_checkpoints(spark, scratch_dir):
+    """Made-up messages: ids come back in later batches, some with an older time; one batch holds no usable message."""
+    topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "latest")
+    best = {}
+    for n in range(11):
+        rows = []
+        for i in range(6):
+            ts = datetime.datetime(2026, 3, 1 + (7 * n + i) % 20)
+            who, value = f"{(n * i) % 9}", f'{{"Num_Acc": "{(n * i) % 9}", "an": {2000 + n}}}'
+            rows.append(("accidents", i % 2, 10 * n + i, ts, "broken" if n == 4 else value))
+            if n != 4:
+                best[who] = max(best.get(who, ()), (ts, i % 2, 10 * n + i, value))
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(topic)
+        # The second checkpoint reads the topic again from its start.
+        check = os.path.join(scratch_dir, "first" if n < 7 else "second")
+        stream_reports.start_latest_by_id(topics.read_topic_stream(spark, topic), out, check).awaitTermination()
+        got = {r.Num_Acc: (r.msg_ts, r.msg_partition, r.msg_offset, r.value) for r in stream_reports.read_latest_by_id(spark, out).collect()}
+        assert got == best
+    runs = [os.path.relpath(f, out) for f in glob.glob(os.path.join(out, "*", "level=*"))]
+    assert len({os.path.dirname(r) for r in runs}) == 2 and len(runs) == 3 + 3
