@@ -37,8 +37,9 @@ def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(3000):
         text = [rng.randint(1, rng.randint(1, 4)) for _ in range(rng.randint(0, 25))] + [0]
-        assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
-    assert suffix_array([]) == []
+        assert list(suffix_array(text)) == sorted(range(len(text)), key=lambda i: text[i:])
+        assert [text[i:i + 3] for i in suffix_array(text, 3)] == sorted(text[i:i + 3] for i in range(len(text)))
+    assert list(suffix_array([])) == []
 
 
 def _without_repeats(texts: list[str | None], length: int) -> list[tuple[int, list[tuple[int, int]], bytes]]:
@@ -64,6 +65,19 @@ def test_repeated_bytes_are_removed(spark, rows, length, task_bytes, crowd):
     assert [(r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in got] == _without_repeats([t for _, t in rows], length)
 
 
+def test_runs_around_a_common_phrase_are_told_apart():
+    """Texts made up around one phrase: only those that share a whole string have to be compared."""
+    rng = random.Random(8)
+    phrase = "as everybody knows, "
+    sides = [["".join(rng.choice("abcdefgh") for _ in range(60)) for _ in range(2)] for _ in range(200)]
+    texts = [a + phrase + b for a, b in sides] + [sides[0][0] + phrase + "x" * 40, "y" * 40 + phrase + sides[1][1]]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
+    start, strings, gram, _, owner, *marks = repeated_bytes.string_runs(data, offsets, 50)
+    order = np.argsort(gram, kind="stable")
+    found = order[repeated_bytes.may_share(owner[order], gram[order], [m[order] for m in marks])]
+    assert {0, 1, 200, 201} <= set(owner[found].tolist()) and len(set(owner[found].tolist())) < 10
+
+
 def test_repeated_and_missing_ids_count_in_order(spark):
     rng = random.Random(2)
     a, b = ("".join(rng.choice("abc") for _ in range(60)) for _ in range(2))
