@@ -40,13 +40,17 @@ def _numeric(c: str) -> Column:
     return F.when(v.isNull() | F.isnan(v), F.lit(-999.0)).otherwise(v).alias(c)
 
 
-def _feature_pipeline(numeric: Sequence[str], categorical: Sequence[str], classifier) -> Pipeline:
+def _feature_stages(numeric: Sequence[str], categorical: Sequence[str]) -> list:
     stages = []
     if categorical:
         stages.append(frequency_indexer(categorical, "__idx"))
     assembler = VectorAssembler(inputCols=[*numeric, *[f"{c}__idx" for c in categorical]],
                                 outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[*stages, assembler, classifier])
+    return [*stages, assembler]
+
+
+def _feature_pipeline(numeric: Sequence[str], categorical: Sequence[str], classifier) -> Pipeline:
+    return Pipeline(stages=[*_feature_stages(numeric, categorical), classifier])
 
 
 def _forest(label: str = "label", trees: int = 50, depth: int = 10, max_bins: int = 256):
@@ -69,10 +73,14 @@ def severity_rows(curated: DataFrame, severity: DataFrame) -> DataFrame:
     return curated.join(labels, "Num_Acc", "inner")
 
 
+def _severity_inputs(rows: DataFrame) -> DataFrame:
+    """The label and the features as the trees take them: missing numbers filled, codes still text."""
+    return rows.select(*[_numeric(c) for c in ("lat", "long", "hour")], "atm", "dep", F.col("grav").cast("double").alias("label"))
+
+
 def fit_severity(train: DataFrame, trees: int = 20, depth: int = 8) -> PipelineModel:
     """Random forest on lat, long, hour (numeric) and atm, dep (indexed on training rows)."""
-    data = train.select("Num_Acc", *[_numeric(c) for c in ("lat", "long", "hour")],
-                        "atm", "dep", F.col("grav").cast("double").alias("label"))
+    data = _severity_inputs(train)
     bins = _max_bins(data, ("atm", "dep"))
     pipe = _feature_pipeline(("lat", "long", "hour"), ("atm", "dep"), _forest(trees=trees, depth=depth,
                                                                               max_bins=bins))
@@ -143,18 +151,22 @@ def tune_severity(curated: DataFrame, severity: DataFrame, trees_grid: Sequence[
 
     Validation rows are training rows whose id ends in 2; ties go to fewer trees, then smaller depth.
     """
-    rows = severity_rows(curated, severity).where(~is_test_row())
-    fit_rows = rows.where(~is_validation_row()).persist()
-    val_rows = rows.where(is_validation_row()).persist()
+    # Only what the trees need is joined and kept: the forests pass over these rows many times, and every
+    # partition adds its own statistics of all tree nodes to each pass.
+    rows = severity_rows(curated.select("Num_Acc", *SEVERITY_FEATURES), severity).where(~is_test_row())
+    fit_inputs = _severity_inputs(rows.where(~is_validation_row())).persist()
+    bins = _max_bins(fit_inputs, ("atm", "dep"))
+    encoder = Pipeline(stages=_feature_stages(("lat", "long", "hour"), ("atm", "dep"))).fit(fit_inputs)
+    fit_rows = encoder.transform(fit_inputs).select("features", "label").persist()
+    val_rows = encoder.transform(_severity_inputs(rows.where(is_validation_row()))).select("features", "label").persist()
     scores = []
     for trees in trees_grid:
         for depth in depth_grid:
-            model = fit_severity(fit_rows, trees=trees, depth=depth)
-            pred = predict_severity(model, val_rows)
-            scores.append((int(trees), int(depth), weighted_f1(pred, "grav", "prediction")))
+            pred = _forest(trees=trees, depth=depth, max_bins=bins).fit(fit_rows).transform(val_rows)
+            scores.append((int(trees), int(depth), weighted_f1(pred)))
     best = min(scores, key=lambda s: (-s[2], s[0], s[1]))
-    fit_rows.unpersist()
-    val_rows.unpersist()
+    for kept in (fit_inputs, fit_rows, val_rows):
+        kept.unpersist()
     return [(t, d, s, (t, d, s) == best) for t, d, s in scores]
 
 
