@@ -37,7 +37,9 @@ def split_csv_raw(line, sep) -> Column:
     sep = F.lit(sep) if isinstance(sep, str) else sep
 
     def fields(s: str) -> Column:
-        return F.regexp_extract_all(F.concat(F.lit(s), line), F.lit(_field_pattern(s)), 1)
+        # Most lines have no quotes; cutting those at every separator takes a fraction of the time.
+        return F.when(F.contains(line, F.lit('"')), F.regexp_extract_all(F.concat(F.lit(s), line), F.lit(_field_pattern(s)), 1)
+                      ).otherwise(F.split(line, s, -1))
 
     return F.when(sep == F.lit(";"), fields(";")).otherwise(fields(","))
 

@@ -62,15 +62,15 @@ def align_by_name(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS,
 
     A column absent from a file is null; an empty field is null; other text is kept exactly.
     With ``first_field``, the line's first field by position, unquoted (empty stays empty), is
-    kept under that name too. Fields are picked first and unquoted in a second projection, which
-    keeps each generated expression small enough for the JIT to compile.
+    kept under that name too. One expression reads every field of the line in turn: one expression per column
+    would make the generated code too large for the JIT to compile, which takes several times as long.
     """
     good = parsed.where("well_formed")
-    extra = [F.col("fields")[0].alias(first_field)] if first_field else []
-    picked = good.select(*[_raw_field(F.col("fields"), F.array_position("header", c)).alias(c) for c in columns],
-                         "file_name", "line_no", *extra)
-    keep = [unquote_csv(F.col(first_field)).alias(first_field)] if first_field else []
-    return picked.select(*[_value_or_null(F.col(c)).alias(c) for c in columns], "file_name", "line_no", *keep)
+    place = F.transform(F.array(*map(F.lit, columns)), lambda c: F.array_position("header", c).cast("int"))
+    values = F.transform(place, lambda p: _value_or_null(_raw_field(F.col("fields"), p)))
+    keep = [unquote_csv(F.col("fields")[0]).alias(first_field)] if first_field else []
+    return (good.select(values.alias("_values"), "file_name", "line_no", *keep)
+            .select(*[F.col("_values")[i].alias(c) for i, c in enumerate(columns)], "file_name", "line_no", *([first_field] if first_field else [])))
 
 
 def align_by_position(parsed: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:

@@ -29,3 +29,10 @@ def test_forests_train_on_prepared_rows(spark, sf_small, monkeypatch):
     scores = ml.tune_severity(reports.curated(spark, sf_small), reports.labels(spark, sf_small), trees_grid=(2, 3), depth_grid=(2,))
     assert seen == [["features", "label"]] * 2
     assert [s[:2] for s in scores] == [(2, 2), (3, 2)] and sum(s[3] for s in scores) == 1
+
+
+def test_lines_are_unquoted_by_one_expression(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "an;adr"), ("a.csv", 2, '5;"x ""y"" ; z"'), ("a.csv", 3, ";")], "file_name string, line_no long, line string")
+    rows = source_files.align_by_name(source_files.parsed_lines(lines))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0].count("regexp_replace(") == 1
+    assert [(r.an, r.adr, r.dep) for r in rows.orderBy("line_no").collect()] == [("5", 'x "y" ; z', None), (None, None, None)]
