@@ -76,8 +76,9 @@ def combine_csv_files(spark: SparkSession, paths: str | list[str], out: str, enc
     ``out/cleaned`` gets the rows as one Latin-1 `;` dataset and ``out/quarantine`` the lines set aside; both replace
     earlier output. Returns ``file_name`` and the 16 canonical columns.
     """
-    parsed = source_files.parsed_lines(source_files.read_source_files(spark, paths, encoding))
-    cleaned = source_files.align_by_name(parsed)
+    # Numbering lines sorts the whole input, so it is done once, not for each of the outputs.
+    parsed = source_files.parsed_lines(saved(source_files.read_source_files(spark, paths, encoding), "numbered-lines"))
+    cleaned = saved(source_files.align_by_name(parsed), "combined-rows")
     write_prepared(cleaned, source_files.malformed_lines(parsed), out)
     return cleaned.select("file_name", *CANONICAL_COLUMNS)
 

@@ -36,3 +36,14 @@ def test_lines_are_unquoted_by_one_expression(spark):
     rows = source_files.align_by_name(source_files.parsed_lines(lines))
     assert rows._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0].count("regexp_replace(") == 1
     assert [(r.an, r.adr, r.dep) for r in rows.orderBy("line_no").collect()] == [("5", 'x "y" ; z', None), (None, None, None)]
+
+
+def test_combined_rows_are_read_once(spark, scratch_dir):
+    """The result stands on its own: the source files may go on changing."""
+    path = f"{scratch_dir}/caracteristique-2005.csv"
+    for text in ("an;adr\n5;x\n", "an;adr\n6;y\n7;z\n"):
+        with open(path, "w") as f:
+            f.write(text)
+        if text.startswith("an;adr\n5"):
+            rows = jobs.combine_csv_files(spark, path, f"{scratch_dir}/out")
+    assert [(r.an, r.adr) for r in rows.collect()] == [("5", "x")]
