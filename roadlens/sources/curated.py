@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.runtime import bounded_broadcast
+from roadlens.runtime import bounded_broadcast, saved
 from roadlens.schema import CURATED_COLUMNS, CURATED_PARTITION_KEYS, CURATED_SCHEMA
 
 # Rows per output file; bounds file size whatever the partition's row count.
 MAX_RECORDS_PER_FILE = 1_000_000
+# Rows that one task sorts and writes, on average; bounds its memory whatever the table's size.
+ROWS_PER_TASK = 200_000
 
 
 def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
@@ -18,10 +20,11 @@ def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
     """Replace the curated folder at ``uri`` with ``df``, partitioned by ``by`` (year, department).
 
     With ``key_counts`` (columns ``by`` and ``count``, cheap to get from the input's columns),
-    files are sized from them: a key with ``c`` rows gets ``ceil(c / m)`` files, rows are spread
-    over those by a hash of the row, each (key, file) group goes to one task, and the number of
-    tasks follows the row count. A hot department is written by many tasks, a small one as a
-    single file. An approximate count only changes file sizes, never the rows written.
+    files are sized from them: a key with ``c`` rows gets ``ceil(c / m)`` files, where ``m`` is what one
+    task should hold and at most ``max_records_per_file``. Rows are spread over those by a hash of the
+    row, each (key, file) group goes to one task, and the number of tasks follows the row count. A hot
+    department is written by many tasks, a small one as a single file. An approximate count only
+    changes file sizes, never the rows written.
 
     Without counts, a ``REBALANCE`` on the keys lets AQE split a hot department and merge small
     ones, with no extra pass over ``df``.
@@ -33,9 +36,11 @@ def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
            .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
            .partitionBy(*by).parquet(uri))
         return
+    share = min(max_records_per_file, ROWS_PER_TASK)
+    key_counts = saved(key_counts, "key-counts")
     files = key_counts.select(
         *[F.col(k).alias(f"_k_{k}") for k in by],
-        F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(max_records_per_file))).cast("int").alias("_files"))
+        F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(share))).cast("int").alias("_files"))
     files = bounded_broadcast(files)
     rows = key_counts.agg(F.sum("count")).first()[0] or 0
     cond = None
@@ -44,8 +49,8 @@ def write_curated(df: DataFrame, uri: str, by=CURATED_PARTITION_KEYS,
         cond = c if cond is None else cond & c
     salted = df.join(files, cond, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in CURATED_COLUMNS]), F.coalesce("_files", F.lit(1))))
-    # Tasks follow the row count (about one file's worth each); a task may write several small files.
-    n = max(df.sparkSession.sparkContext.defaultParallelism, -(-int(rows) // max_records_per_file))
+    # Tasks follow the row count; a task may write several small files.
+    n = max(df.sparkSession.sparkContext.defaultParallelism, -(-int(rows) // share))
     (salted.repartition(n, *[F.col(k) for k in by], F.col("_salt"))
        .select(*CURATED_COLUMNS)
        .write.mode("overwrite")

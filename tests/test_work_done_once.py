@@ -47,3 +47,11 @@ def test_combined_rows_are_read_once(spark, scratch_dir):
         if text.startswith("an;adr\n5"):
             rows = jobs.combine_csv_files(spark, path, f"{scratch_dir}/out")
     assert [(r.an, r.adr) for r in rows.collect()] == [("5", "x")]
+
+
+def test_large_departments_are_written_by_several_tasks(spark, sf_small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(curated_io, "ROWS_PER_TASK", 10)
+    rows = reports.curated(spark, sf_small).withColumns({"an": F.lit(2019), "dep": F.lit("75")}).limit(200)
+    curated_io.write_curated(rows, f"{scratch_dir}/out", key_counts=curated_io.key_counts(rows))
+    assert len(glob.glob(os.path.join(scratch_dir, "out", "an=2019", "dep=75", "*.parquet"))) > 8
+    assert curated_io.read_curated(spark, f"{scratch_dir}/out").count() == 200
