@@ -9,6 +9,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from roadlens.llm import (block_names, kd_shards, mixing, near_duplicates, passages, pieces, pivot_search, queries, token_spans,
                           tool_calls, toxicity)
+from roadlens.llm.words import packed, unpacked
+from roadlens.runtime import SHUFFLE_CLEANUP, saved
 
 SCHEMA = "doc_id long, text string, source string, extra string, count long"
 
@@ -242,6 +245,33 @@ def test_every_shared_run_of_words_is_in_a_passage(spark, monkeypatch, bits):
         assert sum(w in theirs for w in split[r.doc_id][r.start_word:r.end_word]) >= r.equal_words >= 0.8 * (r.end_word - r.start_word)
 
 
+def test_places_of_shared_seeds_are_packed():
+    """Twelve copies of a text: every place is there, in a few bytes."""
+    text = _text(random.Random(10), 20_000)
+    copies = pa.RecordBatch.from_pydict({"doc_id": list(range(900, 912)), "text": [text] * 12})
+    sent = pa.Table.from_batches(passages._seeds(12)(iter([copies]))).sort_by("task")
+    shared = pa.Table.from_batches(passages._first_holders(12)(iter(sent.to_batches())))
+    places = 12 * (20_000 - passages.SEED_WORDS + 1)
+    assert shared.nbytes < 12 * places
+    doc, source, at, there = passages._unpacked_places(shared)
+    assert len(doc) == places and set(source) == {900} and (at == there).all()
+    assert sorted(zip(doc, at)) == [(d, i) for d in range(900, 912) for i in range(20_000 - passages.SEED_WORDS + 1)]
+
+
+@pytest.mark.parametrize("values", [[5], [-3, 70_000, 9], [-2**63, 2**63 - 1], [7, 7, 1 << 40]])
+def test_packed_values_come_back(values):
+    values = np.array(values)
+    data = packed(values, np.array([0, len(values)]))[0].as_py()
+    assert unpacked(data, len(values)).tolist() == values.tolist()
+
+
+def test_shuffle_cleanup_holds_for_one_write_only(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    rows = saved(spark.range(9).groupBy((F.col("id") % 3).alias("k")).count(), "test", free_shuffles=True)
+    assert sorted(map(tuple, rows.collect())) == [(0, 3), (1, 3), (2, 3)]
+    assert spark.conf.get(SHUFFLE_CLEANUP, "false") == before
+
+
 def test_tasks_follow_the_corpus():
     assert passages.task_bits(0) == passages.task_bits(1 << 30) == 12
     assert passages.task_bits(100 << 40) in (25, 26)
